@@ -1,0 +1,43 @@
+WITH gh AS (
+  SELECT h.hostid FROM hosts h WHERE h.flags = 0 AND h.status IN (0, 1)
+    AND EXISTS (SELECT 1 FROM interface i WHERE i.hostid = h.hostid AND i.main = 1
+                  AND i.ip IS NOT NULL AND i.ip <> '')),
+trig AS (
+  SELECT DISTINCT t.triggerid, i.hostid FROM triggers t
+  JOIN trigger_functions f ON f.triggerid = t.triggerid
+  JOIN host_items i ON i.itemid = f.itemid
+  JOIN hosts h ON h.hostid = i.hostid
+  WHERE t.flags = 0 AND t.status = 0),
+ev AS (
+  SELECT DISTINCT eventid, objectid AS triggerid, clock FROM event_log
+  WHERE source = 0 AND object = 0 AND clock > 1796083200 - 604800
+  ORDER BY clock DESC, eventid DESC LIMIT 2000),
+nodes AS (
+  SELECT coalesce(p.eventid, e.eventid) AS eventid, coalesce(p.objectid, e.triggerid) AS triggerid
+  FROM ev e FULL OUTER JOIN (SELECT eventid, objectid FROM problem WHERE source = 0) p
+    ON p.eventid = e.eventid),
+counts AS (
+  SELECT 'member_of' AS type, count(*) AS edges FROM (
+    SELECT DISTINCT m.hostid, m.groupid FROM hosts_groups m JOIN hstgrp g ON g.groupid = m.groupid
+    WHERE m.hostid IN (SELECT hostid FROM gh)) x
+  UNION ALL
+  SELECT 'has_interface', count(*) FROM interface WHERE hostid IN (SELECT hostid FROM gh)
+  UNION ALL
+  SELECT 'has_tag', count(*) FROM (
+    SELECT DISTINCT t.hostid, t.tag, coalesce(t.value, '') FROM host_tag t JOIN hosts h
+      ON h.hostid = t.hostid AND h.flags = 0 AND h.status = 0
+    WHERE t.hostid IN (SELECT hostid FROM gh)) x
+  UNION ALL
+  SELECT 'uses_template', count(*) FROM (
+    SELECT DISTINCT l.hostid, l.templateid
+    FROM (SELECT hostid, unnest(templateids) AS templateid FROM hosts) l
+    JOIN hosts t ON t.hostid = l.templateid
+    WHERE l.hostid IN (SELECT hostid FROM gh)) x
+  UNION ALL
+  SELECT 'has_item', count(*) FROM host_items
+  WHERE flags = 0 AND status = 0 AND hostid IN (SELECT hostid FROM gh)
+  UNION ALL
+  SELECT 'has_trigger', count(*) FROM trig WHERE hostid IN (SELECT hostid FROM gh)
+  UNION ALL
+  SELECT 'raised', count(*) FROM nodes WHERE triggerid IN (SELECT triggerid FROM trig))
+SELECT type, edges FROM counts WHERE edges > 0 ORDER BY edges DESC, type

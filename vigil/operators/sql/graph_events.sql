@@ -1,0 +1,13 @@
+WITH ev AS (
+  SELECT DISTINCT eventid, objectid AS triggerid, clock, value, severity
+  FROM event_log WHERE source = 0 AND object = 0 AND clock > 1796083200 - 604800
+  ORDER BY clock DESC, eventid DESC LIMIT 2000),
+trig AS (
+  SELECT DISTINCT t.triggerid FROM triggers t
+  JOIN trigger_functions f ON f.triggerid = t.triggerid
+  JOIN host_items i ON i.itemid = f.itemid
+  JOIN hosts h ON h.hostid = i.hostid
+  WHERE t.flags = 0 AND t.status = 0)
+SELECT eventid, triggerid, clock, make_timestamp(clock * 1000000) AS ts, value, severity,
+       triggerid IN (SELECT triggerid FROM trig) AS raised
+FROM ev

@@ -1,0 +1,23 @@
+WITH ev AS (
+  SELECT DISTINCT eventid, objectid AS triggerid, clock, value, severity
+  FROM event_log WHERE source = 0 AND object = 0 AND clock > 1796083200 - 604800
+  ORDER BY clock DESC, eventid DESC LIMIT 2000),
+pr AS (
+  SELECT eventid, objectid AS triggerid, clock, severity, name FROM problem WHERE source = 0),
+trig AS (
+  SELECT DISTINCT t.triggerid FROM triggers t
+  JOIN trigger_functions f ON f.triggerid = t.triggerid
+  JOIN host_items i ON i.itemid = f.itemid
+  JOIN hosts h ON h.hostid = i.hostid
+  WHERE t.flags = 0 AND t.status = 0),
+nodes AS (
+  SELECT coalesce(p.eventid, e.eventid) AS eventid,
+         CASE WHEN p.eventid IS NOT NULL THEN p.triggerid ELSE e.triggerid END AS triggerid,
+         CASE WHEN p.eventid IS NOT NULL THEN p.clock ELSE e.clock END AS clock,
+         CASE WHEN p.eventid IS NOT NULL THEN p.severity ELSE e.severity END AS severity,
+         e.value, p.name,
+         CASE WHEN p.eventid IS NOT NULL THEN true END AS active
+  FROM ev e FULL OUTER JOIN pr p ON p.eventid = e.eventid)
+SELECT eventid, triggerid, clock, make_timestamp(clock * 1000000) AS ts, severity, value, name,
+       active, triggerid IN (SELECT triggerid FROM trig) AS raised
+FROM nodes

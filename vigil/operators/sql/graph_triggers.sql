@@ -1,0 +1,8 @@
+SELECT DISTINCT t.triggerid, i.hostid, t.description, t.priority, t.value
+FROM triggers t
+JOIN trigger_functions f ON f.triggerid = t.triggerid
+JOIN host_items i ON i.itemid = f.itemid
+JOIN hosts h ON h.hostid = i.hostid AND h.flags = 0 AND h.status IN (0, 1)
+WHERE t.flags = 0 AND t.status = 0
+  AND EXISTS (SELECT 1 FROM interface x WHERE x.hostid = h.hostid AND x.main = 1
+                AND x.ip IS NOT NULL AND x.ip <> '')

@@ -1,0 +1,29 @@
+WITH gh AS (
+  SELECT h.hostid, h.host FROM hosts h WHERE h.flags = 0 AND h.status IN (0, 1)
+    AND EXISTS (SELECT 1 FROM interface i WHERE i.hostid = h.hostid AND i.main = 1
+                  AND i.ip IS NOT NULL AND i.ip <> '')),
+grp AS (SELECT m.hostid, list_sort(list(DISTINCT g.name COLLATE "C")) AS group_names
+        FROM hosts_groups m JOIN hstgrp g ON g.groupid = m.groupid GROUP BY m.hostid),
+tpl AS (SELECT l.hostid, list_sort(list(DISTINCT t.host COLLATE "C")) AS template_names
+        FROM (SELECT hostid, unnest(templateids) AS templateid FROM hosts) l
+        JOIN hosts t ON t.hostid = l.templateid GROUP BY l.hostid),
+itm AS (SELECT hostid, count(*) AS items FROM host_items WHERE flags = 0 AND status = 0 GROUP BY hostid),
+trg AS (SELECT i.hostid, count(DISTINCT t.triggerid) AS triggers FROM triggers t
+        JOIN trigger_functions f ON f.triggerid = t.triggerid
+        JOIN host_items i ON i.itemid = f.itemid JOIN hosts h ON h.hostid = i.hostid
+        WHERE t.flags = 0 AND t.status = 0 GROUP BY i.hostid),
+prb AS (SELECT hostid, sum(problems) AS open_problems FROM (
+          SELECT r.hostid, p.severity, count(DISTINCT p.eventid) AS problems
+          FROM problem p
+          JOIN (SELECT DISTINCT f.triggerid, h.hostid FROM trigger_functions f
+                JOIN host_items i ON i.itemid = f.itemid JOIN hosts h ON h.hostid = i.hostid) r
+            ON r.triggerid = p.objectid
+          WHERE p.source = 0 AND p.object = 0 AND p.r_eventid IS NULL
+          GROUP BY r.hostid, p.severity) x GROUP BY hostid)
+SELECT gh.hostid, gh.host, coalesce(grp.group_names, []::VARCHAR[]) AS group_names,
+       coalesce(tpl.template_names, []::VARCHAR[]) AS template_names,
+       coalesce(itm.items, 0) AS items, coalesce(trg.triggers, 0) AS triggers,
+       CAST(coalesce(prb.open_problems, 0) AS BIGINT) AS open_problems
+FROM gh LEFT JOIN grp ON grp.hostid = gh.hostid LEFT JOIN tpl ON tpl.hostid = gh.hostid
+LEFT JOIN itm ON itm.hostid = gh.hostid LEFT JOIN trg ON trg.hostid = gh.hostid
+LEFT JOIN prb ON prb.hostid = gh.hostid
