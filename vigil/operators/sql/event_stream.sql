@@ -1,0 +1,3 @@
+SELECT DISTINCT eventid, objectid AS triggerid, clock, make_timestamp(clock * 1000000) AS ts, value, severity
+FROM event_log
+WHERE source = 0 AND object = 0 AND clock > 1796083200 - 604800

@@ -62,6 +62,26 @@ NODE_TABLES: dict[str, TableSpec] = {
         ("item_name", S), ("units", S), ("metric_class", S), ("value_kind", S), ("value", D),
         ("value_uint", T.DecimalType(20, 0)), ("ts", T.TimestampType()), ("day", T.DateType())),
         partition="day"),
+    # Tables that hold the state of continuous jobs.
+    "trigger_event": TableSpec(("eventid",), _schema(
+        ("eventid", L), ("triggerid", L), ("clock", L), ("ts", T.TimestampType()), ("value", I),
+        ("severity", I))),
+    "problem_event": TableSpec(("eventid",), _schema(
+        ("eventid", L), ("objectid", L), ("clock", L), ("severity", I), ("hour", L),
+        ("day", T.DateType())), partition="day"),
+    "event_rate": TableSpec(("hour", "severity"), _schema(
+        ("hour", L), ("severity", I), ("problems", L), ("triggers", L))),
+    "cpu_sample": TableSpec(("itemid", "clock", "ns"), _schema(
+        ("itemid", L), ("clock", L), ("ns", I), ("host", S), ("value", D), ("bucket", L),
+        ("day", T.DateType())), partition="day"),
+    "breach_piece": TableSpec(("itemid", "bucket", "grp"), _schema(
+        ("itemid", L), ("bucket", L), ("grp", L), ("start_clock", L), ("end_clock", L),
+        ("samples", L), ("max_value", D), ("nb", L))),
+    "latest_sample": TableSpec(("itemid",), _schema(
+        ("itemid", L), ("clock", L), ("ns", I), ("tie", I), ("value", D),
+        ("value_uint", T.DecimalType(20, 0)), ("value_kind", S))),
+    "breach_bucket": TableSpec(("itemid", "bucket"), _schema(
+        ("itemid", L), ("bucket", L), ("nb", L))),
 }
 
 # Edge tables: (source node table, source key), (target node table, target key).
@@ -108,6 +128,7 @@ class GraphStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._entries: list | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "graph") -> "GraphStore":
@@ -116,14 +137,18 @@ class GraphStore:
 
     # -- manifest -----------------------------------------------------------------
     def _manifest(self) -> list:
-        path = f"{self.root}/_manifest"
-        try:
-            df = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(path)
-            return df.collect()
-        except Exception as exc:  # no commit yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
+        """Committed entries; read once, then kept current by this store's own commits."""
+        if self._entries is None:
+            path = f"{self.root}/_manifest"
+            try:
+                df = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(path)
+                self._entries = [r.asDict() for r in df.collect()]
+            except Exception as exc:  # nothing committed yet
+                if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                    self._entries = []
+                else:
+                    raise
+        return self._entries
 
     def _commit(self, table: str, entries: list[tuple[str | None, str | None]]) -> None:
         now = time.time_ns()
@@ -131,6 +156,7 @@ class GraphStore:
         rows = [(table, part, path, now, seq) for part, path in entries]
         (self.spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_manifest"))
+        self._manifest().extend(dict(zip(_MANIFEST_SCHEMA.fieldNames(), r)) for r in rows)
 
     def _current_paths(self, table: str, parts: set[str] | None = None) -> list[str]:
         latest: dict[str | None, tuple[str, str | None]] = {}
@@ -144,6 +170,14 @@ class GraphStore:
                 latest[row["part"]] = (row["seq"], row["path"])
         return sorted(path for _, path in latest.values() if path is not None)
 
+    def checkpoint(self, name: str) -> str:
+        """Checkpoint folder of a continuous job that writes into this store."""
+        return f"{self.root}/_checkpoints/{name}"
+
+    def has(self, table: str) -> bool:
+        """Whether ``table`` has ever been committed."""
+        return any(row["table"] == table for row in self._manifest())
+
     # -- reads --------------------------------------------------------------------
     def _spec_schema(self, table: str) -> T.StructType:
         if table in NODE_TABLES:
@@ -203,6 +237,16 @@ class GraphStore:
         else:
             self.replace(table, _merge(self.table(table), batch, key, cols, prefer, spec.schema))
 
+    def replace_keys(self, table: str, rows: DataFrame, keys: DataFrame) -> None:
+        """Replace every stored row whose ``keys`` columns match a row of ``keys`` with ``rows``.
+
+        Stored rows under other keys stay; ``rows`` may hold any number of
+        rows per key, including none.
+        """
+        on = keys.columns
+        kept = self.table(table).join(keys.distinct(), on, "left_anti")
+        self.replace(table, kept.unionByName(rows.select(*self._spec_schema(table).fieldNames())))
+
     def merge_edges(self, table: str, edges: DataFrame) -> None:
         """Add each edge once, only where both end nodes exist; old edges stay."""
         (src, skey), (dst, dkey) = EDGE_TABLES[table]

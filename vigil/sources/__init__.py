@@ -6,6 +6,7 @@ from vigil.sources.reader import (
     conform,
     read_source,
     read_source_jdbc,
+    read_stream,
 )
 from vigil.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 
@@ -17,4 +18,5 @@ __all__ = [
     "conform",
     "read_source",
     "read_source_jdbc",
+    "read_stream",
 ]

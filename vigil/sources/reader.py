@@ -157,3 +157,18 @@ class Sources:
     @cached_property
     def history_uint(self) -> DataFrame:
         return self.table("history_uint")
+
+
+def read_stream(spark: SparkSession, location: str, table: str, glob: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a monitoring table as a stream of Parquet files arriving under ``location``.
+
+    ``glob`` selects the table's files by name (default ``<table>.parquet``,
+    the export layout); a landing folder that receives one file per batch
+    passes its own pattern. Files are read with the declared schema.
+    """
+    reader = (spark.readStream.schema(SOURCE_SCHEMAS[table])
+              .option("pathGlobFilter", glob or f"{table}.parquet"))
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(location)
