@@ -107,3 +107,31 @@ def shortest_text(value: Column | str) -> Column:
     plain = F.regexp_replace(
         F.regexp_replace(v.cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0")
     return F.when(text.contains("E"), plain).otherwise(text)
+
+
+def order_key(clock: Column | str, ns: Column | str, tie: Column | None = None) -> Column:
+    """(clock, ns[, tie]) as one exact decimal that orders the same way.
+
+    ``clock * 10^10 + ns * 10 + tie`` with ns < 10^9 and tie in 0..9. A
+    fixed-width ordering key keeps ``max``/``max_by`` in hash aggregation
+    (a struct key forces a sort-based aggregate).
+    """
+    key = _col(clock).cast(BIG_INT) * F.lit(10_000_000_000) + _col(ns).cast(BIG_INT) * F.lit(10)
+    if tie is not None:
+        key = key + tie.cast(BIG_INT)
+    return key.cast(BIG_INT)
+
+
+def key_clock(key: Column | str) -> Column:
+    """The clock of an :func:`order_key`."""
+    return floor_div(_col(key), F.lit(10_000_000_000)).cast("long")
+
+
+def key_ns(key: Column | str) -> Column:
+    """The ns of an :func:`order_key`."""
+    return floor_div(_col(key) % F.lit(10_000_000_000), F.lit(10)).cast("int")
+
+
+def key_tie(key: Column | str) -> Column:
+    """The tie digit of an :func:`order_key`."""
+    return (_col(key) % F.lit(10)).cast("int")

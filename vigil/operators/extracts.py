@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil import DEFAULT_AS_OF
+from vigil.functions.exact import key_clock, key_ns, order_key
 from vigil.functions.timeutil import WEEK
 
 DEFAULT_SINCE = DEFAULT_AS_OF - WEEK
@@ -172,17 +173,18 @@ def latest_per_kind(samples: DataFrame, as_of: int, lookback: int | None,
                     limit: int | None) -> DataFrame:
     """Newest (clock, ns) row per itemid with clock > as_of - lookback, lowest ``limit`` itemids.
 
-    The newest row comes from a ``max(struct(clock, ns, value))`` aggregate,
-    which combines partially on each partition, so a hot item never lands
-    whole in one task.
+    The newest row comes from ``max_by`` over an exact (clock, ns) key, a
+    hash aggregate that combines partially on each partition, so a hot item
+    never lands whole in one task.
     """
     recent = samples
     if lookback is not None:
         recent = recent.filter(F.col("clock") > F.lit(int(as_of - lookback)))
+    key = order_key("clock", "ns")
     newest = (recent.groupBy("itemid")
-              .agg(F.max(F.struct("clock", "ns", "value")).alias("s"))
-              .select("itemid", F.col("s.clock").alias("clock"), F.col("s.ns").alias("ns"),
-                      F.col("s.value").alias("value")))
+              .agg(F.max(key).alias("_k"), F.max_by("value", key).alias("value"))
+              .select("itemid", key_clock("_k").alias("clock"), key_ns("_k").alias("ns"),
+                      "value"))
     ordered = newest.orderBy("itemid")
     return ordered.limit(limit) if limit is not None else ordered
 

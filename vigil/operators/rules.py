@@ -18,7 +18,7 @@ from vigil.functions.bands import (
     disk_usage_band,
     memory_free_band,
 )
-from vigil.functions.exact import four_decimals
+from vigil.functions.exact import four_decimals, key_clock, order_key
 from vigil.functions.timeutil import DAY, HOUR, after, hour_floor
 
 EPISODE_BUCKET_SECONDS = HOUR
@@ -148,10 +148,10 @@ def capacity_alerts(samples: DataFrame, value_is: str = "used", min_free: float
                     max_used: float = 85) -> DataFrame:
     """Percent memory or disk items whose newest sample is past its limit."""
     pct = samples.filter(F.col("metric_class").isin("memory", "disk") & (F.col("units") == "%"))
-    newest = (pct.groupBy("itemid")
-              .agg(F.max_by(F.struct("host", "item_name", "metric_class", "clock", "value"),
-                            F.struct("clock", "ns", "value_kind")).alias("s"))
-              .select("itemid", "s.*"))
+    key = order_key("clock", "ns", F.when(F.col("value_kind") == "uint", 1).otherwise(0))
+    newest = (pct.groupBy("itemid", "host", "item_name", "metric_class")
+              .agg(F.max(key).alias("_k"), F.max_by("value", key).alias("value"))
+              .withColumn("clock", key_clock("_k")))
     free = _free_percent(value_is)
     alert = (((F.col("metric_class") == "memory") & (free < F.lit(min_free)))
              | ((F.col("metric_class") == "disk") & (F.col("value") > F.lit(max_used))))
@@ -218,11 +218,11 @@ def disk_fill_forecast(samples: DataFrame, as_of: int = DEFAULT_AS_OF, days: flo
     disk = samples.filter(after("clock", as_of, int(DAY * days))
                           & (F.col("metric_class") == "disk") & (F.col("units") == "%"))
     x = (F.col("clock") - F.lit(int(as_of))).cast("double")
-    fit = (disk.groupBy("itemid")
-           .agg(F.first("host").alias("host"), F.first("item_name").alias("item_name"),
-                F.count(F.lit(1)).alias("samples"),
+    key = order_key("clock", "ns", F.when(F.col("value_kind") == "uint", 1).otherwise(0))
+    fit = (disk.groupBy("itemid", "host", "item_name")
+           .agg(F.count(F.lit(1)).alias("samples"),
                 F.count_distinct("clock").alias("_clocks"),
-                F.max_by("value", F.struct("clock", "ns", "value_kind")).alias("last_value"),
+                F.max_by("value", key).alias("last_value"),
                 F.regr_slope("value", x).alias("_b"),
                 F.regr_intercept("value", x).alias("_a"))
            .filter(F.col("_clocks") >= 2))

@@ -7,9 +7,10 @@ classifies it as cpu, memory or disk, and its host is an addressed real host.
 Plan shape: the clock window is pushed into both Parquet scans; the two
 tables are unioned; the item dimension (items joined to hosts, small next to
 the samples) is broadcast after a row-count check, so the sample side is
-never shuffled for the join; repeated sample rows are then removed on
-(itemid, clock, ns, value_kind), which hashes a hot item's rows across all
-partitions by clock.
+never shuffled for a join. Repeated sample rows are removed with one hash
+aggregate over the narrow sample columns, keyed by the whole row, which
+spreads a hot item's rows across all partitions by clock. Host and item
+attributes are attached after that shuffle, map-side.
 """
 
 from __future__ import annotations
@@ -54,9 +55,18 @@ def raw_samples(history: DataFrame, history_uint: DataFrame) -> DataFrame:
     return floats.unionByName(uints)
 
 
-def classify_samples(samples: DataFrame, items: DataFrame) -> DataFrame:
-    """Attach host and item attributes to samples of classified items (map-side join)."""
+def classify_samples(samples: DataFrame, items: DataFrame, dedupe: bool = False) -> DataFrame:
+    """Attach host and item attributes to samples of classified items (map-side join).
+
+    With ``dedupe``, repeated sample rows are removed first: the samples are
+    semi-joined to the item keys, reduced with ``distinct`` on their own
+    narrow columns (a hash aggregate with no buffers; repeated rows are
+    identical, so this equals keeping one row per (itemid, clock, ns,
+    value_kind)), and only then given their host and item attributes.
+    """
     dim = broadcast_if_small(items)
+    if dedupe:
+        samples = samples.join(dim.select("itemid"), "itemid", "left_semi").distinct()
     return (samples.join(dim, "itemid")
             .withColumn("ts", epoch_ts("clock"))
             .select(*CLASSIFIED_COLUMNS))
@@ -73,19 +83,28 @@ def samples_by_class(history: DataFrame, history_uint: DataFrame, host_items: Da
     if days is not None:
         samples = samples.filter(F.col("clock") > F.lit(int(as_of - DAY * days)))
     items = classified_items(host_items, hosts, interface, keywords)
-    return classify_samples(samples, items).dropDuplicates(SAMPLE_KEY)
+    return classify_samples(samples, items, dedupe=True)
 
 
 def stored_samples(classified: DataFrame) -> DataFrame:
     """Reduce classified samples to the stored key (itemid, clock): the greatest ns wins.
 
-    Ties on ns go to the uint row. ``max_by`` over a struct aggregates
-    partially before the shuffle. Adds ``day`` (UTC date of clock).
+    Ties on ns go to the uint row. The winner is picked with ``max_by`` over
+    a long rank, a hash aggregate that combines partially before the
+    shuffle. Adds ``day`` (UTC date of clock).
     """
-    rank = F.struct("ns", F.when(F.col("value_kind") == "uint", 1).otherwise(0))
-    cols = ["hostid", "host", "item_name", "units", "metric_class", "value_kind", "value",
-            "value_uint", "ts", "ns"]
-    best = (classified.groupBy("itemid", "clock")
-            .agg(F.max_by(F.struct(*cols), rank).alias("s")))
-    return best.select("itemid", "clock", *[F.col(f"s.{c}").alias(c) for c in cols]) \
-        .withColumn("day", utc_day("clock"))
+    rank = (F.col("ns").cast("long") * 2
+            + F.when(F.col("value_kind") == "uint", 1).otherwise(0)).alias("_r")
+    # item attributes depend on itemid only, so grouping by them keeps the
+    # groups and leaves fixed-width buffers for a hash aggregate
+    attrs = ["hostid", "host", "item_name", "units", "metric_class"]
+    best = (classified.withColumn("_r", rank)
+            .groupBy("itemid", "clock", *attrs)
+            .agg(F.max("_r").alias("_r"), F.max_by("value", "_r").alias("value"),
+                 F.max_by("value_uint", "_r").alias("value_uint")))
+    return best.select(
+        "itemid", "clock", *attrs,
+        F.when(F.col("_r") % 2 == 1, F.lit("uint")).otherwise(F.lit("float")).alias("value_kind"),
+        "value", "value_uint", epoch_ts("clock").alias("ts"),
+        F.floor(F.col("_r") / 2).cast("int").alias("ns"),
+        utc_day("clock").alias("day"))

@@ -341,7 +341,8 @@ def graph_hosts(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF
 def _with_hosts(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF):
     store = GraphStore.fresh(spark)
     src = Sources(spark, source_dir)
-    sync.sync_hosts(store, src, as_of)
+    with store.transaction():
+        sync.sync_hosts(store, src, as_of)
     return store, src
 
 

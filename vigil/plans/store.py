@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,6 +130,7 @@ class GraphStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._entries: list | None = None
+        self._pending: list | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "graph") -> "GraphStore":
@@ -154,10 +156,38 @@ class GraphStore:
         now = time.time_ns()
         seq = f"{now:020d}-{uuid.uuid4().hex}"
         rows = [(table, part, path, now, seq) for part, path in entries]
-        (self.spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(f"{self.root}/_manifest"))
+        if self._pending is not None:
+            self._pending.extend(rows)
+        else:
+            self._write_manifest(rows)
         self._manifest().extend(dict(zip(_MANIFEST_SCHEMA.fieldNames(), r)) for r in rows)
 
+    def _write_manifest(self, rows: list[tuple]) -> None:
+        if rows:
+            (self.spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1)
+             .write.mode("append").parquet(f"{self.root}/_manifest"))
+
+    @contextmanager
+    def transaction(self):
+        """Commit every write made inside the block together, in one manifest file.
+
+        Writes inside the block read each other's results; readers elsewhere
+        see all of them or none. If the block fails, nothing is committed and
+        the written folders stay unreferenced.
+        """
+        if self._pending is not None:
+            yield self
+            return
+        self._pending = []
+        try:
+            yield self
+            pending, self._pending = self._pending, None
+            self._write_manifest(pending)
+        except BaseException:
+            self._pending = None
+            self._entries = None
+            raise
+
     def _current_paths(self, table: str, parts: set[str] | None = None) -> list[str]:
         latest: dict[str | None, tuple[str, str | None]] = {}
         for row in self._manifest():
