@@ -3,9 +3,10 @@
 Spark cannot overwrite a path it is reading, and no table format with MERGE
 is assumed, so every write goes to a fresh directory and is committed by
 appending one row per written path to a small manifest table
-(``<root>/_manifest``). A table reads the newest committed path; a table
-partitioned by ``day`` reads the newest committed path of each day, so an
-upsert rewrites only the days its batch touches. Nothing is deleted:
+(``<root>/_manifest``). A table reads the newest committed path; a
+partitioned table (samples by UTC day, events and their edges by event-id
+range, breach pieces by bucket day) reads the newest committed path of each
+partition, so an upsert rewrites only the partitions its batch touches. Nothing is deleted:
 retention commits a tombstone for a dropped day or a rewritten boundary day.
 
 Upserts follow graph MERGE semantics: rows are matched by key; a matched or
@@ -37,11 +38,20 @@ def _schema(*fields) -> T.StructType:
 
 @dataclass(frozen=True)
 class TableSpec:
+    """Key columns, schema, and an optional SQL expression naming each row's partition."""
+
     key: tuple[str, ...]
     schema: T.StructType
     partition: str | None = None
 
 
+# Event ids rise with creation time, so a range of ids holds events of one
+# period together: a batch of new or late events touches few ranges.
+EVENT_RANGE = "floor(eventid / 1000000)"
+# Breach pieces are keyed by hourly bucket; 24 buckets make one UTC day.
+BUCKET_DAY = "floor(bucket / 24)"
+
+
 NODE_TABLES: dict[str, TableSpec] = {
     "host": TableSpec(("hostid",), _schema(
         ("hostid", L), ("host", S), ("name", S), ("status", I), ("status_txt", S), ("ip", S),
@@ -57,7 +67,7 @@ NODE_TABLES: dict[str, TableSpec] = {
         ("triggerid", L), ("description", S), ("priority", I), ("value", I))),
     "event": TableSpec(("eventid",), _schema(
         ("eventid", L), ("triggerid", L), ("clock", L), ("ts", T.TimestampType()), ("value", I),
-        ("severity", I), ("name", S), ("active", T.BooleanType()))),
+        ("severity", I), ("name", S), ("active", T.BooleanType())), partition=EVENT_RANGE),
     "sample": TableSpec(("itemid", "clock"), _schema(
         ("itemid", L), ("clock", L), ("ns", I), ("sample_key", S), ("hostid", L), ("host", S),
         ("item_name", S), ("units", S), ("metric_class", S), ("value_kind", S), ("value", D),
@@ -66,7 +76,7 @@ NODE_TABLES: dict[str, TableSpec] = {
     # Tables that hold the state of continuous jobs.
     "trigger_event": TableSpec(("eventid",), _schema(
         ("eventid", L), ("triggerid", L), ("clock", L), ("ts", T.TimestampType()), ("value", I),
-        ("severity", I))),
+        ("severity", I)), partition=EVENT_RANGE),
     "problem_event": TableSpec(("eventid",), _schema(
         ("eventid", L), ("objectid", L), ("clock", L), ("severity", I), ("hour", L),
         ("day", T.DateType())), partition="day"),
@@ -77,12 +87,12 @@ NODE_TABLES: dict[str, TableSpec] = {
         ("day", T.DateType())), partition="day"),
     "breach_piece": TableSpec(("itemid", "bucket", "grp"), _schema(
         ("itemid", L), ("bucket", L), ("grp", L), ("start_clock", L), ("end_clock", L),
-        ("samples", L), ("max_value", D), ("nb", L))),
+        ("samples", L), ("max_value", D), ("nb", L)), partition=BUCKET_DAY),
     "latest_sample": TableSpec(("itemid",), _schema(
         ("itemid", L), ("clock", L), ("ns", I), ("tie", I), ("value", D),
         ("value_uint", T.DecimalType(20, 0)), ("value_kind", S))),
     "breach_bucket": TableSpec(("itemid", "bucket"), _schema(
-        ("itemid", L), ("bucket", L), ("nb", L))),
+        ("itemid", L), ("bucket", L), ("nb", L)), partition=BUCKET_DAY),
 }
 
 # Edge tables: (source node table, source key), (target node table, target key).
@@ -96,6 +106,9 @@ EDGE_TABLES: dict[str, tuple[tuple[str, tuple[str, ...]], tuple[str, tuple[str,
     "raised": (("trigger", ("triggerid",)), ("event", ("eventid",))),
 }
 
+# Partitioned edge tables, by the same rule as their target nodes.
+EDGE_PARTITIONS = {"raised": EVENT_RANGE}
+
 NODE_LABELS = {"host": "Host", "group": "Group", "interface": "Interface", "tag": "Tag",
                "template": "Template", "item": "Item", "trigger": "Trigger", "event": "Event",
                "sample": "Sample"}
@@ -214,6 +227,18 @@ class GraphStore:
             return NODE_TABLES[table].schema
         return edge_schema(table)
 
+    @staticmethod
+    def _partition_of(table: str) -> str | None:
+        if table in NODE_TABLES:
+            return NODE_TABLES[table].partition
+        return EDGE_PARTITIONS.get(table)
+
+    @staticmethod
+    def _parts(df: DataFrame, expr: str) -> list[str]:
+        """Distinct partition names of ``df`` (a short list, collected to plan the write)."""
+        return sorted(str(r[0]) for r in
+                      df.select(F.expr(expr).cast("string")).distinct().collect())
+
     def table(self, table: str, parts: set[str] | None = None) -> DataFrame:
         """The current rows of a node or edge table (empty with its schema if never written)."""
         schema = self._spec_schema(table)
@@ -241,10 +266,10 @@ class GraphStore:
         Every listed partition must hold rows, except those named in
         ``empty``, which are committed as empty (a tombstone).
         """
-        spec = NODE_TABLES[table]
+        schema = self._spec_schema(table)
         path = self._new_dir(table)
-        out = (rows.select([F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
-               .withColumn("part", F.col(spec.partition).cast("string")))
+        out = (rows.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+               .withColumn("part", F.expr(self._partition_of(table)).cast("string")))
         out.write.partitionBy("part").parquet(path)
         entries = [(p, None if p in empty else f"{path}/part={p}") for p in parts]
         self._commit(table, entries)
@@ -256,12 +281,11 @@ class GraphStore:
         key = list(spec.key)
         cols = list(columns) if columns else [c for c in batch.columns if c not in key]
         if spec.partition is not None:
-            if spec.partition not in cols:
+            if spec.partition in spec.schema.fieldNames() and spec.partition not in cols:
                 cols.append(spec.partition)
-            if spec.partition not in batch.columns:
-                raise ValueError(f"{table} batches need a {spec.partition} column")
-            parts = sorted(str(r[0]) for r in
-                           batch.select(F.col(spec.partition).cast("string")).distinct().collect())
+            parts = self._parts(batch, spec.partition)
+            if not parts:
+                return
             old = self.table(table, set(parts))
             self.replace_parts(table, _merge(old, batch, key, cols, prefer, spec.schema), parts)
         else:
@@ -274,8 +298,22 @@ class GraphStore:
         rows per key, including none.
         """
         on = keys.columns
-        kept = self.table(table).join(keys.distinct(), on, "left_anti")
-        self.replace(table, kept.unionByName(rows.select(*self._spec_schema(table).fieldNames())))
+        names = self._spec_schema(table).fieldNames()
+        expr = self._partition_of(table)
+        if expr is None:
+            kept = self.table(table).join(keys.distinct(), on, "left_anti")
+            self.replace(table, kept.unionByName(rows.select(*names)))
+            return
+        parts = self._parts(keys, expr)
+        if not parts:
+            return
+        kept = self.table(table, set(parts)).join(keys.distinct(), on, "left_anti")
+        out = kept.unionByName(rows.select(*names)).persist()
+        try:
+            present = set(self._parts(out, expr))
+            self.replace_parts(table, out, parts, set(parts) - present)
+        finally:
+            out.unpersist()
 
     def merge_edges(self, table: str, edges: DataFrame) -> None:
         """Add each edge once, only where both end nodes exist; old edges stay."""
@@ -284,7 +322,18 @@ class GraphStore:
         new = (edges.select(*cols)
                .join(self.table(src).select(*skey), list(skey), "left_semi")
                .join(self.table(dst).select(*dkey), list(dkey), "left_semi"))
-        self.replace(table, self.table(table).select(*cols).unionByName(new).distinct())
+        expr = self._partition_of(table)
+        if expr is None:
+            self.replace(table, self.table(table).select(*cols).unionByName(new).distinct())
+            return
+        new = new.persist()
+        try:
+            parts = self._parts(new, expr)
+            if parts:
+                old = self.table(table, set(parts)).select(*cols)
+                self.replace_parts(table, old.unionByName(new).distinct(), parts)
+        finally:
+            new.unpersist()
 
     def drop_before(self, table: str, column: str, cutoff: int) -> None:
         """Remove rows with ``column < cutoff`` from a day-partitioned table.
