@@ -25,3 +25,29 @@ def test_reports_stay_in_the_jvm(spark, sf0001):
 def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = _plan(jobs.recent_sample_count(spark, sf0001))
     assert "ReadSchema: struct<itemid:bigint,clock:bigint,ns:int>" in plan
+
+
+def test_large_dimension_falls_back_to_shuffle_join(spark, odd):
+    broadcast = sorted(map(tuple, jobs.fleet_health(spark, odd).collect()))
+    spark.conf.set("vigil.broadcast.maxBytes", "1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs.samples_by_class(spark, odd, days=None)
+        plan = _plan(df)
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin LeftSemi" not in plan
+        shuffled = sorted(map(tuple, jobs.fleet_health(spark, odd).collect()))
+    finally:
+        spark.conf.unset("vigil.broadcast.maxBytes")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert shuffled == broadcast
+
+
+def test_repartitioned_input_gives_the_same_report(spark, odd):
+    from vigil.operators.reports import cpu_stats_by_host
+    from vigil.plans.jobs import classified
+    from vigil.sources.reader import Sources
+
+    samples = classified(Sources(spark, odd))
+    once = sorted(map(tuple, cpu_stats_by_host(samples).collect()))
+    skewed = samples.repartition(3, "host")  # every host's rows in one partition
+    assert sorted(map(tuple, cpu_stats_by_host(skewed).collect())) == once

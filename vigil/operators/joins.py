@@ -11,20 +11,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS_CONF = "vigil.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES_CONF = "vigil.broadcast.maxBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
+# Bytes per value used to bound a row's width; strings count as 64 bytes.
+_WIDTH = {"bigint": 8, "int": 4, "smallint": 2, "tinyint": 1, "double": 8, "float": 4,
+          "boolean": 1, "date": 4, "timestamp": 8, "string": 64}
+
+
+def row_width(df: DataFrame) -> int:
+    """A per-row size estimate from the schema (16 bytes for types not listed)."""
+    return sum(_WIDTH.get(f.dataType.simpleString(), 16) for f in df.schema.fields) + 8
 
 
 def broadcast_limit(df: DataFrame) -> int:
-    conf = df.sparkSession.conf.get(BROADCAST_ROWS_CONF, None)
-    return int(conf) if conf else DEFAULT_BROADCAST_ROWS
+    """Most rows of ``df`` that may be broadcast: the byte budget over the row width."""
+    conf = df.sparkSession.conf.get(BROADCAST_BYTES_CONF, None)
+    budget = int(conf) if conf else DEFAULT_BROADCAST_BYTES
+    return max(1, budget // row_width(df))
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
-    The check counts at most ``max_rows + 1`` rows, so it stops early on a
-    large input. Beyond the bound the caller's join falls back to a shuffle.
+    The default bound is ``vigil.broadcast.maxBytes`` (64 MiB) divided by the
+    schema's row width. The check counts at most ``max_rows + 1`` rows, so it
+    stops early on a large input. Beyond the bound the caller's join falls
+    back to a shuffle join, where adaptive execution splits skewed keys.
     """
     limit = broadcast_limit(df) if max_rows is None else max_rows
     rows = df.limit(limit + 1).count()
