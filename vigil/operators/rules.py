@@ -65,7 +65,8 @@ def disk_usage_bands(samples: DataFrame, as_of: int = DEFAULT_AS_OF,
 
 
 def local_runs(samples: DataFrame, threshold: float = 80,
-               bucket_seconds: int = EPISODE_BUCKET_SECONDS) -> DataFrame:
+               bucket_seconds: int = EPISODE_BUCKET_SECONDS,
+               keys: tuple[str, ...] = ("itemid",)) -> DataFrame:
     """Runs of samples above ``threshold`` inside each (itemid, time bucket).
 
     Input: (itemid, clock, ns, value) with distinct (itemid, clock, ns).
@@ -73,33 +74,36 @@ def local_runs(samples: DataFrame, threshold: float = 80,
     to each row, so consecutive breaching rows share it. Returns one row per
     local run: itemid, bucket, grp, start_clock, end_clock, samples,
     max_value, plus ``nb`` (non-breaching samples in the bucket), which tells
-    whether the run touches the bucket's end (``grp == nb``).
+    whether the run touches the bucket's end (``grp == nb``). ``keys`` are
+    the columns that identify a series (itemid, plus attributes of the item
+    to carry along).
     """
-    s = (samples.select("itemid", "clock", "ns", "value")
+    s = (samples.select(*keys, "clock", "ns", "value")
          .withColumn("bucket", F.floor(F.col("clock") / F.lit(bucket_seconds)).cast("long"))
          .withColumn("_calm", (F.col("value") <= threshold).cast("int")))
-    part = Window.partitionBy("itemid", "bucket")
+    part = Window.partitionBy(*keys, "bucket")
     ordered = part.orderBy("clock", "ns").rowsBetween(Window.unboundedPreceding, 0)
     s = (s.withColumn("grp", F.sum("_calm").over(ordered))
          .withColumn("nb", F.sum("_calm").over(part)))
     return (s.filter(F.col("_calm") == 0)
-            .groupBy("itemid", "bucket", "grp")
+            .groupBy(*keys, "bucket", "grp")
             .agg(F.min("clock").alias("start_clock"), F.max("clock").alias("end_clock"),
                  F.count(F.lit(1)).alias("samples"), F.max("value").alias("max_value"),
-                 F.first("nb").alias("nb")))
+                 F.max("nb").alias("nb")))
 
 
 def bucket_calm_counts(samples: DataFrame,
                        bucket_seconds: int = EPISODE_BUCKET_SECONDS,
-                       threshold: float = 80) -> DataFrame:
-    """Per (itemid, bucket) with samples: the number of samples at or below the threshold."""
+                       threshold: float = 80, keys: tuple[str, ...] = ("itemid",)) -> DataFrame:
+    """Per (series, bucket) with samples: the number of samples at or below the threshold."""
     return (samples
             .withColumn("bucket", F.floor(F.col("clock") / F.lit(bucket_seconds)).cast("long"))
-            .groupBy("itemid", "bucket")
+            .groupBy(*keys, "bucket")
             .agg(F.count_if(F.col("value") <= threshold).alias("nb")))
 
 
-def stitch_runs(runs: DataFrame, buckets: DataFrame) -> DataFrame:
+def stitch_runs(runs: DataFrame, buckets: DataFrame,
+                keys: tuple[str, ...] = ("itemid",)) -> DataFrame:
     """Join local runs across bucket edges into whole runs.
 
     A run that starts a bucket (``grp == 0``) continues the run ending the
@@ -108,27 +112,28 @@ def stitch_runs(runs: DataFrame, buckets: DataFrame) -> DataFrame:
     its last ``grp``; other runs key on their own (bucket, grp). The window
     here runs over one row per (item, bucket), not per sample.
     """
-    prior = Window.partitionBy("itemid").orderBy("bucket").rowsBetween(
+    prior = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     anchors = (buckets.withColumn(
         "_anchor", F.max(F.when(F.col("nb") > 0, F.struct("bucket", "nb"))).over(prior))
-        .select("itemid", "bucket", "_anchor"))
-    keyed = (runs.join(anchors, ["itemid", "bucket"], "left")
+        .select(*keys, "bucket", "_anchor"))
+    keyed = (runs.join(anchors, [*keys, "bucket"], "left")
              .withColumn("key_bucket", F.when(F.col("grp") > 0, F.col("bucket"))
                          .otherwise(F.coalesce(F.col("_anchor.bucket"), F.lit(-1))))
              .withColumn("key_grp", F.when(F.col("grp") > 0, F.col("grp"))
                          .otherwise(F.coalesce(F.col("_anchor.nb"), F.lit(0)))))
-    return (keyed.groupBy("itemid", "key_bucket", "key_grp")
+    return (keyed.groupBy(*keys, "key_bucket", "key_grp")
             .agg(F.min("start_clock").alias("start_clock"), F.max("end_clock").alias("end_clock"),
                  F.sum("samples").alias("samples"), F.max("max_value").alias("max_value")))
 
 
 def breach_runs(samples: DataFrame, threshold: float = 80,
-                bucket_seconds: int = EPISODE_BUCKET_SECONDS) -> DataFrame:
-    """All maximal runs above ``threshold`` per itemid: start_clock, end_clock, samples, max_value."""
-    runs = local_runs(samples, threshold, bucket_seconds)
-    buckets = bucket_calm_counts(samples, bucket_seconds, threshold)
-    return stitch_runs(runs, buckets).drop("key_bucket", "key_grp")
+                bucket_seconds: int = EPISODE_BUCKET_SECONDS,
+                keys: tuple[str, ...] = ("itemid",)) -> DataFrame:
+    """All maximal runs above ``threshold`` per series: start_clock, end_clock, samples, max_value."""
+    runs = local_runs(samples, threshold, bucket_seconds, keys)
+    buckets = bucket_calm_counts(samples, bucket_seconds, threshold, keys)
+    return stitch_runs(runs, buckets, keys).drop("key_bucket", "key_grp")
 
 
 def cpu_breach_episodes(samples: DataFrame, threshold: float = 80, min_seconds: int = 600,
@@ -136,10 +141,9 @@ def cpu_breach_episodes(samples: DataFrame, threshold: float = 80, min_seconds:
     """Per cpu item, each unbroken run above ``threshold`` lasting more than ``min_seconds``."""
     cpu = (samples.filter(F.col("metric_class") == "cpu")
            .select("itemid", "host", "clock", "ns", "value"))
-    hosts = cpu.select("itemid", "host").distinct()
-    runs = breach_runs(cpu, threshold, bucket_seconds)
+    # host depends on itemid only, so it rides along as a key instead of a later join
+    runs = breach_runs(cpu, threshold, bucket_seconds, keys=("itemid", "host"))
     return (runs.filter((F.col("end_clock") - F.col("start_clock")) > min_seconds)
-            .join(hosts, "itemid")
             .select("itemid", "host", "start_clock", "end_clock",
                     F.col("samples").cast("long").alias("samples"), "max_value"))
 
