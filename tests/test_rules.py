@@ -113,3 +113,24 @@ def test_global_rank_matches_sort(spark):
     got = [(r.id, r["rank"]) for r in global_rank(df, order, num_partitions=5).collect()]
     want = sorted(rows, key=lambda r: (-r[1], -r[2], -r[0]))
     assert got == [(r[0], k + 1) for k, r in enumerate(want)]
+
+
+def test_trigger_flapping_counts_changes_across_hour_edges(spark):
+    from vigil.operators.inventory import trigger_flapping
+
+    hour = 1796079600  # a multiple of 3600
+    # made-up events: trigger 7 flips every 10 minutes across two hours,
+    # trigger 8 changes once; a repeated row and a non-trigger event change nothing
+    values = [1, 0, 1, 0, 1, 0, 1, 0, 1, 0, 1, 0]
+    rows = [(100 + k, 0, 0, 7, hour - 3600 + 600 * k, 0, v, 0, 3, "flap")
+            for k, v in enumerate(values)]
+    rows += [rows[3], (900, 3, 0, 7, hour + 5, 0, 1, 0, 0, "internal"),
+             (300, 0, 0, 8, hour + 10, 0, 1, 0, 2, "once"),
+             (301, 0, 0, 8, hour + 20, 0, 0, 0, 0, "once")]
+    schema = ("eventid long, source int, object int, objectid long, clock long, ns int, "
+              "value int, acknowledged int, severity int, name string")
+    got = trigger_flapping(spark.createDataFrame(rows, schema), min_changes=1)
+    counts = {(r.triggerid, int(r.hour.timestamp())): (r.events, r.changes) for r in got.collect()}
+    # first hour: 6 events, 5 changes; second hour: its first event differs from the
+    # last event of the first hour, so all 6 of its events are changes
+    assert counts == {(7, hour - 3600): (6, 5), (7, hour): (6, 6), (8, hour): (2, 1)}

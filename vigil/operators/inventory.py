@@ -1,18 +1,19 @@
 """Inventory and alert analytics: problems per host, group health, template
-closure, host profiles, silent items and problem durations."""
+closure, host profiles, silent items, problem durations and flapping triggers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil import DEFAULT_AS_OF
-from vigil.functions.timeutil import DAY, after, utc_day
+from vigil.functions.timeutil import DAY, HOUR, after, utc_day
 from vigil.operators.extracts import (
     active_items,
     addressed_hosts,
     host_templates,
     template_links,
+    trigger_events,
     trigger_hosts,
 )
 from vigil.operators.joins import broadcast_if_small
@@ -178,3 +179,36 @@ def reporting_items_approx(raw: DataFrame, relative_sd: float = 0.01) -> DataFra
     return (raw.select(utc_day("clock").alias("day"), "itemid")
             .groupBy("day")
             .agg(F.approx_count_distinct("itemid", relative_sd).cast("long").alias("items_approx")))
+
+
+def trigger_flapping(event_log: DataFrame, min_changes: int = 5) -> DataFrame:
+    """Triggers whose state flips at least ``min_changes`` times within a UTC hour.
+
+    Over distinct trigger events (source 0, object 0) of each trigger ordered
+    by (clock, eventid), a change is an event whose value (problem 1,
+    recovery 0) differs from the trigger's previous event, wherever that
+    previous event falls. Changes are counted in the hour of the changing
+    event. Ordering happens inside each (trigger, hour); the first event of an
+    hour is compared with the last event of the trigger's previous active
+    hour through one summary row per hour, so a trigger that floods the log is
+    never ordered whole in one task. Returns triggerid, hour, events (in the
+    hour) and changes.
+    """
+    ev = (trigger_events(event_log, None)
+          .withColumn("hour", F.col("clock") - F.pmod(F.col("clock"), F.lit(HOUR))))
+    within = Window.partitionBy("triggerid", "hour").orderBy("clock", "eventid")
+    per_hour = (ev.withColumn("_prev", F.lag("value").over(within))
+                .groupBy("triggerid", "hour")
+                .agg(F.count(F.lit(1)).alias("events"),
+                     F.count_if(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("value")))
+                     .alias("_inner"),
+                     F.min_by("value", F.struct("clock", "eventid")).alias("_first"),
+                     F.max_by("value", F.struct("clock", "eventid")).alias("_last")))
+    hours = Window.partitionBy("triggerid").orderBy("hour")
+    stitched = per_hour.withColumn("_before", F.lag("_last").over(hours))
+    changes = F.col("_inner") + (F.col("_before").isNotNull()
+                                 & (F.col("_before") != F.col("_first"))).cast("long")
+    return (stitched.withColumn("changes", changes)
+            .filter(F.col("changes") >= min_changes)
+            .select("triggerid", F.timestamp_seconds("hour").alias("hour"),
+                    F.col("events").cast("long"), F.col("changes").cast("long")))

@@ -275,6 +275,10 @@ def reporting_items_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory.reporting_items_approx(raw_samples(s.history, s.history_uint))
 
 
+def trigger_flapping(spark: SparkSession, source_dir: str, min_changes: int = 5) -> DataFrame:
+    return inventory.trigger_flapping(Sources(spark, source_dir).event_log, min_changes)
+
+
 def template_closure(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory.template_closure(Sources(spark, source_dir).hosts)
 
