@@ -15,7 +15,7 @@ attributes are attached after that shuffle, map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil import DEFAULT_AS_OF
@@ -74,15 +74,21 @@ def classify_samples(samples: DataFrame, items: DataFrame, dedupe: bool = False)
 
 def samples_by_class(history: DataFrame, history_uint: DataFrame, host_items: DataFrame,
                      hosts: DataFrame, interface: DataFrame, as_of: int = DEFAULT_AS_OF,
-                     days: int | None = 1, keywords=DEFAULT_CLASS_KEYWORDS) -> DataFrame:
+                     days: int | None = 1, keywords=DEFAULT_CLASS_KEYWORDS,
+                     items_where: Column | None = None) -> DataFrame:
     """All cpu, memory and disk samples with clock > as_of - 86400*days (None: all time).
 
     One row per distinct (itemid, clock, ns, value_kind); repeated rows count once.
+    ``items_where`` restricts the item dimension (for example to one class or
+    one host) before it meets the samples, so a report that needs a slice
+    prunes the other samples map-side, ahead of the dedup shuffle.
     """
     samples = raw_samples(history, history_uint)
     if days is not None:
         samples = samples.filter(F.col("clock") > F.lit(int(as_of - DAY * days)))
     items = classified_items(host_items, hosts, interface, keywords)
+    if items_where is not None:
+        items = items.filter(items_where)
     return classify_samples(samples, items, dedupe=True)
 
 

@@ -25,10 +25,24 @@ from vigil.sources.reader import Sources, read_source
 DEFAULT_HOST = "core-gw-01"
 
 
-def classified(src: Sources, as_of: int = DEFAULT_AS_OF, days: int | None = None) -> DataFrame:
-    """Classified samples of a source directory (no day limit unless ``days`` is given)."""
+def classified(src: Sources, as_of: int = DEFAULT_AS_OF, days: int | None = None,
+               classes: tuple[str, ...] | None = None, host: str | None = None) -> DataFrame:
+    """Classified samples of a source directory (no day limit unless ``days`` is given).
+
+    ``classes`` and ``host`` narrow the item dimension up front; a report
+    that reads only cpu samples, or one host, then never shuffles the rest.
+    """
+    where = None
+    if classes is not None:
+        where = F.col("metric_class").isin(*classes)
+    if host is not None:
+        by_host = F.col("host") == host
+        where = by_host if where is None else (where & by_host)
     return _samples_by_class(src.history, src.history_uint, src.host_items, src.hosts,
-                             src.interface, as_of, days)
+                             src.interface, as_of, days, items_where=where)
+
+
+CPU = ("cpu",)
 
 
 # -- source and extracts ----------------------------------------------------------------
@@ -111,21 +125,22 @@ def fleet_health(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_O
 
 
 def cpu_stats_by_host(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    return reports.cpu_stats_by_host(classified(Sources(spark, source_dir), as_of), as_of)
+    return reports.cpu_stats_by_host(classified(Sources(spark, source_dir), as_of, classes=CPU), as_of)
 
 
 def cpu_peaks(spark: SparkSession, source_dir: str, threshold: float = 80,
               limit: int | None = 30) -> DataFrame:
-    return reports.cpu_peaks(classified(Sources(spark, source_dir)), threshold, limit)
+    return reports.cpu_peaks(classified(Sources(spark, source_dir), classes=CPU), threshold, limit)
 
 
 def disk_usage(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    return reports.disk_usage(classified(Sources(spark, source_dir), as_of), as_of)
+    return reports.disk_usage(classified(Sources(spark, source_dir), as_of, classes=("disk",)),
+                              as_of)
 
 
 def cpu_trend(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF,
               hours: float = 6) -> DataFrame:
-    return reports.cpu_trend(classified(Sources(spark, source_dir), as_of), as_of, hours)
+    return reports.cpu_trend(classified(Sources(spark, source_dir), as_of, classes=CPU), as_of, hours)
 
 
 def host_load_comparison(spark: SparkSession, source_dir: str,
@@ -135,14 +150,14 @@ def host_load_comparison(spark: SparkSession, source_dir: str,
 
 def cpu_timeline(spark: SparkSession, source_dir: str, host: str = DEFAULT_HOST,
                  as_of: int = DEFAULT_AS_OF, hours: float = 12, limit: int | None = 720) -> DataFrame:
-    return reports.cpu_timeline(classified(Sources(spark, source_dir), as_of), host, as_of, hours,
+    return reports.cpu_timeline(classified(Sources(spark, source_dir), as_of, classes=CPU, host=host), host, as_of, hours,
                                 limit)
 
 
 def sustained_cpu_alert(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF,
                         hours: float = 1, threshold: float = 70,
                         min_samples: int = 30) -> DataFrame:
-    return reports.sustained_cpu_alert(classified(Sources(spark, source_dir), as_of), as_of, hours,
+    return reports.sustained_cpu_alert(classified(Sources(spark, source_dir), as_of, classes=CPU), as_of, hours,
                                        threshold, min_samples)
 
 
@@ -154,42 +169,46 @@ def executive_summary(spark: SparkSession, source_dir: str, as_of: int = DEFAULT
 
 def cpu_load_distribution(spark: SparkSession, source_dir: str,
                           as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    return reports.cpu_load_distribution(classified(Sources(spark, source_dir), as_of), as_of)
+    return reports.cpu_load_distribution(classified(Sources(spark, source_dir), as_of, classes=CPU), as_of)
 
 
 def host_cpu_summary(spark: SparkSession, source_dir: str, host: str = DEFAULT_HOST) -> DataFrame:
-    return reports.host_cpu_summary(classified(Sources(spark, source_dir)), host)
+    return reports.host_cpu_summary(classified(Sources(spark, source_dir), classes=CPU, host=host),
+                                    host)
 
 
 def cpu_comparison(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    return reports.cpu_comparison(classified(Sources(spark, source_dir), as_of), as_of)
+    return reports.cpu_comparison(classified(Sources(spark, source_dir), as_of, classes=CPU), as_of)
 
 
 def recent_cpu_peaks(spark: SparkSession, source_dir: str, threshold: float = 80,
                      limit: int | None = 20) -> DataFrame:
-    return reports.recent_cpu_peaks(classified(Sources(spark, source_dir)), threshold, limit)
+    return reports.recent_cpu_peaks(classified(Sources(spark, source_dir), classes=CPU), threshold, limit)
 
 
 def memory_by_item(spark: SparkSession, source_dir: str, limit: int | None = 10) -> DataFrame:
-    return reports.memory_by_item(classified(Sources(spark, source_dir)), limit)
+    return reports.memory_by_item(classified(Sources(spark, source_dir), classes=("memory",)),
+                                  limit)
 
 
 def cpu_latest_timeline(spark: SparkSession, source_dir: str, host: str = DEFAULT_HOST,
                         as_of: int = DEFAULT_AS_OF, hours: float = 1,
                         limit: int | None = 60) -> DataFrame:
-    return reports.cpu_latest_timeline(classified(Sources(spark, source_dir), as_of), host, as_of,
+    return reports.cpu_latest_timeline(classified(Sources(spark, source_dir), as_of, classes=CPU, host=host), host, as_of,
                                        hours, limit)
 
 
 def host_daily_health(spark: SparkSession, source_dir: str, host: str = DEFAULT_HOST,
                       as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    return reports.host_daily_health(classified(Sources(spark, source_dir), as_of), host, as_of)
+    return reports.host_daily_health(classified(Sources(spark, source_dir), as_of, host=host), host,
+                                     as_of)
 
 
 def cpu_growth_alert(spark: SparkSession, source_dir: str, host: str | None = None,
                      as_of: int = DEFAULT_AS_OF, hours: float = 4,
                      factor: float = 1.5) -> DataFrame:
-    return reports.cpu_growth_alert(classified(Sources(spark, source_dir), as_of), host, as_of,
+    return reports.cpu_growth_alert(classified(Sources(spark, source_dir), as_of, classes=CPU,
+                                               host=host), host, as_of,
                                     hours, factor)
 
 
@@ -197,29 +216,32 @@ def cpu_growth_alert(spark: SparkSession, source_dir: str, host: str | None = No
 
 def cpu_health_bands(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF,
                      days: float | None = None) -> DataFrame:
-    return rules.cpu_health_bands(classified(Sources(spark, source_dir), as_of), as_of, days)
+    return rules.cpu_health_bands(classified(Sources(spark, source_dir), as_of, classes=CPU), as_of, days)
 
 
 def memory_free_bands(spark: SparkSession, source_dir: str, value_is: str = "used",
                       as_of: int = DEFAULT_AS_OF, days: float | None = None) -> DataFrame:
-    return rules.memory_free_bands(classified(Sources(spark, source_dir), as_of), value_is, as_of,
+    return rules.memory_free_bands(classified(Sources(spark, source_dir), as_of,
+                                              classes=("memory",)), value_is, as_of,
                                    days)
 
 
 def disk_usage_bands(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF,
                      days: float | None = None) -> DataFrame:
-    return rules.disk_usage_bands(classified(Sources(spark, source_dir), as_of), as_of, days)
+    return rules.disk_usage_bands(classified(Sources(spark, source_dir), as_of, classes=("disk",)),
+                                  as_of, days)
 
 
 def cpu_breach_episodes(spark: SparkSession, source_dir: str, threshold: float = 80,
                         min_seconds: int = 600) -> DataFrame:
-    return rules.cpu_breach_episodes(classified(Sources(spark, source_dir)), threshold,
+    return rules.cpu_breach_episodes(classified(Sources(spark, source_dir), classes=CPU), threshold,
                                      min_seconds)
 
 
 def capacity_alerts(spark: SparkSession, source_dir: str, value_is: str = "used",
                     min_free: float = 30, max_used: float = 85) -> DataFrame:
-    return rules.capacity_alerts(classified(Sources(spark, source_dir)), value_is, min_free,
+    return rules.capacity_alerts(classified(Sources(spark, source_dir),
+                                            classes=("memory", "disk")), value_is, min_free,
                                  max_used)
 
 
@@ -230,12 +252,13 @@ def item_trends(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cpu_percentiles_approx(spark: SparkSession, source_dir: str,
                            as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    return rules.cpu_percentiles_approx(classified(Sources(spark, source_dir), as_of), as_of)
+    return rules.cpu_percentiles_approx(classified(Sources(spark, source_dir), as_of, classes=CPU), as_of)
 
 
 def disk_fill_forecast(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF,
                        days: float = 7) -> DataFrame:
-    return rules.disk_fill_forecast(classified(Sources(spark, source_dir), as_of), as_of, days)
+    return rules.disk_fill_forecast(classified(Sources(spark, source_dir), as_of,
+                                               classes=("disk",)), as_of, days)
 
 
 def sample_retention(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF,
