@@ -7,10 +7,11 @@ classifies it as cpu, memory or disk, and its host is an addressed real host.
 Plan shape: the clock window is pushed into both Parquet scans; the two
 tables are unioned; the item dimension (items joined to hosts, small next to
 the samples) is broadcast after a row-count check, so the sample side is
-never shuffled for a join. Repeated sample rows are removed with one hash
-aggregate over the narrow sample columns, keyed by the whole row, which
-spreads a hot item's rows across all partitions by clock. Host and item
-attributes are attached after that shuffle, map-side.
+never shuffled for a join. Each table first drops the samples of other
+items map-side (a semi-join to the broadcast item keys), then removes
+repeated rows with a hash aggregate keyed by its own four fixed-width
+columns, which spreads a hot item's rows across all partitions by clock.
+Host and item attributes are attached after that shuffle, map-side.
 """
 
 from __future__ import annotations
@@ -55,19 +56,9 @@ def raw_samples(history: DataFrame, history_uint: DataFrame) -> DataFrame:
     return floats.unionByName(uints)
 
 
-def classify_samples(samples: DataFrame, items: DataFrame, dedupe: bool = False) -> DataFrame:
-    """Attach host and item attributes to samples of classified items (map-side join).
-
-    With ``dedupe``, repeated sample rows are removed first: the samples are
-    semi-joined to the item keys, reduced with ``distinct`` on their own
-    narrow columns (a hash aggregate with no buffers; repeated rows are
-    identical, so this equals keeping one row per (itemid, clock, ns,
-    value_kind)), and only then given their host and item attributes.
-    """
-    dim = broadcast_if_small(items)
-    if dedupe:
-        samples = samples.join(dim.select("itemid"), "itemid", "left_semi").distinct()
-    return (samples.join(dim, "itemid")
+def classify_samples(samples: DataFrame, items: DataFrame) -> DataFrame:
+    """Attach host and item attributes to samples of classified items (map-side join)."""
+    return (samples.join(broadcast_if_small(items), "itemid")
             .withColumn("ts", epoch_ts("clock"))
             .select(*CLASSIFIED_COLUMNS))
 
@@ -83,13 +74,22 @@ def samples_by_class(history: DataFrame, history_uint: DataFrame, host_items: Da
     one host) before it meets the samples, so a report that needs a slice
     prunes the other samples map-side, ahead of the dedup shuffle.
     """
-    samples = raw_samples(history, history_uint)
-    if days is not None:
-        samples = samples.filter(F.col("clock") > F.lit(int(as_of - DAY * days)))
     items = classified_items(host_items, hosts, interface, keywords)
     if items_where is not None:
         items = items.filter(items_where)
-    return classify_samples(samples, items, dedupe=True)
+    dim = broadcast_if_small(items)
+    keys = dim.select("itemid")
+
+    def distinct_rows(table: DataFrame) -> DataFrame:
+        rows = table.select("itemid", "clock", "ns", "value")
+        if days is not None:
+            rows = rows.filter(F.col("clock") > F.lit(int(as_of - DAY * days)))
+        return rows.join(keys, "itemid", "left_semi").distinct()
+
+    samples = raw_samples(distinct_rows(history), distinct_rows(history_uint))
+    return (samples.join(dim, "itemid")
+            .withColumn("ts", epoch_ts("clock"))
+            .select(*CLASSIFIED_COLUMNS))
 
 
 def stored_samples(classified: DataFrame) -> DataFrame:
