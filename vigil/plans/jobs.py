@@ -53,7 +53,8 @@ def source_scan(spark: SparkSession, source_dir: str, table: str = "history") ->
 
 def samples_by_class(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF,
                      days: int | None = 1) -> DataFrame:
-    return classified(Sources(spark, source_dir), as_of, days)
+    samples = classified(Sources(spark, source_dir), as_of, days)
+    return samples
 
 
 def host_primary_interfaces(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -121,128 +122,137 @@ def host_status_census(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- reports -------------------------------------------------------------------------
 
 def fleet_health(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    return reports.fleet_health(classified(Sources(spark, source_dir), as_of), as_of)
+    samples = classified(Sources(spark, source_dir), as_of)
+    return reports.fleet_health(samples, as_of)
 
 
-def cpu_stats_by_host(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    return reports.cpu_stats_by_host(classified(Sources(spark, source_dir), as_of, classes=CPU), as_of)
+def cpu_stats_by_host(spark: SparkSession, source_dir: str,
+                      as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    samples = classified(Sources(spark, source_dir), as_of, classes=CPU)
+    return reports.cpu_stats_by_host(samples, as_of)
 
 
 def cpu_peaks(spark: SparkSession, source_dir: str, threshold: float = 80,
               limit: int | None = 30) -> DataFrame:
-    return reports.cpu_peaks(classified(Sources(spark, source_dir), classes=CPU), threshold, limit)
+    samples = classified(Sources(spark, source_dir), classes=CPU)
+    return reports.cpu_peaks(samples, threshold, limit)
 
 
 def disk_usage(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    return reports.disk_usage(classified(Sources(spark, source_dir), as_of, classes=("disk",)),
-                              as_of)
+    samples = classified(Sources(spark, source_dir), as_of, classes=("disk",))
+    return reports.disk_usage(samples, as_of)
 
 
 def cpu_trend(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF,
               hours: float = 6) -> DataFrame:
-    return reports.cpu_trend(classified(Sources(spark, source_dir), as_of, classes=CPU), as_of, hours)
+    samples = classified(Sources(spark, source_dir), as_of, classes=CPU)
+    return reports.cpu_trend(samples, as_of, hours)
 
 
 def host_load_comparison(spark: SparkSession, source_dir: str,
                          as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    return reports.host_load_comparison(classified(Sources(spark, source_dir), as_of), as_of)
+    samples = classified(Sources(spark, source_dir), as_of)
+    return reports.host_load_comparison(samples, as_of)
 
 
 def cpu_timeline(spark: SparkSession, source_dir: str, host: str = DEFAULT_HOST,
-                 as_of: int = DEFAULT_AS_OF, hours: float = 12, limit: int | None = 720) -> DataFrame:
-    return reports.cpu_timeline(classified(Sources(spark, source_dir), as_of, classes=CPU, host=host), host, as_of, hours,
-                                limit)
+                 as_of: int = DEFAULT_AS_OF, hours: float = 12,
+                 limit: int | None = 720) -> DataFrame:
+    samples = classified(Sources(spark, source_dir), as_of, classes=CPU, host=host)
+    return reports.cpu_timeline(samples, host, as_of, hours, limit)
 
 
 def sustained_cpu_alert(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF,
                         hours: float = 1, threshold: float = 70,
                         min_samples: int = 30) -> DataFrame:
-    return reports.sustained_cpu_alert(classified(Sources(spark, source_dir), as_of, classes=CPU), as_of, hours,
-                                       threshold, min_samples)
+    samples = classified(Sources(spark, source_dir), as_of, classes=CPU)
+    return reports.sustained_cpu_alert(samples, as_of, hours, threshold, min_samples)
 
 
-def executive_summary(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+def executive_summary(spark: SparkSession, source_dir: str,
+                      as_of: int = DEFAULT_AS_OF) -> DataFrame:
     s = Sources(spark, source_dir)
-    return reports.executive_summary(classified(s, as_of), raw_samples(s.history, s.history_uint),
-                                     as_of)
+    samples = classified(s, as_of)
+    return reports.executive_summary(samples, raw_samples(s.history, s.history_uint), as_of)
 
 
 def cpu_load_distribution(spark: SparkSession, source_dir: str,
                           as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    return reports.cpu_load_distribution(classified(Sources(spark, source_dir), as_of, classes=CPU), as_of)
+    samples = classified(Sources(spark, source_dir), as_of, classes=CPU)
+    return reports.cpu_load_distribution(samples, as_of)
 
 
 def host_cpu_summary(spark: SparkSession, source_dir: str, host: str = DEFAULT_HOST) -> DataFrame:
-    return reports.host_cpu_summary(classified(Sources(spark, source_dir), classes=CPU, host=host),
-                                    host)
+    samples = classified(Sources(spark, source_dir), classes=CPU, host=host)
+    return reports.host_cpu_summary(samples, host)
 
 
 def cpu_comparison(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    return reports.cpu_comparison(classified(Sources(spark, source_dir), as_of, classes=CPU), as_of)
+    samples = classified(Sources(spark, source_dir), as_of, classes=CPU)
+    return reports.cpu_comparison(samples, as_of)
 
 
 def recent_cpu_peaks(spark: SparkSession, source_dir: str, threshold: float = 80,
                      limit: int | None = 20) -> DataFrame:
-    return reports.recent_cpu_peaks(classified(Sources(spark, source_dir), classes=CPU), threshold, limit)
+    samples = classified(Sources(spark, source_dir), classes=CPU)
+    return reports.recent_cpu_peaks(samples, threshold, limit)
 
 
 def memory_by_item(spark: SparkSession, source_dir: str, limit: int | None = 10) -> DataFrame:
-    return reports.memory_by_item(classified(Sources(spark, source_dir), classes=("memory",)),
-                                  limit)
+    samples = classified(Sources(spark, source_dir), classes=("memory",))
+    return reports.memory_by_item(samples, limit)
 
 
 def cpu_latest_timeline(spark: SparkSession, source_dir: str, host: str = DEFAULT_HOST,
                         as_of: int = DEFAULT_AS_OF, hours: float = 1,
                         limit: int | None = 60) -> DataFrame:
-    return reports.cpu_latest_timeline(classified(Sources(spark, source_dir), as_of, classes=CPU, host=host), host, as_of,
-                                       hours, limit)
+    samples = classified(Sources(spark, source_dir), as_of, classes=CPU, host=host)
+    return reports.cpu_latest_timeline(samples, host, as_of, hours, limit)
 
 
 def host_daily_health(spark: SparkSession, source_dir: str, host: str = DEFAULT_HOST,
                       as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    return reports.host_daily_health(classified(Sources(spark, source_dir), as_of, host=host), host,
-                                     as_of)
+    samples = classified(Sources(spark, source_dir), as_of, host=host)
+    return reports.host_daily_health(samples, host, as_of)
 
 
 def cpu_growth_alert(spark: SparkSession, source_dir: str, host: str | None = None,
                      as_of: int = DEFAULT_AS_OF, hours: float = 4,
                      factor: float = 1.5) -> DataFrame:
-    return reports.cpu_growth_alert(classified(Sources(spark, source_dir), as_of, classes=CPU,
-                                               host=host), host, as_of,
-                                    hours, factor)
+    samples = classified(Sources(spark, source_dir), as_of, classes=CPU, host=host)
+    return reports.cpu_growth_alert(samples, host, as_of, hours, factor)
 
 
 # -- rules ---------------------------------------------------------------------------
 
 def cpu_health_bands(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF,
                      days: float | None = None) -> DataFrame:
-    return rules.cpu_health_bands(classified(Sources(spark, source_dir), as_of, classes=CPU), as_of, days)
+    samples = classified(Sources(spark, source_dir), as_of, classes=CPU)
+    return rules.cpu_health_bands(samples, as_of, days)
 
 
 def memory_free_bands(spark: SparkSession, source_dir: str, value_is: str = "used",
                       as_of: int = DEFAULT_AS_OF, days: float | None = None) -> DataFrame:
-    return rules.memory_free_bands(classified(Sources(spark, source_dir), as_of,
-                                              classes=("memory",)), value_is, as_of,
-                                   days)
+    samples = classified(Sources(spark, source_dir), as_of, classes=("memory",))
+    return rules.memory_free_bands(samples, value_is, as_of, days)
 
 
 def disk_usage_bands(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF,
                      days: float | None = None) -> DataFrame:
-    return rules.disk_usage_bands(classified(Sources(spark, source_dir), as_of, classes=("disk",)),
-                                  as_of, days)
+    samples = classified(Sources(spark, source_dir), as_of, classes=("disk",))
+    return rules.disk_usage_bands(samples, as_of, days)
 
 
 def cpu_breach_episodes(spark: SparkSession, source_dir: str, threshold: float = 80,
                         min_seconds: int = 600) -> DataFrame:
-    return rules.cpu_breach_episodes(classified(Sources(spark, source_dir), classes=CPU), threshold,
-                                     min_seconds)
+    samples = classified(Sources(spark, source_dir), classes=CPU)
+    return rules.cpu_breach_episodes(samples, threshold, min_seconds)
 
 
 def capacity_alerts(spark: SparkSession, source_dir: str, value_is: str = "used",
                     min_free: float = 30, max_used: float = 85) -> DataFrame:
-    return rules.capacity_alerts(classified(Sources(spark, source_dir),
-                                            classes=("memory", "disk")), value_is, min_free,
-                                 max_used)
+    samples = classified(Sources(spark, source_dir), classes=("memory", "disk"))
+    return rules.capacity_alerts(samples, value_is, min_free, max_used)
 
 
 def item_trends(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -252,13 +262,14 @@ def item_trends(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cpu_percentiles_approx(spark: SparkSession, source_dir: str,
                            as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    return rules.cpu_percentiles_approx(classified(Sources(spark, source_dir), as_of, classes=CPU), as_of)
+    samples = classified(Sources(spark, source_dir), as_of, classes=CPU)
+    return rules.cpu_percentiles_approx(samples, as_of)
 
 
 def disk_fill_forecast(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF,
                        days: float = 7) -> DataFrame:
-    return rules.disk_fill_forecast(classified(Sources(spark, source_dir), as_of,
-                                               classes=("disk",)), as_of, days)
+    samples = classified(Sources(spark, source_dir), as_of, classes=("disk",))
+    return rules.disk_fill_forecast(samples, as_of, days)
 
 
 def sample_retention(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF,
@@ -286,7 +297,8 @@ def problems_by_host(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def group_health(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
     s = Sources(spark, source_dir)
-    return inventory.group_health(classified(s, as_of), s.hstgrp, s.hosts_groups, as_of)
+    samples = classified(s, as_of)
+    return inventory.group_health(samples, s.hstgrp, s.hosts_groups, as_of)
 
 
 def problem_durations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -335,11 +347,13 @@ def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sample_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.sample_stats(classified(Sources(spark, source_dir)))
+    samples = classified(Sources(spark, source_dir))
+    return audits.sample_stats(samples)
 
 
 def sample_preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
-    return audits.sample_preview(classified(Sources(spark, source_dir)), n)
+    samples = classified(Sources(spark, source_dir))
+    return audits.sample_preview(samples, n)
 
 
 def recent_sample_count(spark: SparkSession, source_dir: str,
