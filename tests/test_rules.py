@@ -134,3 +134,28 @@ def test_trigger_flapping_counts_changes_across_hour_edges(spark):
     # first hour: 6 events, 5 changes; second hour: its first event differs from the
     # last event of the first hour, so all 6 of its events are changes
     assert counts == {(7, hour - 3600): (6, 5), (7, hour): (6, 6), (8, hour): (2, 1)}
+
+
+def test_host_availability_counts_up_down_and_other(spark):
+    from decimal import Decimal
+
+    from vigil.operators.inventory import host_availability
+
+    # made-up inventory: one monitored host with an agent ping and an ICMP ping item
+    hosts = spark.createDataFrame(
+        [(1, "web", "Web", 0, 0, None), (2, "off", "Off", 1, 0, None)],
+        "hostid long, host string, name string, status int, flags int, templateids array<long>")
+    items = spark.createDataFrame(
+        [(10, 1, "Agent ping", "agent.ping", 3, None, 0, 0),
+         (11, 1, "ICMP ping", "icmpping[,4]", 3, None, 0, 0),
+         (12, 1, "ICMP response", "icmppingsec", 0, "s", 0, 0),
+         (20, 2, "Agent ping", "agent.ping", 3, None, 0, 0)],
+        "itemid long, hostid long, name string, key_ string, value_type int, units string, "
+        "status int, flags int")
+    rows = [(10, AS_OF - 10 * k, 0, Decimal(v)) for k, v in enumerate([1, 1, 1, 0, 96])]
+    rows += [rows[0], (11, AS_OF - 5, 0, Decimal(0)), (10, AS_OF - 90000, 0, Decimal(0)),
+             (20, AS_OF - 5, 0, Decimal(1))]
+    samples = spark.createDataFrame(rows, "itemid long, clock long, ns int, value decimal(20,0)")
+    got = {r.itemid: (r.samples, r.up, r.down, r.other, r.availability)
+           for r in host_availability(items, hosts, samples, AS_OF).collect()}
+    assert got == {10: (5, 3, 1, 1, 0.75), 11: (1, 0, 1, 0, 0.0)}

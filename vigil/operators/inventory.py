@@ -1,5 +1,6 @@
 """Inventory and alert analytics: problems per host, group health, template
-closure, host profiles, silent items, problem durations and flapping triggers."""
+closure, host profiles, silent items, problem durations, flapping triggers and
+host availability."""
 
 from __future__ import annotations
 
@@ -212,3 +213,42 @@ def trigger_flapping(event_log: DataFrame, min_changes: int = 5) -> DataFrame:
             .filter(F.col("changes") >= min_changes)
             .select("triggerid", F.timestamp_seconds("hour").alias("hour"),
                     F.col("events").cast("long"), F.col("changes").cast("long")))
+
+
+# Item keys whose samples report reachability: 1 up, 0 down.
+PING_KEYS = ("agent.ping", "icmpping")
+
+
+def host_availability(host_items: DataFrame, hosts: DataFrame, history_uint: DataFrame,
+                      as_of: int = DEFAULT_AS_OF, hours: float = 24) -> DataFrame:
+    """Per monitored host and ping item: up, down and other samples in the window, and
+    availability = up / (up + down).
+
+    Ping items are enabled plain unsigned items keyed ``agent.ping``,
+    ``icmpping`` or ``icmpping[...]`` on hosts with status 0 and flags 0.
+    Samples are distinct (itemid, clock, ns) with clock > as_of - 3600*hours;
+    values other than 0 and 1 count as other. Availability is NULL when the
+    window holds no 0 or 1.
+    """
+    monitored = hosts.filter((F.col("status") == 0) & (F.col("flags") == 0)).select("hostid", "host")
+    ping = (F.col("key_").isin(*PING_KEYS) | F.col("key_").startswith("icmpping["))
+    items = (host_items.filter((F.col("status") == 0) & (F.col("flags") == 0)
+                               & (F.col("value_type") == 3) & ping)
+             .select("itemid", "hostid", "key_")
+             .join(monitored, "hostid"))
+    dim = broadcast_if_small(items)
+    samples = (history_uint.select("itemid", "clock", "ns", "value")
+               .filter(F.col("clock") > F.lit(int(as_of - HOUR * hours)))
+               .join(dim.select("itemid"), "itemid", "left_semi")
+               .distinct())
+    counts = (samples.join(dim, "itemid")
+              .groupBy("hostid", "host", "itemid", "key_")
+              .agg(F.count(F.lit(1)).alias("samples"),
+                   F.count_if(F.col("value") == 1).alias("up"),
+                   F.count_if(F.col("value") == 0).alias("down")))
+    valid = F.col("up") + F.col("down")
+    return counts.select(
+        "hostid", "host", "itemid", "key_", F.col("samples").cast("long"),
+        F.col("up").cast("long"), F.col("down").cast("long"),
+        (F.col("samples") - valid).cast("long").alias("other"),
+        F.when(valid > 0, F.col("up") / valid).alias("availability"))

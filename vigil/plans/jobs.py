@@ -314,6 +314,12 @@ def trigger_flapping(spark: SparkSession, source_dir: str, min_changes: int = 5)
     return inventory.trigger_flapping(Sources(spark, source_dir).event_log, min_changes)
 
 
+def host_availability(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF,
+                      hours: float = 24) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return inventory.host_availability(s.host_items, s.hosts, s.history_uint, as_of, hours)
+
+
 def template_closure(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory.template_closure(Sources(spark, source_dir).hosts)
 
