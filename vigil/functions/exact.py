@@ -14,6 +14,8 @@ finish uses the formulas below.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -135,3 +137,14 @@ def key_ns(key: Column | str) -> Column:
 def key_tie(key: Column | str) -> Column:
     """The tie digit of an :func:`order_key`."""
     return (_col(key) % F.lit(10)).cast("int")
+
+
+def clock_item_key(clock: Column | str, itemid: Column | str, ns: Column | str) -> Column:
+    """(clock, itemid, ns) as one exact decimal(38,0) that orders the same way.
+
+    ``clock * 10^28 + itemid * 10^9 + ns`` for non-negative ids below 10^19,
+    ns below 10^9 and clocks below 10^10; used like :func:`order_key`.
+    """
+    return (_col(clock).cast(BIG_INT) * F.lit(Decimal(10) ** 28).cast(BIG_INT)
+            + _col(itemid).cast(BIG_INT) * F.lit(10**9)
+            + _col(ns).cast(BIG_INT)).cast(BIG_INT)

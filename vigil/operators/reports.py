@@ -33,6 +33,7 @@ from vigil.functions.bands import (
 from vigil.functions.exact import (
     BIG_INT,
     SCALE,
+    clock_item_key,
     four_decimals,
     round2,
     round2_difference,
@@ -167,7 +168,7 @@ def disk_usage(samples: DataFrame, as_of: int = DEFAULT_AS_OF) -> DataFrame:
 
 
 def _endpoints(df: DataFrame) -> DataFrame:
-    order = F.struct("clock", "itemid", "ns")
+    order = clock_item_key("clock", "itemid", "ns")
     return (df.groupBy("host")
             .agg(F.min_by("value", order).alias("_first"),
                  F.max_by("value", order).alias("_last")))
