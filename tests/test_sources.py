@@ -36,3 +36,24 @@ def test_narrower_integers_widen(spark, tmp_path):
                    f"{tmp_path}/history.parquet")
     df = read_source(spark, str(tmp_path), "history")
     assert df.schema["itemid"].dataType.simpleString() == "bigint"
+
+
+def test_folder_exports_are_read(spark, tmp_path):
+    folder = tmp_path / "history"
+    folder.mkdir()
+    for k in range(3):
+        pq.write_table(pa.table({"itemid": [k], "clock": [2], "value": [1.0],
+                                 "ns": pa.array([k], pa.int32())}),
+                       f"{folder}/part-{k}.parquet")
+    df = read_source(spark, str(tmp_path), "history")
+    assert sorted(r.itemid for r in df.collect()) == [0, 1, 2]
+
+
+def test_session_settings_keep_what_is_set(spark):
+    from vigil.plans.session import RECOMMENDED, configure
+
+    configure(spark)
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == RECOMMENDED[
+        "spark.sql.adaptive.skewJoin.enabled"]

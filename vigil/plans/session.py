@@ -19,8 +19,6 @@ RECOMMENDED = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     # read large exports in bounded splits
     "spark.sql.files.maxPartitionBytes": "256m",
-    # a streaming micro-batch writes its tables with the same commit protocol as batch jobs
-    "spark.sql.sources.partitionOverwriteMode": "static",
 }
 
 

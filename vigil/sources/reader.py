@@ -69,9 +69,16 @@ def conform(df: DataFrame, declared: T.StructType, table: str) -> DataFrame:
 
 
 def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Read ``<source_dir>/<table>.parquet`` with its declared schema."""
+    """Read ``<source_dir>/<table>.parquet`` (a file or a folder of part files) with its
+    declared schema; a folder named ``<source_dir>/<table>`` is read when that is absent."""
     declared = SOURCE_SCHEMAS[table]
-    df = spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
+    base = source_dir.rstrip("/")
+    try:
+        df = spark.read.parquet(f"{base}/{table}.parquet")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        df = spark.read.parquet(f"{base}/{table}")
     return conform(df, declared, table)
 
 
