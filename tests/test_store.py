@@ -74,3 +74,12 @@ def test_sample_table_upsert_and_retention(spark, odd, scratch):
     kept = store.table("sample")
     assert kept.filter(F.col("clock") < cutoff).count() == 0
     assert kept.count() == stored.filter(F.col("clock") >= cutoff).count()
+
+
+def test_trend_rows_are_stored_and_reloads_change_nothing(spark, odd, scratch):
+    from vigil.plans import jobs
+
+    store = GraphStore(spark, f"{scratch}/trends")
+    first = sorted(map(tuple, jobs.item_trends(spark, odd, store=store).collect()))
+    again = sorted(map(tuple, jobs.item_trends(spark, odd, store=store).collect()))
+    assert first == again and len(first) > 0

@@ -255,9 +255,12 @@ def capacity_alerts(spark: SparkSession, source_dir: str, value_is: str = "used"
     return rules.capacity_alerts(samples, value_is, min_free, max_used)
 
 
-def item_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+def item_trends(spark: SparkSession, source_dir: str, store: GraphStore | None = None) -> DataFrame:
+    """Compute hourly trend rows and store them in the ``item_trend`` table (by UTC day)."""
     s = Sources(spark, source_dir)
-    return rules.item_trends(raw_samples(s.history, s.history_uint))
+    store = store if store is not None else GraphStore.fresh(spark, "trends")
+    store.upsert("item_trend", rules.item_trends(raw_samples(s.history, s.history_uint)))
+    return store.table("item_trend")
 
 
 def cpu_percentiles_approx(spark: SparkSession, source_dir: str,

@@ -91,6 +91,9 @@ NODE_TABLES: dict[str, TableSpec] = {
     "latest_sample": TableSpec(("itemid",), _schema(
         ("itemid", L), ("clock", L), ("ns", I), ("tie", I), ("value", D),
         ("value_uint", T.DecimalType(20, 0)), ("value_kind", S))),
+    "item_trend": TableSpec(("itemid", "value_kind", "hour"), _schema(
+        ("itemid", L), ("value_kind", S), ("hour", T.TimestampType()), ("num", L),
+        ("value_min", D), ("value_avg", D), ("value_max", D)), partition="floor(unix_seconds(hour) / 86400)"),
     "breach_bucket": TableSpec(("itemid", "bucket"), _schema(
         ("itemid", L), ("bucket", L), ("nb", L)), partition=BUCKET_DAY),
 }
