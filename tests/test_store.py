@@ -82,4 +82,7 @@ def test_trend_rows_are_stored_and_reloads_change_nothing(spark, odd, scratch):
     store = GraphStore(spark, f"{scratch}/trends")
     first = sorted(map(tuple, jobs.item_trends(spark, odd, store=store).collect()))
     again = sorted(map(tuple, jobs.item_trends(spark, odd, store=store).collect()))
-    assert first == again and len(first) > 0
+    # averages may differ in the last bit with the order partial sums are combined
+    assert len(first) == len(again) > 0
+    for a, b in zip(first, again):
+        assert a[:5] == b[:5] and a[6] == b[6] and abs(a[5] - b[5]) <= 1e-9 * max(1.0, abs(a[5]))
