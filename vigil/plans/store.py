@@ -273,7 +273,8 @@ class GraphStore:
         path = self._new_dir(table)
         out = (rows.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
                .withColumn("part", F.expr(self._partition_of(table)).cast("string")))
-        out.write.partitionBy("part").parquet(path)
+        # gather each partition into few files; adaptive execution still splits a large one
+        out.hint("rebalance", "part").write.partitionBy("part").parquet(path)
         entries = [(p, None if p in empty else f"{path}/part={p}") for p in parts]
         self._commit(table, entries)
 
@@ -286,11 +287,17 @@ class GraphStore:
         if spec.partition is not None:
             if spec.partition in spec.schema.fieldNames() and spec.partition not in cols:
                 cols.append(spec.partition)
-            parts = self._parts(batch, spec.partition)
-            if not parts:
-                return
-            old = self.table(table, set(parts))
-            self.replace_parts(table, _merge(old, batch, key, cols, prefer, spec.schema), parts)
+            # the batch is read twice (its partitions, then the merge): compute it once
+            batch = batch.persist()
+            try:
+                parts = self._parts(batch, spec.partition)
+                if not parts:
+                    return
+                old = self.table(table, set(parts))
+                self.replace_parts(table, _merge(old, batch, key, cols, prefer, spec.schema),
+                                   parts)
+            finally:
+                batch.unpersist()
         else:
             self.replace(table, _merge(self.table(table), batch, key, cols, prefer, spec.schema))
 
