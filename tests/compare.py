@@ -25,7 +25,7 @@ def _norm(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, Decimal):
-        return float(v) if abs(v) < Decimal(2) ** 53 and v == v.to_integral_value() is False else v
+        return v
     if isinstance(v, float):
         return v
     if isinstance(v, dt.datetime):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil import DEFAULT_AS_OF
+from vigil.functions.exact import clock_item_key
 from vigil.functions.timeutil import DAY, HOUR, after, utc_day
 from vigil.operators.extracts import (
     active_items,
@@ -203,8 +204,10 @@ def trigger_flapping(event_log: DataFrame, min_changes: int = 5) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("events"),
                      F.count_if(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("value")))
                      .alias("_inner"),
-                     F.min_by("value", F.struct("clock", "eventid")).alias("_first"),
-                     F.max_by("value", F.struct("clock", "eventid")).alias("_last")))
+                     F.min_by("value", clock_item_key("clock", "eventid", F.lit(0)))
+                     .alias("_first"),
+                     F.max_by("value", clock_item_key("clock", "eventid", F.lit(0)))
+                     .alias("_last")))
     hours = Window.partitionBy("triggerid").orderBy("hour")
     stitched = per_hour.withColumn("_before", F.lag("_last").over(hours))
     changes = F.col("_inner") + (F.col("_before").isNotNull()
