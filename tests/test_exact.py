@@ -74,3 +74,19 @@ def test_shortest_text(spark):
     got = [r[0] for r in df.select(shortest_text("value")).collect()]
     want = ["40.0", "70.0", "12.3457", "0.1", "100.0", "0.00001", "123456789.5", "0.0"]
     assert got == want
+
+
+def test_deviation_of_huge_values_falls_back_without_overflow(spark):
+    import statistics
+
+    from vigil.operators.reports import cpu_stats_by_host
+
+    values = [1.8446744073709552e19, 1.0, 5.0]
+    rows = [("h", 1, 1, 1796083200 - 10 * k, k, v, "cpu", "", "CPU counter", "float")
+            for k, v in enumerate(values)]
+    df = spark.createDataFrame(
+        rows, "host string, hostid long, itemid long, clock long, ns int, value double, "
+              "metric_class string, units string, item_name string, value_kind string")
+    r = cpu_stats_by_host(df).first()
+    assert r.samples == 3
+    assert math.isclose(r.stddev_cpu, statistics.stdev(values), rel_tol=1e-9)

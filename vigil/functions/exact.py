@@ -75,15 +75,30 @@ def round2_difference(a: Column | str, b: Column | str) -> Column:
     return F.round(four_decimals(a) - four_decimals(b), 2).cast("double")
 
 
-def stddev_round2(count: Column, total: Column, total_sq: Column, approx: Column) -> Column:
+# Values below this bound take part in exact squared sums (their squares fit).
+SQUARE_SAFE = 10**6
+# Exact deviation is used while count * max|value| stays below this bound, so
+# that no intermediate product leaves decimal(38,0).
+EXACT_SPREAD_LIMIT = 10**14
+
+
+def scaled_square(value: Column | str) -> Column:
+    """The square of :func:`scaled`, or NULL for a value too large to square exactly."""
+    x = scaled(value)
+    return F.when(F.abs(_col(value)) < F.lit(SQUARE_SAFE), x * x)
+
+
+def stddev_round2(count: Column, total: Column, total_sq: Column, approx: Column,
+                  max_abs: Column | None = None) -> Column:
     """Sample standard deviation rounded to two decimals, halves away from zero.
 
     ``total`` is the sum of :func:`scaled` values and ``total_sq`` the sum of
-    their squares; ``approx`` is Spark's double ``stddev_samp`` of the same
-    values. The double gives a candidate ``k`` hundredths; the exact test
+    :func:`scaled_square`; ``approx`` is Spark's double ``stddev_samp`` of the
+    same values. The double gives a candidate ``k`` hundredths; the exact test
     ``(2k-1)^2 E <= 4A < (2k+1)^2 E`` with ``A = n*Q - T^2`` and
-    ``E = 10^4 n (n-1)`` moves it by one when the double was off. A single
-    sample has deviation 0.
+    ``E = 10^4 n (n-1)`` moves it by one when the double was off. When
+    ``max_abs`` (the largest absolute value) shows the exact products could
+    overflow, the double is rounded instead. A single sample has deviation 0.
     """
     n = count.cast(BIG_INT)
     a = (n * total_sq.cast(BIG_INT) - total.cast(BIG_INT) * total.cast(BIG_INT)).cast(BIG_INT)
@@ -98,7 +113,12 @@ def stddev_round2(count: Column, total: Column, total_sq: Column, approx: Column
     too_high = (k0 > 0) & (bound(k0) > four_a)
     too_low = bound(k0 + F.lit(1)) <= four_a
     k = F.when(too_high, k0 - 1).when(too_low, k0 + 1).otherwise(k0)
-    return F.when(count <= 1, F.lit(0.0)).otherwise(k.cast("double") / F.lit(100.0))
+    exact = k.cast("double") / F.lit(100.0)
+    if max_abs is not None:
+        safe = ((max_abs < F.lit(SQUARE_SAFE))
+                & (count.cast("double") * max_abs < F.lit(float(EXACT_SPREAD_LIMIT))))
+        exact = F.when(safe, exact).otherwise(F.round(approx, 2))
+    return F.when(count <= 1, F.lit(0.0)).otherwise(exact)
 
 
 def shortest_text(value: Column | str) -> Column:

@@ -39,6 +39,7 @@ from vigil.functions.exact import (
     round2_difference,
     round2_scaled,
     scaled,
+    scaled_square,
     shortest_text,
     stddev_round2,
 )
@@ -110,7 +111,8 @@ def _cpu_moments(df: DataFrame) -> DataFrame:
     return (df.groupBy("host")
             .agg(F.count(F.lit(1)).alias("samples"),
                  F.sum(scaled("value")).alias("_t"),
-                 F.sum(scaled("value") * scaled("value")).alias("_q"),
+                 F.sum(scaled_square("value")).alias("_q"),
+                 F.max(F.abs("value")).alias("_maxabs"),
                  F.stddev_samp("value").alias("_sd"),
                  F.avg("value").alias("_avg"),
                  F.min("value").alias("_min"),
@@ -125,7 +127,8 @@ def cpu_stats_by_host(samples: DataFrame, as_of: int = DEFAULT_AS_OF) -> DataFra
         round2_scaled(F.col("_t"), F.col("samples")).alias("avg_cpu"),
         round2("_min").alias("min_cpu"),
         round2("_max").alias("max_cpu"),
-        stddev_round2(F.col("samples"), F.col("_t"), F.col("_q"), F.col("_sd")).alias("stddev_cpu"),
+        stddev_round2(F.col("samples"), F.col("_t"), F.col("_q"), F.col("_sd"),
+                      F.col("_maxabs")).alias("stddev_cpu"),
         F.col("samples").cast("long").alias("samples"))
         .orderBy(F.desc("avg_cpu"), "host"))
 
@@ -136,7 +139,8 @@ def cpu_comparison(samples: DataFrame, as_of: int = DEFAULT_AS_OF) -> DataFrame:
     return (m.select(
         "host",
         F.col("_avg").alias("avg_cpu"),
-        stddev_round2(F.col("samples"), F.col("_t"), F.col("_q"), F.col("_sd")).alias("stddev_cpu"))
+        stddev_round2(F.col("samples"), F.col("_t"), F.col("_q"), F.col("_sd"),
+                      F.col("_maxabs")).alias("stddev_cpu"))
         .orderBy(F.desc("avg_cpu"), "host"))
 
 
