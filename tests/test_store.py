@@ -86,3 +86,18 @@ def test_trend_rows_are_stored_and_reloads_change_nothing(spark, odd, scratch):
     assert len(first) == len(again) > 0
     for a, b in zip(first, again):
         assert a[:5] == b[:5] and a[6] == b[6] and abs(a[5] - b[5]) <= 1e-9 * max(1.0, abs(a[5]))
+
+
+def test_every_stored_sample_is_linked_from_host_and_item(spark, odd, scratch):
+    src = Sources(spark, odd)
+    store = GraphStore(spark, f"{scratch}/graph")
+    with store.transaction():
+        sync.sync_hosts(store, src, T)
+        sync.sync_items(store, src)
+    classified = samples_by_class(src.history, src.history_uint, src.host_items, src.hosts,
+                                  src.interface, T, 2)
+    sync.load_host_samples(store, classified)
+    stored = store.table("sample").count()
+    assert stored > 0
+    assert sync.has_sample_edges(store).count() == stored
+    assert sync.host_sample_edges(store).count() == stored
