@@ -28,8 +28,8 @@ from vigil.llm.wordhash import flat_text, text_slices, window_hashes, words_of
 from vigil.operators.joins import broadcast_if_small
 
 WIDTH = 50
-_SENT_WINDOWS = 2_000_000
-_BUCKET_CHARS = 16_000_000
+_SENT_WINDOWS = 1_000_000
+_BUCKET_CHARS = 8_000_000
 _PACKED = "bucket int, docs binary, counts binary, places binary, hashes binary"
 
 

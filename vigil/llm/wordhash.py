@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
-_CHUNK_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+_CHUNK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 
 
@@ -75,7 +75,7 @@ class Words:
 def words_of(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
     """Split the texts ``data[offsets[d]:offsets[d + 1]]`` and hash each word.
 
-    ``lower`` takes A-Z as a-z. Hashing goes by chunks of about 2 MB, so a very
+    ``lower`` takes A-Z as a-z. Hashing goes by chunks of 256 KB, so a very
     long text needs a few bytes of memory per byte.
     """
     if not len(data):
