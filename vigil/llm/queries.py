@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm.repeated_passages import remove_repeated_passages
+from vigil.llm.similar_documents import similar_documents
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,3 +21,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, those removed as repeated passages of 50 words, and a digest of the rest."""
     cut = remove_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(_single_spaced(F.col("text")), 256).alias("kept_sha256"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the size of its set of 3-word shingles and its group under a similarity of 0.9."""
+    return similar_documents(_table(spark, folder, "documents"), n=3, percent=90)
