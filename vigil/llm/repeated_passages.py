@@ -24,13 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm.storage import shared_folder, stored
-from vigil.llm.wordhash import flat_text, text_slices, window_hashes, words_of
+from vigil.llm.wordhash import mixed, text_slices, window_hashes, words_of
 from vigil.operators.joins import broadcast_if_small
 
 WIDTH = 50
 _SENT_WINDOWS = 1_000_000
 _BUCKET_CHARS = 8_000_000
+_COLUMNS = ("docs", "counts", "places", "hashes")
 _PACKED = "bucket int, docs binary, counts binary, places binary, hashes binary"
+_SCHEMA = pa.schema([("bucket", pa.int32())] + [(c, pa.binary()) for c in _COLUMNS])
 
 
 def _planes(x: np.ndarray) -> bytes:
@@ -57,30 +59,39 @@ def _later(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return later
 
 
-def _packed(bucket: int, docs: np.ndarray, places: np.ndarray, hashes: np.ndarray | None) -> tuple:
-    at, n = _runs(docs)
-    return (bucket, docs[at].tobytes(), _planes(n), _planes(places), b"" if hashes is None else hashes.tobytes())
+def _packed(buckets: np.ndarray, docs: np.ndarray, places: np.ndarray, hashes: np.ndarray | None) -> list[tuple]:
+    """A row for each bucket with the ids of its documents, how many windows each has, and the windows."""
+    order = np.argsort(buckets, kind="stable")
+    rows = []
+    for i, k in zip(*_runs(buckets[order])):
+        own = order[i:i + k]
+        at, n = _runs(docs[own])
+        rows.append((int(buckets[own[0]]), docs[own][at].tobytes(), _planes(n), _planes(places[own]),
+                     b"" if hashes is None else hashes[own].tobytes()))
+    return rows
 
 
-def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(x, type=f.type) for x, f in zip(zip(*rows), schema)], schema=schema)
+def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    docs = np.repeat(np.frombuffer(row["docs"], np.int64), _from_planes(row["counts"]))
+    return docs, _from_planes(row["places"]), np.frombuffer(row["hashes"], np.uint64)
 
 
-def _windows(width: int, buckets: int):
-    schema = pa.schema([("bucket", pa.int32())] + [(c, pa.binary()) for c in ("docs", "counts", "places", "hashes")])
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([r[i] for r in rows], type=f.type) for i, f in enumerate(_SCHEMA)], schema=_SCHEMA)
+
+
+def _bucket_of(x: np.ndarray, buckets: int) -> np.ndarray:
+    return ((x >> np.uint64(40)) % np.uint64(buckets)).astype(np.uint16 if buckets < 1 << 16 else np.uint32)
 
+
+def _windows(width: int, buckets: int):
     def packed(parts: list, turn: int) -> pa.RecordBatch:
         docs, places, hashes = (np.concatenate(x) for x in zip(*parts))
         known = _later(hashes, docs)
-        rows = [_packed(turn % buckets, docs[known], places[known], None)] if known.any() else []
+        rows = _packed(np.full(int(known.sum()), turn % buckets), docs[known], places[known], None)
         docs, places, hashes = docs[~known], places[~known], hashes[~known]
-        bucket = ((hashes >> np.uint64(40)) % np.uint64(buckets)).astype(np.uint16 if buckets < 1 << 16 else np.uint32)
-        order = np.argsort(bucket, kind="stable")
-        at, n = _runs(bucket[order])
-        for i, k in zip(at, n):
-            own = order[i:i + k]
-            rows.append(_packed(int(bucket[own[0]]), docs[own], places[own], hashes[own]))
-        return _batch(rows, schema)
+        return _batch(rows + _packed(_bucket_of(hashes, buckets), docs, places, hashes))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size, turn = [], 0, 0
@@ -103,41 +114,42 @@ def _windows(width: int, buckets: int):
     return run
 
 
-def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows of one bucket that start in an earlier document too: a row for each document."""
-    known, open_ = [], []
-    for batch in batches:
-        for row in batch.to_pylist():
-            docs = np.repeat(np.frombuffer(row["docs"], np.int64), _from_planes(row["counts"]))
-            places = _from_planes(row["places"])
-            if row["hashes"]:
-                open_.append((docs, places, np.frombuffer(row["hashes"], np.uint64)))
-            else:
-                known.append((docs, places))
-    if open_:
-        docs, places, hashes = (np.concatenate(x) for x in zip(*open_))
-        later = _later(hashes, docs)
-        known.append((docs[later], places[later]))
-    docs, places = (np.concatenate(x) for x in zip(*known))
-    order = np.argsort(docs, kind="stable")
-    docs, places = docs[order], places[order].astype("<i4")
-    at, n = _runs(docs)
-    ends = np.r_[0, np.cumsum(n)].astype(np.int32) * 4
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(docs[at]), pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(places)])],
-        names=["doc_id", "places"])
+def _repeats(buckets: int):
+    def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Windows of one bucket that start in an earlier document too, packed by document."""
+        known, compared = [], []
+        for batch in batches:
+            for row in batch.to_pylist():
+                docs, places, hashes = _unpacked(row)
+                if len(hashes):
+                    compared.append((docs, places, hashes))
+                else:
+                    known.append((docs, places))
+        if compared:
+            docs, places, hashes = (np.concatenate(x) for x in zip(*compared))
+            later = _later(hashes, docs)
+            known.append((docs[later], places[later]))
+        docs, places = (np.concatenate(x) for x in zip(*known))
+        order = np.argsort(docs, kind="stable")
+        docs, places = docs[order], places[order]
+        yield _batch(_packed(_bucket_of(mixed(docs.view(np.uint64)), buckets), docs, places, None))
+
+    return repeats
 
 
 def _merged(width: int):
-    @F.arrow_udf("array<struct<start:int,end:int>>")
-    def merged(places: pa.Array) -> pa.Array:
-        out = []
-        for parts in places.to_pylist():
-            at = np.unique(np.concatenate([np.frombuffer(x, "<i4") for x in parts]))
-            new = np.flatnonzero(np.r_[True, at[1:] > at[:-1] + width])
-            last = np.r_[new[1:] - 1, len(at) - 1]
-            out.append([{"start": int(a), "end": int(b)} for a, b in zip(at[new], at[last] + width)])
-        return pa.array(out, type=pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Maximal intervals of words covered by the marked windows of each document."""
+        docs, places = (np.concatenate(x) for x in zip(*[_unpacked(r)[:2] for b in batches for r in b.to_pylist()]))
+        order = np.lexsort((places, docs))
+        docs, places = docs[order], places[order].astype(np.int64)
+        new = np.flatnonzero(np.r_[True, (docs[1:] != docs[:-1]) | (places[1:] > places[:-1] + width)])
+        last = np.r_[new[1:] - 1, len(docs) - 1]
+        at, n = _runs(docs[new])
+        spans = pa.StructArray.from_arrays([pa.array(places[new], pa.int32()), pa.array(places[last] + width, pa.int32())],
+                                           names=["start", "end"])
+        yield pa.RecordBatch.from_arrays([pa.array(docs[new][at]), pa.ListArray.from_arrays(
+            pa.array(np.r_[0, np.cumsum(n)], pa.int32()), spans)], names=["doc_id", "spans"])
 
     return merged
 
@@ -181,10 +193,8 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), chars // _BUCKET_CHARS + 1)
-    marked = (texts.mapInArrow(_windows(width, buckets), _PACKED)
-              .groupBy("bucket").applyInArrow(_repeats, "doc_id long, places binary"))
-    return marked.groupBy("doc_id").agg(F.collect_list("places").alias("places")).select(
-        "doc_id", _merged(width)("places").alias("spans"))
+    marked = texts.mapInArrow(_windows(width, buckets), _PACKED).groupBy("bucket").applyInArrow(_repeats(buckets), _PACKED)
+    return marked.groupBy("bucket").applyInArrow(_merged(width), "doc_id long, spans array<struct<start:int,end:int>>")
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
