@@ -157,15 +157,14 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
         "n > 1").select("gram", "c")
     shared = stored(prefixes.join(centres, "gram"), folder, "shared_ngrams")
 
-    members = broadcast_if_small(shared.select(F.col("doc").alias("doc_id")).distinct())
-    sets = stored(texts.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(
-        "doc_id", _whole_sets(n, table)("text").alias("grams")), folder, "sets")
-
     def links(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = stored(pairs.distinct(), folder, f"{name}_pairs")
+        ids = broadcast_if_small(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
+        sets = stored(texts.join(ids, "doc_id", "left_semi").select(
+            "doc_id", _whole_sets(n, table)("text").alias("grams")), folder, f"{name}_sets")
         x = sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("x"))
         y = sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("y"))
-        found = pairs.distinct().join(x, "a").join(y, "b").where(_reaches(percent)("x", "y"))
-        return stored(found.select("a", "b"), folder, name)
+        return stored(pairs.join(x, "a").join(y, "b").where(_reaches(percent)("x", "y")).select("a", "b"), folder, name)
 
     near = links(shared.alias("x").withColumn("y", F.col("c")).where("doc != c.doc").where(
         _possible(percent, "x", "y")).select(F.col("doc").alias("a"), F.col("c.doc").alias("b")), "links_to_centres")
