@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm.repeated_passages import remove_repeated_passages
+from vigil.llm.sequence_packing import pack_documents
 from vigil.llm.similar_documents import similar_documents
 
 
@@ -26,3 +27,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the size of its set of 3-word shingles and its group under a similarity of 0.9."""
     return similar_documents(_table(spark, folder, "documents"), n=3, percent=90)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per piece of a document: its tokens and its place in a training sequence of 2048 tokens."""
+    return pack_documents(_table(spark, folder, "documents"), size=2048)
