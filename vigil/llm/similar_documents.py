@@ -152,7 +152,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     classes = stored(signed.where("size > 0 and doc_id is not null").groupBy("key").agg(
         F.min("doc_id").alias("doc"), F.first("size").alias("size"), F.first("prefix").alias("prefix")), folder, "classes")
 
-    prefixes = classes.select("doc", "size", F.posexplode("prefix").alias("place", "gram"))
+    # Dealt out once, for both finding the centres and joining them.
+    prefixes = classes.select("doc", "size", F.posexplode("prefix").alias("place", "gram")).repartition("gram")
     centres = prefixes.groupBy("gram").agg(F.min(F.struct("place", "doc", "size")).alias("c"), F.count("*").alias("n")).where(
         "n > 1").select("gram", "c")
     shared = stored(prefixes.join(centres, "gram"), folder, "shared_ngrams")
