@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.llm.language import fit_languages, predicted_language
 from vigil.llm.repeated_passages import remove_repeated_passages
+from vigil.llm.secret_scan import secret_spans
 from vigil.llm.sequence_packing import pack_documents
 from vigil.llm.similar_documents import similar_documents
 
@@ -32,3 +34,29 @@ def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Per piece of a document: its tokens and its place in a training sequence of 2048 tokens."""
     return pack_documents(_table(spark, folder, "documents"), size=2048)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its predicted language; a quarter of the documents, by a checksum of doc_id, are held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
+    filters = spark.sparkContext.broadcast(fit_languages(docs.where("not held_out")))
+    found = docs.select("doc_id", "held_out", predicted_language(filters, "text").alias("p"))
+    return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many credentials of each basic kind it holds, a digest of their places, and all places."""
+    basic = ["assign", "access", "hex"]
+    found = _table(spark, folder, "documents").select("doc_id", secret_spans("text").alias("found"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def of(kinds: list[str]) -> Column:
+        return F.filter("found", lambda x: x["kind"].isin(kinds))
+
+    return found.select(
+        "doc_id", *[F.size(of([k])).cast("long").alias(f"n_{k}") for k in basic],
+        F.sha2(listed(of(basic)), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"))
