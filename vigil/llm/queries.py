@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.llm.fingerprints import fingerprint_robustness
 from vigil.llm.language import fit_languages, predicted_language
+from vigil.llm.license_lookup import find_licenses
+from vigil.llm.nearest_vectors import nearest_vectors
 from vigil.llm.repeated_passages import remove_repeated_passages
 from vigil.llm.secret_scan import secret_spans
 from vigil.llm.sequence_packing import pack_documents
 from vigil.llm.similar_documents import similar_documents
+from vigil.llm.storage import shared_folder
+from vigil.llm.subwords import decoded, encoded
+from vigil.llm.warc import archive_pages, read_records
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +66,37 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[F.size(of([k])).cast("long").alias(f"n_{k}") for k in basic],
         F.sha2(listed(of(basic)), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"))
+
+
+def document_subwords(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its subword ids with one merge in ten skipped, and a digest of the text decoded from them."""
+    ids = _table(spark, folder, "documents").select("doc_id", encoded("text", F.col("doc_id").cast("long")).alias("ids"))
+    return ids.select("doc_id", "ids", F.sha2(decoded("ids"), 256).alias("decoded_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product in steps of 1/64, of every embedding whose id is divisible by 20."""
+    def step(x: Column) -> Column:
+        x = x.cast("double")
+        return F.when(~F.isnan(x) & (F.abs(x) < float("inf")), F.floor(x * 64))
+
+    vectors = _table(spark, folder, "embeddings").select("vec_id", F.transform("embedding", step).alias("embedding"))
+    return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the licence that its text is, and those that its lines name."""
+    return find_licenses(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: its record as read back from normalised web archives."""
+    archives = archive_pages(spark, _table(spark, folder, "pages").select("page_id", "url", "html"), shared_folder(spark))
+    return read_records(archives).drop("html")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: fingerprints of its text and of an edited one, and how alike they and the next document's are."""
+    found = fingerprint_robustness(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), F.hex("fingerprint").alias("fingerprint"),
+                        F.hex("edited_fingerprint").alias("edited_fingerprint"), "near_edited", "near_next")
