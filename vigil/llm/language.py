@@ -22,6 +22,7 @@ from vigil.llm.wordhash import mixed, text_slices
 UNKNOWN = "und"
 _BITS = 21
 _GRAMS = (2, 3, 4, 5)
+_SLICE = 1 << 18
 
 # Bytes as n-grams see them: ASCII letters in lower case, letters beyond ASCII as they are, all else a blank.
 _FOLDED = np.full(256, 32, dtype=np.uint64)
@@ -98,7 +99,7 @@ def fit_languages(docs: DataFrame, per_language: int = 2000, max_languages: int
 
     def learn(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, texts = np.zeros(size, dtype=np.int32), 0
-        for batch, data, offsets in text_slices(batches, "text"):
+        for batch, data, offsets in text_slices(batches, "text", _SLICE):
             texts += batch.num_rows
             for hashes, text in _ngrams(data, offsets):
                 pairs = np.unique(hashes >> np.uint64(64 - _BITS) | text.astype(np.uint64) << np.uint64(_BITS))
@@ -109,7 +110,7 @@ def fit_languages(docs: DataFrame, per_language: int = 2000, max_languages: int
         def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts, seen = counted[key[0].as_py()]
             often, bits = seen >= max(2 if texts > 10 else 1, texts // 100), np.zeros(size, dtype=bool)
-            for _, data, offsets in text_slices(batches, "text"):
+            for _, data, offsets in text_slices(batches, "text", _SLICE):
                 for hashes, _ in _ngrams(data, offsets):
                     for entries in _entries(hashes[often[(hashes >> np.uint64(64 - _BITS)).astype(np.int64)]]):
                         bits[entries] = True
@@ -135,7 +136,7 @@ def predicted_language(filters, text: str | Column) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         model: LanguageFilters = filters.value
         langs, scores = [], []
-        for batch, data, offsets in text_slices([pa.RecordBatch.from_arrays([texts], names=["text"])], "text"):
+        for batch, data, offsets in text_slices([pa.RecordBatch.from_arrays([texts], names=["text"])], "text", _SLICE):
             shares = model.shares(data, offsets) if model.languages else np.zeros((batch.num_rows, 1))
             lettered = np.diff(np.r_[0, np.cumsum(_FOLDED[data] != 32)][offsets]) > 0
             for share, some, own in zip(shares, lettered, batch.column("text")):

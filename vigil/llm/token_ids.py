@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 250_000
 
 
 class WordTokenizer:
@@ -16,7 +16,7 @@ class WordTokenizer:
 
     Such a tokenizer gives a text the ids of its words one after the other, so
     every distinct word of a batch is encoded once and remembered; the memory
-    is emptied when it holds 400,000 words.
+    is emptied when it holds 250,000 words.
     """
 
     def __init__(self, path: str):
