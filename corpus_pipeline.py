@@ -15,7 +15,7 @@ from vigil.llm.repeated_passages import remove_repeated_passages
 from vigil.llm.secret_scan import masked, secret_spans
 from vigil.llm.sequence_packing import pack_documents
 from vigil.llm.similar_documents import similar_documents
-from vigil.llm.storage import shared_folder, stored
+from vigil.llm.storage import bound_batches, shared_folder, stored
 from vigil.operators.joins import broadcast_if_small
 
 
@@ -31,6 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Languages are learned from the documents that have one; without any, nothing is dropped.
     """
+    bound_batches(spark)
     filters = fit_languages(docs)
     if not filters.languages:
         return docs
@@ -41,6 +42,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group linked by a similarity of 0.8 in 5-word shingles."""
+    bound_batches(spark)
     groups = stored(similar_documents(docs, n=5, percent=80), shared_folder(spark), "groups")
     return docs.join(broadcast_if_small(groups.where("doc_id != component_id").select("doc_id")), "doc_id", "left_anti").select(
         *docs.columns)
@@ -48,17 +50,20 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 50 words or more that a document with a smaller id holds too."""
+    bound_batches(spark)
     return _with_text(remove_repeated_passages(docs), docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace credentials by a placeholder."""
+    bound_batches(spark)
     found = docs.withColumn("_spans", secret_spans("text"))
     return _with_text(found.withColumn("text", masked("text", "_spans")), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Give every document its place in sequences of 2048 tokens."""
+    bound_batches(spark)
     return pack_documents(docs, size=2048)
 
 
