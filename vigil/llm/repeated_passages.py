@@ -28,8 +28,8 @@ from vigil.llm.wordhash import mixed, text_slices, window_hashes, words_of
 from vigil.operators.joins import broadcast_if_small
 
 WIDTH = 50
-_SENT_WINDOWS = 1_000_000
-_BUCKET_CHARS = 8_000_000
+_SENT_WINDOWS = 500_000
+_BUCKET_CHARS = 5_000_000
 _COLUMNS = ("docs", "counts", "places", "hashes")
 _PACKED = "bucket int, docs binary, counts binary, places binary, hashes binary"
 _SCHEMA = pa.schema([("bucket", pa.int32())] + [(c, pa.binary()) for c in _COLUMNS])
