@@ -26,6 +26,12 @@ def _half_up(x: Decimal, places="0.01") -> float:
     return float(x.quantize(Decimal(places), rounding=ROUND_HALF_UP))
 
 
+def test_an_extreme_reading_leaves_other_hosts_alone(spark):
+    df = spark.createDataFrame([("a", 1e21), ("a", 2.0), ("b", 3.0)], "host string, value double")
+    got = {r.host: r.t for r in df.groupBy("host").agg(F.sum(scaled("value")).alias("t")).collect()}
+    assert got == {"a": 20_000, "b": 30_000}
+
+
 def test_mean_and_stddev_match_decimal(spark):
     data = _groups()
     df = spark.createDataFrame(data, "g int, value double")

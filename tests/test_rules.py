@@ -4,9 +4,11 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from vigil.operators.inventory import reporting_items_approx
+from vigil.operators.extracts import problems_ranked
 from vigil.operators.joins import global_rank
 from vigil.operators.rules import breach_runs, cpu_percentiles_approx, disk_fill_forecast
 
@@ -110,11 +112,24 @@ def test_global_rank_matches_sort(spark):
     rows = [(i, rnd.randint(0, 5), rnd.randint(0, 50)) for i in range(500)]
     df = spark.createDataFrame(rows, "id long, sev int, clock long")
     order = [F.desc("sev"), F.desc("clock"), F.desc("id")]
-    got = [(r.id, r["rank"]) for r in global_rank(df, order, num_partitions=5).collect()]
+    got = [(r.id, r["rank"]) for r in global_rank(df, {"sev": F.col("sev"), "part": F.floor(F.col("clock") / 7)}, order).collect()]
     want = sorted(rows, key=lambda r: (-r[1], -r[2], -r[0]))
     assert got == [(r[0], k + 1) for k, r in enumerate(want)]
 
 
+def test_problems_have_every_rank_once_on_a_large_table(spark):
+    n = 1_000_000
+    problems = spark.range(n).select(
+        F.col("id").alias("eventid"), F.lit(0).alias("source"), F.lit(1).alias("objectid"),
+        (F.xxhash64("id") % 500_000 + 1_796_000_000).alias("clock"),
+        F.pmod(F.hash("id"), F.lit(6)).alias("severity"), F.lit("made up").alias("name"))
+    ranked = problems_ranked(problems).withColumn("before", F.lag(F.struct(
+        "severity", "clock", "eventid")).over(Window.partitionBy(F.floor(F.col("rank") / 1000)).orderBy("rank")))
+    out = ranked.agg(F.count_distinct("rank"), F.min("rank"), F.max("rank"), F.count_if(
+        F.struct("severity", "clock", "eventid") > F.col("before"))).first()
+    assert tuple(out) == (n, 1, n, 0)
+
+
 def test_trigger_flapping_counts_changes_across_hour_edges(spark):
     from vigil.operators.inventory import trigger_flapping
 

@@ -31,8 +31,12 @@ def _col(c: Column | str) -> Column:
 
 
 def four_decimals(value: Column | str) -> Column:
-    """The value as its nearest four-decimal number (half away from zero)."""
-    return _col(value).cast(FOUR_DECIMALS)
+    """The value as its nearest four-decimal number (half away from zero).
+
+    A reading of 10**20 or more is no measurement that a report can show; it
+    counts as missing, so that the other figures stay right.
+    """
+    return _col(value).try_cast(FOUR_DECIMALS)
 
 
 def scaled(value: Column | str) -> Column:

@@ -166,7 +166,8 @@ def problems_ranked(problem: DataFrame) -> DataFrame:
 
     p = problem.filter(F.col("source") == 0).select(
         "eventid", F.col("objectid").alias("triggerid"), "clock", "severity", "name")
-    return global_rank(p, [F.desc("severity"), F.desc("clock"), F.desc("eventid")])
+    return global_rank(p, {"severity": F.col("severity"), "hour": F.floor(F.col("clock") / 3600)},
+                       [F.desc("severity"), F.desc("clock"), F.desc("eventid")])
 
 
 def latest_per_kind(samples: DataFrame, as_of: int, lookback: int | None,

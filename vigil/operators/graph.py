@@ -107,7 +107,8 @@ def latest_sample_nodes(history: DataFrame, history_uint: DataFrame, as_of: int
     When a float and a uint row share a key the uint row wins.
     """
     floats = (latest_per_kind(history, as_of, lookback, limit)
-              .select("itemid", "clock", "ns", F.col("value").cast("double").alias("value"),
+              .select("itemid", "clock", "ns",
+                      F.col("value").cast("decimal(38,4)").cast("double").alias("value"),
                       F.lit(None).cast("decimal(20,0)").alias("value_uint"),
                       F.lit("float").alias("value_kind")))
     uints = (latest_per_kind(history_uint, as_of, lookback, limit)

@@ -44,29 +44,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if rows <= limit else df
 
 
-def global_rank(df: DataFrame, order: list[Column], name: str = "rank",
-                num_partitions: int | None = None) -> DataFrame:
+def global_rank(df: DataFrame, bucket: dict[str, Column], order: list[Column],
+                name: str = "rank") -> DataFrame:
     """Add a 1-based position in the total order ``order`` (keys must be unique).
 
-    Rows are range-partitioned on the order and sorted within partitions;
-    ``monotonically_increasing_id`` then gives each row its partition and
-    local position. Per-partition row counts (one row per partition) become
-    offsets through a small broadcast join, so no step holds all rows.
+    ``bucket`` names columns, fixed functions of the row, whose descending order
+    agrees with ``order``. Rows are numbered within their bucket; the rows of all
+    earlier buckets come from a summary with one row per bucket. A bucket
+    depends on the row alone, so a repeated task finds the same numbers.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(n, *order)
-               .sortWithinPartitions(*order)
-               .withColumn("_mid", F.monotonically_increasing_id())
-               .withColumn("_pid", F.shiftright("_mid", 33))
-               .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid"), 33)))
-    counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_rows").over(Window.orderBy("_pid").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_pid", "_offset")
-    ranked = ordered.join(F.broadcast(offsets), "_pid")
-    return (ranked.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("long"))
-            .drop("_mid", "_pid", "_local", "_offset")
-            .orderBy(*order))
+    keys = [f"_{k}" for k in bucket]
+    rows = df.withColumns({f"_{k}": c for k, c in bucket.items()})
+    before = Window.orderBy(*[F.desc(k) for k in keys]).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+               .withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0))).drop("_rows"))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return (rows.withColumn("_local", place).join(broadcast_if_small(offsets), keys)
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
+            .drop(*keys, "_local", "_offset").orderBy(*order))

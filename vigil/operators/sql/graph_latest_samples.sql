@@ -1,7 +1,7 @@
 WITH latest AS (
   SELECT * FROM (
     SELECT itemid, arg_max(clock, (clock, ns)) AS clock, arg_max(ns, (clock, ns)) AS ns,
-           CAST(arg_max(value, (clock, ns)) AS DOUBLE) AS value, 'float' AS value_kind
+           round(CAST(arg_max(value, (clock, ns)) AS DOUBLE), 4) AS value, 'float' AS value_kind
     FROM history WHERE clock > 1796083200 - 600
     GROUP BY itemid ORDER BY itemid LIMIT 1000)
   UNION ALL

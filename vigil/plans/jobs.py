@@ -556,10 +556,15 @@ def graph_host_samples(spark: SparkSession, source_dir: str, as_of: int = DEFAUL
 
 
 def graph_sync(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF,
-               since: int | None = None, with_samples: bool = False) -> DataFrame:
-    """One full graph refresh into a new store; returns the Host node table."""
+               since: int | None = None, with_samples: bool = False,
+               event_limit: int | None = 2000, sample_limit: int | None = 1000) -> DataFrame:
+    """One full graph refresh into a new store; a limit of None stores every event or item.
+
+    Returns the Host node table.
+    """
     store = GraphStore.fresh(spark)
-    return sync.graph_sync(store, Sources(spark, source_dir), as_of, since, with_samples)
+    return sync.graph_sync(store, Sources(spark, source_dir), as_of, since, with_samples,
+                           event_limit, sample_limit)
 
 
 def node_census(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -73,8 +73,10 @@ def sync_problems(store: GraphStore, problems: DataFrame) -> None:
     store.merge_edges("raised", problems.select("triggerid", "eventid"))
 
 
-def sync_latest_samples(store: GraphStore, src: Sources, as_of: int) -> None:
-    rows = G.latest_sample_nodes(src.history, src.history_uint, as_of)
+def sync_latest_samples(store: GraphStore, src: Sources, as_of: int,
+                        limit: int | None = 1000) -> None:
+    """Upsert the newest recent sample of each item, of the ``limit`` lowest item ids per table (None: all)."""
+    rows = G.latest_sample_nodes(src.history, src.history_uint, as_of, limit=limit)
     store.upsert("sample", rows, ["ns", "sample_key", "value", "value_uint", "value_kind", "ts"],
                  prefer=SAMPLE_PREFER)
 
@@ -90,8 +92,11 @@ def load_host_samples(store: GraphStore, classified: DataFrame) -> None:
 
 def graph_sync(store: GraphStore, src: Sources, as_of: int = DEFAULT_AS_OF,
                since: int | None = None, with_samples: bool = False,
-               event_limit: int | None = 2000) -> DataFrame:
-    """One full refresh of the topology graph; returns the Host node table."""
+               event_limit: int | None = 2000, sample_limit: int | None = 1000) -> DataFrame:
+    """One full refresh of the topology graph; returns the Host node table.
+
+    ``event_limit`` and ``sample_limit`` (items per sample table) may be None for no limit.
+    """
     since = as_of - WEEK if since is None else since
     with store.transaction():
         sync_hosts(store, src, as_of)
@@ -104,7 +109,7 @@ def graph_sync(store: GraphStore, src: Sources, as_of: int = DEFAULT_AS_OF,
         sync_events(store, G.event_nodes(src.event_log, since, event_limit))
         sync_problems(store, G.problem_overlay_rows(src.problem))
         if with_samples:
-            sync_latest_samples(store, src, as_of)
+            sync_latest_samples(store, src, as_of, sample_limit)
     return store.table("host").drop("tags")
 
 
