@@ -25,8 +25,12 @@ from pyspark.sql import functions as F
 from vigil.llm.wordhash import mixed
 
 _SPACE = "▁"
-_PARTS = re.compile(" *[^ ]+| +")
 _CACHED = 300_000
+_AT_ONCE = 1 << 20  # characters of texts whose new words are merged together
+_LONG = 64
+_NONE = np.iinfo(np.int32).max
+_UNKNOWN, _MERGED = -1, -2
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class SubwordModel:
@@ -36,67 +40,129 @@ class SubwordModel:
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-        kinds = [model.is_control(i) or model.is_unknown(i) or model.is_unused(i) for i in range(len(self.pieces))]
-        self.bytes = {int(p[3:5], 16): i for i, p in enumerate(self.pieces) if model.is_byte(i)}
-        self.score = {p: (-model.get_score(i), i) for i, p in enumerate(self.pieces) if not kinds[i] and not model.is_byte(i)}
-        self.raw = [b"" if kinds[i] else bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(_SPACE, " ").encode()
-                    for i, p in enumerate(self.pieces)]
-        self.known: dict[tuple[str, int], list[int]] = {}
+        pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+        unused = [model.is_control(i) or model.is_unknown(i) or model.is_unused(i) for i in range(len(pieces))]
+        self.bytes = {int(p[3:5], 16): i for i, p in enumerate(pieces) if model.is_byte(i)}
+        self.raw = [b"" if unused[i] else bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(_SPACE, " ").encode()
+                    for i, p in enumerate(pieces)]
+        whole = {p: i for i, p in enumerate(pieces) if not unused[i] and not model.is_byte(i)}
+        # Words end at a newline too, unless a piece reaches over it.
+        self.parts = re.compile(" *[^ ]+| +" if any("\n" in p for p in whole) else " *[^ \n]+| +|\n")
+
+        # Symbols are pieces, and characters that occur in pieces without being one.
+        self.n_pieces = len(pieces)
+        symbols = whole | {c: len(pieces) + i for i, c in enumerate(sorted({c for p in whole for c in p} - whole.keys()))}
+        self.n_symbols = len(pieces) + len(symbols)
+        self.of_char = np.full(0x110000, _UNKNOWN, np.int64)
+        for c, i in symbols.items():
+            if len(c) == 1:
+                self.of_char[ord(c)] = i
+        # A character that stands for blanks in the model is spelled in bytes, so that it survives decoding.
+        self.of_char[ord(" ")], self.of_char[ord(_SPACE)] = self.of_char[ord(_SPACE)], _UNKNOWN
 
-    def _skipped(self, word: str, variant: int, at: int, pair: str, seed: int, limit: int) -> bool:
-        return limit > 0 and zlib.crc32(f"{seed}\0{variant}\0{at}\0{pair}\0{word}".encode()) < limit
+        self.order = np.zeros(len(pieces), np.int32)
+        self.order[list(whole.values())] = np.unique([-model.get_score(i) for i in whole.values()], return_inverse=True)[1]
+        pairs = sorted((symbols[p[:i]] * self.n_symbols + symbols[p[i:]], own) for p, own in whole.items()
+                       for i in range(1, len(p)) if p[:i] in symbols and p[i:] in symbols)
+        self.pairs, self.joined = np.array(pairs or [(-1, 0)], np.int64).T.copy()
+        self.known: dict[tuple[str, int], list[int]] = {}
 
-    def encode_part(self, part: str, variant: int, seed: int, dropout: float) -> list[int]:
-        """Ids of blanks followed by a word: no piece reaches beyond them."""
-        # A character that stands for blanks in the model is spelled in bytes, so that it survives decoding.
-        symbols = [_SPACE if c == " " else c if c != _SPACE else "" for c in part]
-        limit, score = int(dropout * (1 << 32)), self.score
-        after = list(range(1, len(symbols))) + [-1]
-        before = list(range(-1, len(symbols) - 1))
-        agenda: list[tuple[float, int, str, int]] = []
-
-        def propose(left: int, right: int) -> None:
-            if left >= 0 and right >= 0 and symbols[left] and symbols[right]:
-                pair = symbols[left] + symbols[right]
-                if pair in score and not self._skipped(part, variant, left, pair, seed, limit):
-                    heapq.heappush(agenda, (score[pair][0], left, pair, right))
-
-        for i in range(len(symbols) - 1):
-            propose(i, i + 1)
-        merged = [False] * len(symbols)
+    def _candidates(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, key: np.ndarray, limit: int):
+        """The piece that each pair of symbols forms, and its place in the order of merges: _NONE if none, or skipped."""
+        pair = np.where((left < 0) | (right < 0), -2, left * self.n_symbols + right)
+        place = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        piece, good = self.joined[place], self.pairs[place] == pair
+        if limit:
+            draw = mixed(key + (at * self.n_symbols + piece).astype(np.uint64) * _SPREAD) >> np.uint64(32)
+            good &= draw >= np.uint64(limit)
+        return piece, np.where(good, self.order[piece], _NONE)
+
+    def _merge_short(self, words: list[str], keys: np.ndarray, limit: int) -> list[np.ndarray]:
+        """Final symbols of many words; a row of ``cost`` is the agenda of a word, and all words merge in step."""
+        sizes = np.array([len(w) for w in words])
+        n, width = len(words), int(sizes.max())
+        inside = np.arange(width + 1) < sizes[:, None]
+        # The last column stays unknown: it lies before the first and behind the last symbol.
+        symbols = np.full((n, width + 1), _UNKNOWN, np.int64)
+        symbols[inside] = self.of_char[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
+        after, before = (np.tile(np.arange(width + 1) + step, (n, 1)) for step in (1, -1))
+        piece, cost = np.zeros((n, width + 1), np.int64), np.full((n, width + 1), _NONE, np.int32)
+        piece[:, :-1], cost[:, :-1] = self._candidates(
+            symbols[:, :-1], symbols[:, 1:], np.arange(width), keys[:, None], limit)
+        rows = np.arange(n)
+        while len(rows):
+            left = cost[rows].argmin(axis=1)
+            more = cost[rows, left] < _NONE
+            rows, left = rows[more], left[more]
+            right = after[rows, left]
+            beyond = after[rows, right]
+            symbols[rows, left], symbols[rows, right], cost[rows, right] = piece[rows, left], _MERGED, _NONE
+            after[rows, left], before[rows, beyond] = beyond, left
+            for a, b in ((before[rows, left], left), (left, beyond)):
+                piece[rows, a], cost[rows, a] = self._candidates(symbols[rows, a], symbols[rows, b], a, keys[rows], limit)
+        return [s[:size] for s, size in zip(symbols, sizes)]
+
+    def _merge_long(self, word: str, key: np.ndarray, limit: int) -> np.ndarray:
+        """Final symbols of one word of any length, with a heap as its agenda."""
+        symbols = self.of_char[np.frombuffer(word.encode("utf-32-le"), np.uint32)]
+        n = len(symbols)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        piece, cost = self._candidates(symbols[:-1], symbols[1:], np.arange(n - 1), key, limit)
+        agenda = [(int(cost[i]), int(i), int(i) + 1, int(symbols[i]), int(symbols[i + 1]), int(piece[i]))
+                  for i in np.flatnonzero(cost < _NONE)]
+        heapq.heapify(agenda)
         while agenda:
-            _, left, pair, right = heapq.heappop(agenda)
-            if merged[left] or merged[right] or after[left] != right or symbols[left] + symbols[right] != pair:
+            _, left, right, a, b, joined = heapq.heappop(agenda)
+            if symbols[left] != a or symbols[right] != b or after[left] != right:
                 continue
-            symbols[left], merged[right], after[left] = pair, True, after[right]
-            if after[left] >= 0:
+            symbols[left], symbols[right], after[left] = joined, _MERGED, after[right]
+            if after[left] < n:
                 before[after[left]] = left
-            propose(before[left], left)
-            propose(left, after[left])
-        ids: list[int] = []
-        for i, symbol in enumerate(symbols):
-            if not merged[i]:
-                own = score.get(symbol) if symbol else None
-                ids += [own[1]] if own else [self.bytes[b] for b in (symbol or _SPACE).encode()]
-        return ids
-
-    def encode(self, text: str, key: int = 0, seed: int = 0, dropout: float = 0.0, variants: int = 8) -> list[int]:
-        """Ids of a text; as in SentencePiece, a blank is put before it. An empty text has none."""
-        if not text:
-            return []
+            for i, j in ((before[left], left), (left, after[left])):
+                if i >= 0 and j < n:
+                    own, at = self._candidates(symbols[i:i + 1], symbols[j:j + 1], np.array([i]), key, limit)
+                    if at[0] < _NONE:
+                        heapq.heappush(agenda, (int(at[0]), i, j, int(symbols[i]), int(symbols[j]), int(own[0])))
+        return symbols
+
+    def _learn(self, new: list[tuple[str, int]], seed: int, dropout: float) -> None:
+        """Merge new words, each in its variant, and remember their ids."""
+        limit = int(dropout * (1 << 32))
+        new.sort(key=lambda x: len(x[0]))
+        words = [w for w, _ in new]
+        keys = mixed(np.array([zlib.crc32(w.encode()) | v << 32 for w, v in new], np.uint64)) + mixed(
+            np.array([seed & (1 << 64) - 1], np.uint64))
+        short = sum(len(w) <= _LONG for w in words)
+        merged = [s for i in range(0, short, 8192)
+                  for s in self._merge_short(words[i:min(i + 8192, short)], keys[i:min(i + 8192, short)], limit)]
+        merged += [self._merge_long(words[i], keys[i:i + 1], limit) for i in range(short, len(words))]
+        for own, symbols in zip(new, merged):
+            ids = symbols.tolist()
+            if min(ids) < 0 or max(ids) >= self.n_pieces:
+                ids = [i for s, c in zip(ids, own[0]) if s != _MERGED
+                       for i in ([s] if 0 <= s < self.n_pieces else [self.bytes[b] for b in c.encode()])]
+            self.known[own] = ids
+
+    def encode_all(self, texts: list[str], keys: list[int], seed: int = 0, dropout: float = 0.0,
+                   variants: int = 8) -> list[list[int]]:
+        """Ids of each text; as in SentencePiece, a blank is put before it. An empty text has none."""
         if len(self.known) > _CACHED:
             self.known.clear()
-        parts = _PARTS.findall(" " + text)
-        draws = (mixed(np.arange(len(parts), dtype=np.uint64) + mixed(np.array([key & (1 << 64) - 1, seed], np.uint64)).sum())
-                 % np.uint64(variants)).tolist() if dropout else [0] * len(parts)
-        ids, known = [], self.known
-        for part in zip(parts, draws):
-            own = known.get(part)
-            if own is None:
-                own = known[part] = self.encode_part(*part, seed, dropout)
-            ids += own
-        return ids
+        used = []
+        for text, key in zip(texts, keys):
+            parts = self.parts.findall(" " + text) if text else []
+            draws = (mixed(np.arange(len(parts), dtype=np.uint64) + mixed(np.array([key & (1 << 64) - 1, seed & (1 << 64) - 1], np.uint64)).sum())
+                     % np.uint64(variants)).tolist() if dropout else [0] * len(parts)
+            used.append(list(zip(parts, draws)))
+        known = self.known
+        new = {part for parts in used for part in parts if part not in known}
+        if new:
+            self._learn(list(new), seed, dropout)
+        return [[i for part in parts for i in known[part]] for parts in used]
+
+    def encode(self, text: str, key: int = 0, seed: int = 0, dropout: float = 0.0) -> list[int]:
+        """Ids of one text."""
+        return self.encode_all([text], [key], seed, dropout)[0]
 
     def decode(self, ids: list[int]) -> str:
         """The text of any segmentation: its pieces in a row without the blank put before it."""
@@ -128,9 +194,14 @@ def encoded(text: str | Column, key: str | Column, model: str | None = None, see
     path = _path(model)
 
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        own = _model(path, seed, dropout)
-        ids = [None if t is None else np.array(own.encode(t, k or 0, seed, dropout), np.int32)
-               for t, k in zip((x.as_py() for x in texts), keys.to_pylist())]
+        own, ids, group, size = _model(path, seed, dropout), [], [], 0
+        for text, key in zip(texts, keys):
+            group.append((text.as_py() or "", key.as_py() or 0))
+            size += len(group[-1][0])
+            if size >= _AT_ONCE or len(ids) + len(group) == len(texts):
+                ids += [np.array(x, np.int32) for x in own.encode_all(*zip(*group), seed, dropout)]
+                group, size = [], 0
+        ids = [x if t.is_valid else None for x, t in zip(ids, texts)]
         return pa.array(ids, pa.list_(pa.int32()))
 
     return F.arrow_udf(encode, "array<int>")(text, key)
