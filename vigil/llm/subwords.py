@@ -204,7 +204,8 @@ def encoded(text: str | Column, key: str | Column, model: str | None = None, see
         ids = [x if t.is_valid else None for x, t in zip(ids, texts)]
         return pa.array(ids, pa.list_(pa.int32()))
 
-    return F.arrow_udf(encode, "array<int>")(text, key)
+    # Declared so that Spark encodes once where the ids are used twice, as beside their decoded text.
+    return F.arrow_udf(encode, "array<int>").asNondeterministic()(text, key)
 
 
 def decoded(ids: str | Column, model: str | None = None) -> Column:
