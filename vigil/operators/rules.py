@@ -163,20 +163,6 @@ def capacity_alerts(samples: DataFrame, value_is: str = "used", min_free: float
                                        "value")
 
 
-def retained_samples(samples: DataFrame, as_of: int = DEFAULT_AS_OF,
-                     horizon_days: float = 30) -> DataFrame:
-    """Samples kept by the retention horizon: clock >= as_of - 86400*horizon_days."""
-    cutoff = int(as_of - DAY * horizon_days)
-    return samples.filter(F.col("clock") >= F.lit(cutoff))
-
-
-def sample_retention(samples: DataFrame, as_of: int = DEFAULT_AS_OF,
-                     horizon_days: float = 30) -> DataFrame:
-    """The kept rows of the sample table: itemid, clock, ns, value_kind, value."""
-    return (retained_samples(samples, as_of, horizon_days)
-            .select("itemid", "clock", "ns", "value_kind", "value"))
-
-
 def item_trends(raw: DataFrame) -> DataFrame:
     """Hourly count, min, avg and max per (itemid, value_kind) over both sample tables.
 

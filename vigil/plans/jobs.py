@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil import DEFAULT_AS_OF
-from vigil.functions.timeutil import WEEK
+from vigil.functions.timeutil import WEEK, utc_day
 from vigil.operators import audits, extracts, inventory, reports, rules
 from vigil.operators import graph as G
 from vigil.operators.samples import raw_samples
@@ -316,18 +316,13 @@ def disk_fill_forecast(spark: SparkSession, source_dir: str, as_of: int = DEFAUL
 
 def sample_retention(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF,
                      horizon_days: float = 30) -> DataFrame:
-    """Load all classified samples into a fresh sample table, apply retention, return kept rows.
-
-    The stored table keeps one row per (itemid, clock); the returned rows are
-    the retained classified samples themselves (one per itemid, clock, ns,
-    value_kind), as the table's contents before reduction to its key.
-    """
-    s = Sources(spark, source_dir)
-    samples = classified(s, as_of)
+    """Store all classified samples, drop those older than the horizon, return the stored rows."""
+    samples = classified(Sources(spark, source_dir), as_of)
     store = GraphStore.fresh(spark, "samples")
-    sync.load_host_samples(store, samples)
-    store.drop_before("sample", "clock", int(as_of - 86400 * horizon_days))
-    return rules.sample_retention(samples, as_of, horizon_days)
+    store.upsert("stored_sample", samples.select(
+        "itemid", "clock", "ns", "value_kind", "value", "value_uint", utc_day("clock").alias("day")))
+    store.drop_before("stored_sample", "clock", int(as_of - 86400 * horizon_days))
+    return store.table("stored_sample").select("itemid", "clock", "ns", "value_kind", "value")
 
 
 # -- inventory and alerts --------------------------------------------------------------

@@ -73,6 +73,10 @@ NODE_TABLES: dict[str, TableSpec] = {
         ("item_name", S), ("units", S), ("metric_class", S), ("value_kind", S), ("value", D),
         ("value_uint", T.DecimalType(20, 0)), ("ts", T.TimestampType()), ("day", T.DateType())),
         partition="day"),
+    # Every classified sample, also those that share an item and a clock.
+    "stored_sample": TableSpec(("itemid", "clock", "ns", "value_kind"), _schema(
+        ("itemid", L), ("clock", L), ("ns", I), ("value_kind", S), ("value", D),
+        ("value_uint", T.DecimalType(20, 0)), ("day", T.DateType())), partition="day"),
     # Tables that hold the state of continuous jobs.
     "trigger_event": TableSpec(("eventid",), _schema(
         ("eventid", L), ("triggerid", L), ("clock", L), ("ts", T.TimestampType()), ("value", I),
