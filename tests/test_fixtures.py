@@ -151,6 +151,9 @@ def test_peaks_disk_trend_load(spark, rep):
 def test_alerts_summary_bands(spark, rep):
     assert jobs.sustained_cpu_alert(spark, rep, as_of=T).count() == 0
     assert jobs.sustained_cpu_alert(spark, rep, as_of=T, hours=24, min_samples=3).count() == 0
+    # the four cpu samples of web, 40, 80, 90 and 70, are on average above 50
+    alerts = jobs.sustained_cpu_alert(spark, rep, as_of=T, hours=24, threshold=50, min_samples=3).collect()
+    assert [(a.host, a.samples) for a in alerts] == [("web", 4)]
     s = jobs.executive_summary(spark, rep, as_of=T).first()
     assert (s.hosts_24h, s.samples_24h, s.cpu_peaks, s.critical_disk_hosts) == (2, 9, 2, 1)
     assert s.report_time == dt.datetime(2026, 12, 1)
