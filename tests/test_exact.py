@@ -2,11 +2,12 @@
 
 import math
 import random
+import statistics
 from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
-from vigil.functions.exact import round2, round2_scaled, scaled, shortest_text, stddev_round2
+from vigil.functions.exact import round2, round2_scaled, scaled, shortest_text, stddev_round2, sum_of_squares
 
 
 def _groups(seed=7, groups=60):
@@ -37,10 +38,9 @@ def test_mean_and_stddev_match_decimal(spark):
     df = spark.createDataFrame(data, "g int, value double")
     agg = (df.groupBy("g")
            .agg(F.count(F.lit(1)).alias("n"), F.sum(scaled("value")).alias("t"),
-                F.sum(scaled("value") * scaled("value")).alias("q"),
-                F.stddev_samp("value").alias("sd"))
+                sum_of_squares("value").alias("q"))
            .select("g", round2_scaled(F.col("t"), F.col("n")).alias("mean"),
-                   stddev_round2(F.col("n"), F.col("t"), F.col("q"), F.col("sd")).alias("sd2")))
+                   stddev_round2(F.col("n"), F.col("t"), F.col("q")).alias("sd2")))
     got = {r.g: (r.mean, r.sd2) for r in agg.collect()}
     by_group = {}
     for g, v in data:
@@ -82,17 +82,11 @@ def test_shortest_text(spark):
     assert got == want
 
 
-def test_deviation_of_huge_values_falls_back_without_overflow(spark):
-    import statistics
-
-    from vigil.operators.reports import cpu_stats_by_host
-
-    values = [1.8446744073709552e19, 1.0, 5.0]
-    rows = [("h", 1, 1, 1796083200 - 10 * k, k, v, "cpu", "", "CPU counter", "float")
-            for k, v in enumerate(values)]
-    df = spark.createDataFrame(
-        rows, "host string, hostid long, itemid long, clock long, ns int, value double, "
-              "metric_class string, units string, item_name string, value_kind string")
-    r = cpu_stats_by_host(df).first()
-    assert r.samples == 3
-    assert math.isclose(r.stddev_cpu, statistics.stdev(values), rel_tol=1e-9)
+def test_deviation_is_exact_for_values_of_any_size(spark):
+    groups = {1: [1999998.995, 2000000.0, 2000001.005], 2: [1.8446744073709552e19, 1.0, 5.0], 3: [7.0], 4: [-3e15, 3e15]}
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g int, value double")
+    agg = df.groupBy("g").agg(F.count("*").alias("n"), F.sum(scaled("value")).alias("t"), sum_of_squares("value").alias("q"))
+    got = {r.g: r.sd for r in agg.select("g", stddev_round2(F.col("n"), F.col("t"), F.col("q")).alias("sd")).collect()}
+    assert got[1] == 1.01 and got[3] == 0.0
+    for g in (2, 4):
+        assert math.isclose(got[g], statistics.stdev(Decimal(v) for v in groups[g]), rel_tol=1e-15)

@@ -14,8 +14,10 @@ finish uses the formulas below.
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -79,50 +81,44 @@ def round2_difference(a: Column | str, b: Column | str) -> Column:
     return F.round(four_decimals(a) - four_decimals(b), 2).cast("double")
 
 
-# Values below this bound take part in exact squared sums (their squares fit).
-SQUARE_SAFE = 10**6
-# Exact deviation is used while count * max|value| stays below this bound, so
-# that no intermediate product leaves decimal(38,0).
-EXACT_SPREAD_LIMIT = 10**14
+_HALF = 10**12  # splits a scaled value into two numbers of twelve digits
 
 
-def scaled_square(value: Column | str) -> Column:
-    """The square of :func:`scaled`, or NULL for a value too large to square exactly."""
-    x = scaled(value)
-    return F.when(F.abs(_col(value)) < F.lit(SQUARE_SAFE), x * x)
+def sum_of_squares(value: Column | str) -> Column:
+    """Aggregate: the sum of the squares of :func:`scaled` values, for :func:`stddev_round2`.
+
+    A square can have 48 digits, more than a decimal holds, so each value is
+    split in two and the three kinds of product are summed apart.
+    """
+    x = F.abs(scaled(value))
+    high, low = floor_div(x, F.lit(_HALF)).cast("decimal(12,0)"), (x % F.lit(_HALF)).cast("decimal(12,0)")
+    return F.struct(F.sum(high * high).cast(BIG_INT).alias("high"), F.sum(high * low).cast(BIG_INT).alias("mixed"),
+                    F.sum(low * low).cast(BIG_INT).alias("low"))
 
 
-def stddev_round2(count: Column, total: Column, total_sq: Column, approx: Column,
-                  max_abs: Column | None = None) -> Column:
+def stddev_round2(count: Column, total: Column, squares: Column) -> Column:
     """Sample standard deviation rounded to two decimals, halves away from zero.
 
-    ``total`` is the sum of :func:`scaled` values and ``total_sq`` the sum of
-    :func:`scaled_square`; ``approx`` is Spark's double ``stddev_samp`` of the
-    same values. The double gives a candidate ``k`` hundredths; the exact test
-    ``(2k-1)^2 E <= 4A < (2k+1)^2 E`` with ``A = n*Q - T^2`` and
-    ``E = 10^4 n (n-1)`` moves it by one when the double was off. When
-    ``max_abs`` (the largest absolute value) shows the exact products could
-    overflow, the double is rounded instead. A single sample has deviation 0.
+    ``total`` is the sum of ``count`` :func:`scaled` values and ``squares``
+    their :func:`sum_of_squares`. The result is exact for every value, which
+    takes integers of any length: Python finishes the one row of each group. A
+    single sample has deviation 0; none has a null one.
     """
-    n = count.cast(BIG_INT)
-    a = (n * total_sq.cast(BIG_INT) - total.cast(BIG_INT) * total.cast(BIG_INT)).cast(BIG_INT)
-    four_a = (a * F.lit(4)).cast(BIG_INT)
-    e = (n * (n - F.lit(1)) * F.lit(SCALE)).cast(BIG_INT)
-    k0 = F.floor(F.coalesce(approx, F.lit(0.0)) * F.lit(100.0) + F.lit(0.5)).cast("long")
-
-    def bound(k: Column) -> Column:
-        m = (k * F.lit(2) - F.lit(1)).cast(BIG_INT)
-        return (m * m * e).cast(BIG_INT)
-
-    too_high = (k0 > 0) & (bound(k0) > four_a)
-    too_low = bound(k0 + F.lit(1)) <= four_a
-    k = F.when(too_high, k0 - 1).when(too_low, k0 + 1).otherwise(k0)
-    exact = k.cast("double") / F.lit(100.0)
-    if max_abs is not None:
-        safe = ((max_abs < F.lit(SQUARE_SAFE))
-                & (count.cast("double") * max_abs < F.lit(float(EXACT_SPREAD_LIMIT))))
-        exact = F.when(safe, exact).otherwise(F.round(approx, 2))
-    return F.when(count <= 1, F.lit(0.0)).otherwise(exact)
+    half = _HALF
+
+    def finish(n: pa.Array, total: pa.Array, high: pa.Array, mixed: pa.Array, low: pa.Array) -> pa.Array:
+        found = []
+        for own in zip(*(x.to_pylist() for x in (n, total, high, mixed, low))):
+            if not own[0]:
+                found.append(None)
+                continue
+            n_, t, h, m, w = (int(x) for x in own)
+            spread = n_ * (h * half * half + 2 * m * half + w) - t * t
+            # Hundredths k with (k - 1/2)^2 <= variance < (k + 1/2)^2.
+            found.append((math.isqrt(4 * spread // (max(1, n_ * (n_ - 1)) * SCALE)) + 1) // 2 / 100)
+        return pa.array(found, pa.float64())
+
+    return F.arrow_udf(finish, "double")(count, total.cast(BIG_INT), squares["high"], squares["mixed"], squares["low"])
 
 
 def shortest_text(value: Column | str) -> Column:

@@ -39,9 +39,9 @@ from vigil.functions.exact import (
     round2_difference,
     round2_scaled,
     scaled,
-    scaled_square,
     shortest_text,
     stddev_round2,
+    sum_of_squares,
 )
 from vigil.functions.timeutil import DAY, HOUR, after
 
@@ -110,10 +110,9 @@ def host_daily_health(samples: DataFrame, host: str, as_of: int = DEFAULT_AS_OF)
 def _cpu_moments(df: DataFrame) -> DataFrame:
     return (df.groupBy("host")
             .agg(F.count(F.lit(1)).alias("samples"),
+                 F.count(scaled("value")).alias("_n"),
                  F.sum(scaled("value")).alias("_t"),
-                 F.sum(scaled_square("value")).alias("_q"),
-                 F.max(F.abs("value")).alias("_maxabs"),
-                 F.stddev_samp("value").alias("_sd"),
+                 sum_of_squares("value").alias("_q"),
                  F.avg("value").alias("_avg"),
                  F.min("value").alias("_min"),
                  F.max("value").alias("_max")))
@@ -124,11 +123,10 @@ def cpu_stats_by_host(samples: DataFrame, as_of: int = DEFAULT_AS_OF) -> DataFra
     m = _cpu_moments(_window(samples, as_of, DAY, "cpu"))
     return (m.select(
         "host",
-        round2_scaled(F.col("_t"), F.col("samples")).alias("avg_cpu"),
+        round2_scaled(F.col("_t"), F.col("_n")).alias("avg_cpu"),
         round2("_min").alias("min_cpu"),
         round2("_max").alias("max_cpu"),
-        stddev_round2(F.col("samples"), F.col("_t"), F.col("_q"), F.col("_sd"),
-                      F.col("_maxabs")).alias("stddev_cpu"),
+        stddev_round2(F.col("_n"), F.col("_t"), F.col("_q")).alias("stddev_cpu"),
         F.col("samples").cast("long").alias("samples"))
         .orderBy(F.desc("avg_cpu"), "host"))
 
@@ -139,8 +137,7 @@ def cpu_comparison(samples: DataFrame, as_of: int = DEFAULT_AS_OF) -> DataFrame:
     return (m.select(
         "host",
         F.col("_avg").alias("avg_cpu"),
-        stddev_round2(F.col("samples"), F.col("_t"), F.col("_q"), F.col("_sd"),
-                      F.col("_maxabs")).alias("stddev_cpu"))
+        stddev_round2(F.col("_n"), F.col("_t"), F.col("_q")).alias("stddev_cpu"))
         .orderBy(F.desc("avg_cpu"), "host"))
 
 
