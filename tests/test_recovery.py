@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from vigil.operators import graph as G
 from vigil.plans import sync
 from vigil.plans.store import GraphStore
 from vigil.sources.reader import Sources
@@ -23,10 +22,10 @@ def test_replayed_event_batch_changes_nothing(spark, odd, scratch):
         sync.sync_hosts(store, src, AS_OF)
         sync.sync_items(store, src)
         sync.sync_triggers(store, src)
-    batch = C.trigger_event_rows(src.event_log, AS_OF)
-    apply = C.event_ingest(store, G.problem_overlay_rows(src.problem))
+    batch = C.event_stream_rows(src.event_log, src.problem, AS_OF)
+    apply = C.event_ingest(store)
     apply(batch, 0)
-    first = {t: _rows(store.table(t)) for t in ("trigger_event", "event", "raised")}
+    first = {t: _rows(store.table(t)) for t in ("event", "raised")}
     apply(batch, 0)
     assert {t: _rows(store.table(t)) for t in first} == first
 

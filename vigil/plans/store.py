@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -78,9 +79,6 @@ NODE_TABLES: dict[str, TableSpec] = {
         ("itemid", L), ("clock", L), ("ns", I), ("value_kind", S), ("value", D),
         ("value_uint", T.DecimalType(20, 0)), ("day", T.DateType())), partition="day"),
     # Tables that hold the state of continuous jobs.
-    "trigger_event": TableSpec(("eventid",), _schema(
-        ("eventid", L), ("triggerid", L), ("clock", L), ("ts", T.TimestampType()), ("value", I),
-        ("severity", I)), partition=EVENT_RANGE),
     "problem_event": TableSpec(("eventid",), _schema(
         ("eventid", L), ("objectid", L), ("clock", L), ("severity", I), ("hour", L),
         ("day", T.DateType())), partition="day"),
@@ -305,6 +303,22 @@ class GraphStore:
         else:
             self.replace(table, _merge(self.table(table), batch, key, cols, prefer, spec.schema))
 
+    def fold(self, table: str, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the partitions that ``batch`` touches with ``reduce`` of their rows and its own.
+
+        ``reduce`` gets both together, with a column ``is_new`` that tells them
+        apart, and must keep every key.
+        """
+        batch = batch.persist()
+        try:
+            parts = self._parts(batch, self._partition_of(table))
+            if parts:
+                old = self.table(table, set(parts)).withColumn("is_new", F.lit(False))
+                rows = old.unionByName(batch.withColumn("is_new", F.lit(True)))
+                self.replace_parts(table, reduce(rows), parts)
+        finally:
+            batch.unpersist()
+
     def replace_keys(self, table: str, rows: DataFrame, keys: DataFrame) -> None:
         """Replace every stored row whose ``keys`` columns match a row of ``keys`` with ``rows``.
 
