@@ -5,7 +5,7 @@ the singular vectors of the whole table, so that the first few hold most of an
 inner product. A block is skipped for a query if even parallel vectors of its
 length could not reach the query's k-th best score; within a block, the
 partial sum over the first rotated components plus the Cauchy-Schwarz bound of
-the rest decides which vectors get their exact product.
+the rest decides which vectors get their exact products.
 """
 
 from __future__ import annotations
@@ -63,9 +63,10 @@ def _search(k: int, width: int, rotation):
     first = max(1, width // 4)
 
     def exact(q: np.ndarray, v: np.ndarray) -> np.ndarray:
+        # Whole numbers below 2^53 stay exact as doubles, in any order of adding.
         if width * np.abs(q).max(initial=0) * np.abs(v).max(initial=0) < 2.0 ** 53:
-            return np.einsum("ij,ij->i", q, v).astype(np.int64)
-        return np.einsum("ij,ij->i", q.astype(np.int64), v.astype(np.int64))
+            return (q @ v.T).astype(np.int64)
+        return q.astype(np.int64) @ v.astype(np.int64).T
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = rotation.value
@@ -83,10 +84,18 @@ def _search(k: int, width: int, rotation):
                 for at in range(0, len(order), 512):
                     own = order[at:at + 512]
                     bound = qr[:, :first] @ vr[own, :first].T + q_rest[:, None] * v_rest[own]
-                    i, j = np.nonzero((bound >= (least - slack)[:, None]) & (qid[:, None] != vid[own]))
-                    new = [exact(q[i[a:a + 65536]], v[own[j[a:a + 65536]]]) for a in range(0, len(i), 65536)]
-                    score = np.concatenate([found[2], *new])
-                    query, ids = np.r_[found[0], i], np.r_[found[1], vid[own[j]]]
+                    able = (bound >= (least - slack)[:, None]) & (qid[:, None] != vid[own])
+                    asked, near = np.flatnonzero(able.any(axis=1)), np.flatnonzero(able.any(axis=0))
+                    if not len(asked):
+                        continue
+                    able = able[np.ix_(asked, near)]
+                    new = np.where(able, exact(q[asked], v[own[near]]), np.iinfo(np.int64).min)
+                    able &= new >= least[asked, None]
+                    if len(near) > k:
+                        able &= new >= np.partition(new, -k, axis=1)[:, -k, None]
+                    i, j = np.nonzero(able)
+                    score = np.r_[found[2], new[i, j]]
+                    query, ids = np.r_[found[0], asked[i]], np.r_[found[1], vid[own[near[j]]]]
                     kept = _best(query, ids, score, k)
                     found = query[kept], ids[kept], score[kept]
                     last = np.flatnonzero(np.bincount(found[0], minlength=len(qid)) == k)
