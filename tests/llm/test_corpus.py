@@ -160,6 +160,21 @@ def test_secrets_are_found_and_masked(spark):
     assert got[3] == ([], None) and got[4] == ([], "") and got[5] == ([], "no secret here")
 
 
+def test_whole_keys_and_longer_names_are_masked(spark):
+    # All keys and credentials here are made up for the test.
+    body = "\n".join(["MIIEé" + "Ab9+" * 15] * 40)
+    key = f"-----BEGIN RSA PRIVATE KEY-----\n{body}\n-----END RSA PRIVATE KEY-----"
+    rows = [(f"é before\n{key}\nbetween {key}\nafter", "é before\n[SECRET]\nbetween [SECRET]\nafter"),
+            (f"cut off\n{key[:900]}\n{key[:700]}", "cut off\n[SECRET]"), ("next text", "next text"),
+            ("-----BEGIN PGP PRIVATE KEY BLOCK-----\nabc\n-----END PGP PRIVATE KEY BLOCK-----.", "[SECRET]."),
+            ("-----BEGIN PUBLIC KEY-----\nabc\n-----END PUBLIC KEY-----",) * 2,
+            ("aws_secret_access_key = wJal/Utn+EMI\nx", "aws_[SECRET]\nx"), ('{"secretKey": "abc123xyz"}', '{"[SECRET]"}'),
+            ("the secretary: somebody",) * 2]
+    df = spark.createDataFrame(rows, "text string, want string").coalesce(1).withColumn("s", secret_spans("text"))
+    for r in df.withColumn("m", masked("text", "s")).collect():
+        assert r.m == r.want
+
+
 def test_nearest_vectors_match_all_products(spark):
     r = np.random.default_rng(1)
     rows = [(i, [float(x) for x in r.integers(-4, 5, 6)]) for i in range(300)] + [(i, [1.0] * 6) for i in range(300, 340)]

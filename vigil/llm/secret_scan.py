@@ -24,6 +24,7 @@ class Rule:
     """``seed`` is the start of a match, which the automaton looks for, as short as is still rare.
 
     ``pattern`` gives the extent of a match; its group ``value`` has ``least`` characters at least.
+    With ``until``, a match goes on over line ends to the next match of that expression, or to the end of the text.
     """
 
     kind: str
@@ -31,6 +32,7 @@ class Rule:
     pattern: str
     value: int = 0
     least: int = 1
+    until: str = ""
 
 
 def _either_case(word: str) -> str:
@@ -38,14 +40,22 @@ def _either_case(word: str) -> str:
 
 
 _NAMES = "|".join(_either_case(x) for x in ("password", "passwd", "secret", "token", "api_?key"))
-_ASSIGN = rf"""({_NAMES})["']?\x20*[:=]\x20*["']?"""
+_SIGN = r"""["']?\x20*[:=]\x20*["']?"""
+_ASSIGN = f"({_NAMES}){_SIGN}"
+# Names that go on behind "secret", as secret_access_key and secretKey do; a secretary is none.
+_SECRET = _either_case("secret")
+_LONGER = f"({_SECRET}[_-]|[sS]ecret[A-Z]|{_SECRET}{_either_case('key')})"
 
 RULES = (
     Rule("assign", _ASSIGN + "[A-Za-z0-9+/_.=-]", _ASSIGN + "([A-Za-z0-9+/_.=-]+)", value=2, least=6),
     Rule("access", "AKIA[A-Z0-9]", "AKIA[A-Z0-9]+", least=20),
     Rule("hex", "[0-9a-f]{24}", "[0-9a-f]+", least=24),
     Rule("github", "gh[pousr]_[A-Za-z0-9]", "gh[pousr]_[A-Za-z0-9]{36,}"),
-    Rule("key_block", "-----BEGIN [A-Z]", "-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    Rule("key_block", "-----BEGIN [A-Z]", "-----BEGIN (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----",
+         until="-----END (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----"),
+    # The name starts at its last "secret", so that a long run of them is read once.
+    Rule("named_secret", f"{_LONGER}[A-Za-z0-9_-]*{_SIGN}[A-Za-z0-9+/_.=-]",
+         f"{_LONGER}(?:(?!{_SECRET})[A-Za-z0-9_-])*{_SIGN}([A-Za-z0-9+/_.=-]+)", value=2, least=6),
 )
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
@@ -58,20 +68,28 @@ def secret_spans(text: str | Column, rules: tuple[Rule, ...] = RULES) -> Column:
     """
     automaton = compiled([r.seed for r in rules])
     patterns = [re.compile(r.pattern.encode()) for r in rules]
+    closing = [re.compile(r.until.encode()) if r.until else None for r in rules]
 
     def spans(texts: pa.Array) -> pa.Array:
         out: list[list[dict]] = []
         for batch, data, offsets in text_slices([pa.RecordBatch.from_arrays([texts], names=["text"])], "text"):
             rows: list[list[tuple]] = [[] for _ in range(batch.num_rows)]
+            reached = [0] * len(rules)  # where the last match that went on over line ends stopped
             for a, b, found in scan(automaton, data, offsets):
                 row = int(np.searchsorted(offsets, a, side="right")) - 1
                 piece = data[a:b].tobytes()
                 chars = lambda end: int(((data[offsets[row]:end] & 0xC0) != 0x80).sum())
                 for i, (rule, pattern) in enumerate(zip(rules, patterns)):
                     for m in pattern.finditer(piece) if found >> i & 1 else ():
-                        if len(m[rule.value]) >= rule.least:
+                        if len(m[rule.value]) >= rule.least and a + m.start() >= reached[i]:
                             start = chars(a + m.start())
-                            rows[row].append((start, i, start + len(m[0])))
+                            end = start + len(m[0])
+                            if closing[i]:
+                                rest = data[a + m.end():offsets[row + 1]].tobytes()
+                                last = closing[i].search(rest)
+                                reached[i] = a + m.end() + (last.end() if last else len(rest))
+                                end = chars(reached[i])
+                            rows[row].append((start, i, end))
             out += [[{"kind": rules[i].kind, "start": a, "end": b} for a, i, b in sorted(row)] for row in rows]
         return pa.array(out, _SPANS)
 
