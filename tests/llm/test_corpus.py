@@ -200,6 +200,23 @@ def test_licenses_ignore_how_they_are_typed(spark):
     assert got == {1: ("MIT", []), 2: (None, ["MIT"]), 3: (None, []), 4: (None, [])}
 
 
+def test_licenses_in_full_and_by_short_names(spark):
+    from pathlib import Path
+
+    import vigil.llm
+
+    folder = Path(vigil.llm.__file__).parent / "licenses"
+    full = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"]
+    lines = {"Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "CC BY-SA 3.0": "CC-BY-SA-3.0", "Released under the Apache License 2.0": "Apache-2.0",
+             "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.": "CC-BY-NC-ND-4.0"}
+    rows = [((folder / f"{x}.txt").read_text(), x, None) for x in full] + [(f"text\n{x}\nmore", None, y) for x, y in lines.items()]
+    docs = spark.createDataFrame([(i, r[0]) for i, r in enumerate(rows)], "doc_id long, text string")
+    got = {r.doc_id: r for r in find_licenses(docs).collect()}
+    for i, (_, whole, line) in enumerate(rows):
+        assert got[i].license == whole
+        assert whole or got[i].notices == [line]
+
+
 def test_subwords_decode_to_the_same_text(docs, texts):
     import sentencepiece
 

@@ -25,16 +25,52 @@ SPELLINGS = {
     "organisation": "organization", "organise": "organize", "percent": "per cent", "programme": "program",
     "recognised": "recognized", "utilisation": "utilization", "whilst": "while", "wilful": "willful",
 }
-NOTICES = {
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License."],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "BSD-3-Clause": ["Licensed under the 3-Clause BSD License.", "Released under the BSD 3-Clause License."],
+# Names by which a line refers to a licence.
+NAMES = {
+    "MIT": ["MIT License"],
+    "ISC": ["ISC License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "BSD-2-Clause": ["2-Clause BSD License", "BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["3-Clause BSD License", "BSD 3-Clause License", "New BSD License"],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 License", "CC0 1.0 Universal", "Creative Commons CC0 1.0 Universal License", "Creative Commons Zero v1.0 Universal"],
+} | {
+    f"{short}-{version}": [f"{long}, version {version.removesuffix('.0')}", f"{long} version {version}", f"{long} v{version}",
+                           f"{long} v{version.removesuffix('.0')}", f"{short}v{version.removesuffix('.0')}", f"{short} {version}"]
+    for short, long, versions in (("GPL", "GNU General Public License", ("2.0", "3.0")), ("AGPL", "GNU Affero General Public License", ("3.0",)),
+                                  ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0"))) for version in versions
+}
+OTHER_NOTICES = {
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "proprietary": ["All rights reserved."],
 }
+_OPENINGS = [f"{who}{verb} under {article}" for article in ("", "a ", "the ") for who, verb in (
+    *(("", x) for x in ("licensed", "released", "distributed", "published", "available")),
+    *((f"this {x} is ", "licensed") for x in ("work", "document", "article", "text", "software", "project")))]
+
+
+def _creative_commons() -> dict[str, list[str]]:
+    """Short and long names of the six licences with attribution, in all versions."""
+    names = {}
+    for kind, terms in {"BY": [""], "BY-SA": ["-ShareAlike", "-Share Alike"], "BY-ND": ["-NoDerivatives", "-NoDerivs"], "BY-NC": ["-NonCommercial"],
+                        "BY-NC-SA": ["-NonCommercial-ShareAlike", "-NonCommercial-Share Alike"],
+                        "BY-NC-ND": ["-NonCommercial-NoDerivatives", "-NonCommercial-NoDerivs"]}.items():
+        for version, scope in {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}.items():
+            short = f"CC {kind} {version}"
+            long = [f"Creative Commons Attribution{t} {version}{s}" for t in terms for s in ("", f" {scope}")]
+            names[f"CC-{kind}-{version}"] = [short, f"{short} License", f"{short} {scope}", *long, *(f"{x} License" for x in long),
+                                             *(f"{x} License ({short})" for x in long)]
+    return names
+
+
+def notices() -> list[tuple[str, str]]:
+    """Licence and wording of the known one-line notices."""
+    commons = _creative_commons()
+    found = [(own, opening + name) for own, names in (NAMES | commons).items() for name in names for opening in _OPENINGS]
+    # A Creative Commons name says enough by itself; other names also stand above the full text.
+    found += [(own, name) for own, names in commons.items() for name in names]
+    found += [(own, f"SPDX-License-Identifier: {own}") for own in NAMES | commons]
+    return found + [(own, notice) for own, listed in OTHER_NOTICES.items() for notice in listed]
 
 
 def canonical(text: Column) -> Column:
@@ -51,8 +87,7 @@ def canonical(text: Column) -> Column:
 def known_licenses(spark: SparkSession) -> DataFrame:
     """Names and digests of the known licence texts and notices."""
     texts = [(p.stem, p.read_text()) for p in sorted((Path(__file__).parent / "licenses").glob("*.txt"))]
-    texts += [(name, notice) for name, notices in NOTICES.items() for notice in notices]
-    return spark.createDataFrame(texts, "license string, text string").select("license", F.sha2(canonical(F.col("text")), 256).alias(
+    return spark.createDataFrame(texts + notices(), "license string, text string").select("license", F.sha2(canonical(F.col("text")), 256).alias(
         "digest")).distinct()
 
 
