@@ -217,6 +217,25 @@ def test_licenses_in_full_and_by_short_names(spark):
         assert whole or got[i].notices == [line]
 
 
+def test_licenses_are_known_however_they_are_wrapped_and_titled(spark):
+    import textwrap
+    from pathlib import Path
+
+    import vigil.llm
+
+    rows = []
+    for path in sorted((Path(vigil.llm.__file__).parent / "licenses").glob("*.txt")):
+        title, *body = path.read_text().split("\n\n")
+        for width in (60, 70, 79):
+            # Lines of a holder stand alone in every copy.
+            text = "\n\n".join(x if "Copyright (" in x or "Copyright [" in x else textwrap.fill(x, width) for x in body)
+            rows += [(path.stem, text), (path.stem, f"{title}\n\nCopyright (c) 2020, A. Author\nAll rights reserved.\n\n{text}"),
+                     (path.stem, f"Copyright Example, Inc. and contributors\n\n{text}")]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string")
+    got = {r.doc_id: r.license for r in find_licenses(docs).collect()}
+    assert [(i, got[i]) for i in sorted(got)] == [(i, name) for i, (name, _) in enumerate(rows)]
+
+
 def test_subwords_decode_to_the_same_text(docs, texts):
     import sentencepiece
 

@@ -9,6 +9,7 @@ a one-line licence notice. Everything runs as Spark SQL functions.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,22 +74,64 @@ def notices() -> list[tuple[str, str]]:
     return found + [(own, notice) for own, listed in OTHER_NOTICES.items() for notice in listed]
 
 
+# Words behind "copyright" in running text, where a line may happen to start with it; any other word is a holder.
+_LEGAL = ("(?:notice|owner|holder|statement|law|licen[sc]e|interest|assignment|doctrine)s?|ownership|treaty|status|information|permission|protection|"
+          "and|or|on|in|the|are|is|if|of|to|for|resulting|retained|disclaimer|claims?|infringement|rights?|act")
+_HOLDER = (r"(?m)^[^\w\n]*(?:copyright\b(?:[^\w\n]*(?:\(c\)|©|\d{4})|[ \t:]+[<\[{(]?(?!(?:" + _LEGAL + r")\b)[\p{L}\p{N}])|©|\(c\)[^\w\n]*(?:copyright\b|\d{4}))[^\n]*$"
+           r"(?:\n[^\w\n]*all rights reserved[^\w\n]*$)?")
+_ENDORSED = "neither the name of the copyright holder nor the names of its contributors"
+
+# Further titles of texts; each file starts with the usual one.
+TITLES = {
+    "MIT": ["The MIT License (MIT)", "The MIT License"],
+    "ISC": ["The ISC License", "ISC License (ISC)"],
+    "BSD-2-Clause": ["The 2-Clause BSD License", "BSD License"],
+    "BSD-3-Clause": ["The 3-Clause BSD License", "BSD License", "New BSD License"],
+}
+# Wordings that stand for each other in copies of one licence.
+WORDINGS = [
+    ("and/or distribute this", "and distribute this"),
+    ("AND THE AUTHOR DISCLAIMS", "AND THE COPYRIGHT HOLDER DISCLAIMS", "AND ISC DISCLAIMS"),
+    ("https://", "http://"),
+    ("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+     "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA"),
+    ("BY THE COPYRIGHT HOLDERS AND", "BY THE REGENTS AND", "BY THE AUTHOR AND"),
+    ("SHALL THE COPYRIGHT HOLDER OR", "SHALL THE COPYRIGHT OWNER OR", "SHALL THE COPYRIGHT HOLDERS OR", "SHALL THE REGENTS OR", "SHALL THE AUTHOR OR"),
+]
+
+
+def _copies(name: str, text: str) -> set[str]:
+    """The forms in which a licence text is found: with and without title and appendix, and in other wordings."""
+    title, body = re.sub("[ \t]+", " ", text).split("\n\n", 1)
+    terms, end, _ = body.partition("END OF TERMS AND CONDITIONS")
+    bodies = {body, terms, terms + end}
+    if name.startswith("BSD"):
+        bodies |= {re.sub(r"(?m)^ ?\d\. ", "", x) for x in bodies}
+    for first, *others in WORDINGS:
+        bodies |= {x.replace(first, other) for x in bodies for other in others}
+    # Holders may stand in the title's paragraph, so its lines are kept apart.
+    return {f"{x}\n\n{y}" for x in ("", title, *TITLES.get(name, [])) for y in bodies}
+
+
 def canonical(text: Column) -> Column:
     """The canonical form of a licence text; empty if nothing is left."""
-    form = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright|\(c\)|©)[^\n]*$", " ")
+    form = F.regexp_replace(F.lower(text), _HOLDER, " ")
     form = F.trim(F.regexp_replace(form, r"[^\p{L}\p{N}]+", " "))
-    spelled = form
+    spelled = F.regexp_replace(form, r"\bneither the name of .{1,100}? nor the names of (its|any|the) contributors\b", _ENDORSED)
     for other, word in SPELLINGS.items():
         spelled = F.regexp_replace(spelled, rf"\b{other}\b", word)
     # Few texts hold such a word: one test saves the others the replacements.
-    return F.when(form.rlike(rf"\b({'|'.join(SPELLINGS)})\b"), spelled).otherwise(form)
+    return F.when(form.rlike(rf"\b({'|'.join(SPELLINGS)}|neither the name of)\b"), spelled).otherwise(form)
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """Names and digests of the known licence texts and notices."""
-    texts = [(p.stem, p.read_text()) for p in sorted((Path(__file__).parent / "licenses").glob("*.txt"))]
-    return spark.createDataFrame(texts + notices(), "license string, text string").select("license", F.sha2(canonical(F.col("text")), 256).alias(
-        "digest")).distinct()
+    files = sorted((Path(__file__).parent / "licenses").glob("*.txt"))
+    texts = [(p.stem, copy) for p in files for copy in sorted(_copies(p.stem, p.read_text()))]
+    known = spark.createDataFrame(texts + notices(), "license string, text string").select(
+        "license", F.sha2(canonical(F.col("text")), 256).alias("digest")).distinct()
+    # Some thousand short rows, made once: each use would canonise all texts anew.
+    return spark.createDataFrame(known.collect(), known.schema)
 
 
 def find_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
