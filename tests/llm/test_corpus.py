@@ -136,6 +136,17 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= p.score <= 1 for p in got)
 
 
+def test_every_labelled_language_is_learned(spark):
+    # Made-up texts: each language has three letters of its own.
+    def text(language, seed):
+        letters = [chr(0x4E00 + 3 * language + k) for k in range(3)]
+        return " ".join("".join(random.Random(seed + k).choices(letters, k=4)) for k in range(20))
+    rows = [(text(i, 100 * k), f"l{i:02}") for i in range(40) for k in range(3)]
+    filters = spark.sparkContext.broadcast(fit_languages(spark.createDataFrame(rows, "text string, lang string")))
+    asked = spark.createDataFrame([(text(i, 999), f"l{i:02}") for i in range(40)], "text string, lang string").coalesce(1)
+    assert asked.where(predicted_language(filters, "text")["lang"] != F.col("lang")).count() == 0
+
+
 def test_automaton_finds_what_the_expressions_find():
     rules = ["ab+c", "(x|yz)[0-9]{2}", "q?r"]
     automaton = compiled(rules)

@@ -1,6 +1,7 @@
 """Language identification with a Bloom filter for every language, bit-sliced into one table.
 
-Each table entry is a bitmask with one bit a language. An n-gram looks up a
+Each table entry is a bitmask with one bit a language, in as many words as it
+takes. An n-gram looks up a
 few entries and combines them by AND, which gives every language that contains
 it at once. A text's n-grams are counted per language; the share that a filter
 of that fill would report by chance is taken off, and the language with the
@@ -52,7 +53,7 @@ def _entries(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageFilters:
-    """``masks[i]`` has bit l set if entry i of language l's filter is; ``chance`` is each filter's false-positive rate."""
+    """``masks[l // 32, i]`` has bit l % 32 set if entry i of language l's filter is; ``chance`` is each filter's false-positive rate."""
 
     languages: list[str]
     masks: np.ndarray
@@ -64,34 +65,33 @@ class LanguageFilters:
         total, found = np.zeros(texts), np.zeros((texts, n))
         for hashes, text in _ngrams(data, offsets):
             a, b = _entries(hashes)
-            held = self.masks[a] & self.masks[b]
             total += np.bincount(text, minlength=texts)
-            for language in range(n):
-                found[:, language] += np.bincount(text[(held >> np.uint32(language) & np.uint32(1)).astype(bool)], minlength=texts)
+            for word, masks in enumerate(self.masks):
+                held = masks[a] & masks[b]
+                for bit in range(min(32, n - 32 * word)):
+                    found[:, 32 * word + bit] += np.bincount(text[(held >> np.uint32(bit) & np.uint32(1)).astype(bool)], minlength=texts)
         share = found / np.maximum(total, 1)[:, None]
         return np.clip((share - self.chance) / (1 - self.chance), 0, 1)
 
 
-def fit_languages(docs: DataFrame, per_language: int = 2000, max_languages: int = 32) -> LanguageFilters:
+def fit_languages(docs: DataFrame, per_language: int = 2000) -> LanguageFilters:
     """Learn filters from text and lang of ``docs``.
 
     Reads at most ``per_language`` texts of each language, chosen by a hash of
-    the text, and at most the ``max_languages`` most frequent languages. An
-    n-gram belongs to a language if at least one in a hundred of its texts has
+    the text. An n-gram belongs to a language if at least one in a hundred of its texts has
     it, or two texts where there are fewer, so that foreign words in a few texts
     do not count. Rows without text or lang are left out.
     """
     labelled = docs.where("text is not null and lang is not null").select("lang", "text")
-    top = [r["lang"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()]
-    languages = sorted(top)
     order = Window.partitionBy("lang").orderBy("h", "text")
     # A hash threshold keeps the ranked rows few even where one language has most of the corpus.
-    counts = {r["lang"]: r["n"] for r in labelled.where(F.col("lang").isin(languages)).groupBy("lang").agg(
-        F.count("*").alias("n")).collect()}
+    counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    languages = sorted(counts)
+    shares = {x: (2.0 * per_language + 100) / n for x, n in counts.items() if n > 2 * per_language + 100}
     share = F.lit(1.0)
-    for language, n in counts.items():
-        share = F.when(F.col("lang") == language, min(1.0, 2.0 * per_language / n + 100 / n)).otherwise(share)
-    drawn = (labelled.where(F.col("lang").isin(languages)).withColumn("h", F.xxhash64("text"))
+    if shares:
+        share = F.coalesce(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")], share)
+    drawn = (labelled.withColumn("h", F.xxhash64("text"))
              .where(F.pmod("h", F.lit(1 << 30)) < share * (1 << 30))
              .withColumn("r", F.row_number().over(order)).where(F.col("r") <= per_language))
     number = {x: i for i, x in enumerate(languages)}
@@ -104,12 +104,13 @@ def fit_languages(docs: DataFrame, per_language: int = 2000, max_languages: int
             for hashes, text in _ngrams(data, offsets):
                 pairs = np.unique(hashes >> np.uint64(64 - _BITS) | text.astype(np.uint64) << np.uint64(_BITS))
                 seen += np.bincount((pairs & np.uint64(size - 1)).astype(np.int64), minlength=size).astype(np.int32)
-        yield pa.RecordBatch.from_pydict({"lang": [key[0].as_py()], "texts": [texts], "seen": [seen.tobytes()]})
+        often = seen >= max(2 if texts > 10 else 1, texts // 100)
+        yield pa.RecordBatch.from_pydict({"lang": [key[0].as_py()], "often": [np.packbits(often).tobytes()]})
 
-    def insert(counted: dict[str, tuple[int, np.ndarray]]):
+    def insert(frequent: dict[str, bytes]):
         def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            texts, seen = counted[key[0].as_py()]
-            often, bits = seen >= max(2 if texts > 10 else 1, texts // 100), np.zeros(size, dtype=bool)
+            often = np.unpackbits(np.frombuffer(frequent[key[0].as_py()], np.uint8)).astype(bool)
+            bits = np.zeros(size, dtype=bool)
             for _, data, offsets in text_slices(batches, "text", _SLICE):
                 for hashes, _ in _ngrams(data, offsets):
                     for entries in _entries(hashes[often[(hashes >> np.uint64(64 - _BITS)).astype(np.int64)]]):
@@ -118,12 +119,12 @@ def fit_languages(docs: DataFrame, per_language: int = 2000, max_languages: int
 
         return run
 
-    counted = {r["lang"]: (r["texts"], np.frombuffer(r["seen"], np.int32)) for r in drawn.select("lang", "text").groupBy(
-        "lang").applyInArrow(learn, "lang string, texts long, seen binary").toLocalIterator()}
-    masks, chance = np.zeros(size, dtype=np.uint32), np.zeros(len(languages))
-    for r in drawn.select("lang", "text").groupBy("lang").applyInArrow(insert(counted), "lang string, bits binary").toLocalIterator():
+    frequent = {r["lang"]: bytes(r["often"]) for r in drawn.select("lang", "text").groupBy(
+        "lang").applyInArrow(learn, "lang string, often binary").toLocalIterator()}
+    masks, chance = np.zeros((-(-len(languages) // 32), size), dtype=np.uint32), np.zeros(len(languages))
+    for r in drawn.select("lang", "text").groupBy("lang").applyInArrow(insert(frequent), "lang string, bits binary").toLocalIterator():
         bits = np.unpackbits(np.frombuffer(r["bits"], np.uint8)).astype(bool)
-        masks[bits] |= np.uint32(1 << number[r["lang"]])
+        masks[number[r["lang"]] // 32, bits] |= np.uint32(1 << number[r["lang"]] % 32)
         chance[number[r["lang"]]] = bits.mean() ** 2
     return LanguageFilters(languages, masks, chance)
 
