@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.llm.chat_format import format_chats, read_chats
+from vigil.llm.dataset_manifest import build_manifest, climbed, digest_text, field_digest
+from vigil.llm.fill_in_middle import draws, fill_in_middle, restored
 from vigil.llm.fingerprints import fingerprint_robustness
 from vigil.llm.language import fit_languages, predicted_language
 from vigil.llm.license_lookup import find_licenses
@@ -100,3 +103,49 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     found = fingerprint_robustness(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), F.hex("fingerprint").alias("fingerprint"),
                         F.hex("edited_fingerprint").alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def filled_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its form for learning to fill gaps, and digests of that and of the text restored from it."""
+    cut = _table(spark, folder, "documents").select("doc_id", fill_in_middle("text", draws("doc_id")).alias("f"))
+    return cut.select("doc_id", "f.n", "f.form", "f.prefix_chars", "f.middle_chars", F.sha2("f.output", 256).alias("output_sha256"),
+                      F.sha2(restored("f.output", "f.form"), 256).alias("restored_sha256"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Per conversation: digests of its turns and of its learned text, both read back from the formatted text.
+
+    A digest takes its whole text in one go, so a conversation's texts meet in one row here.
+    """
+    def said(turns: Column) -> Column:
+        return F.array_join(F.transform(turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+
+    runs = read_chats(format_chats(turns)).select("conv_id", "chars", F.size("turns").alias("n"), F.struct(
+        "run", "state", said(F.col("turns")).alias("said"), F.array_join("learned", "").alias("learned")).alias("r"))
+    whole = runs.groupBy("conv_id").agg(F.sum("n").alias("n_turns"), F.sum("chars").alias("formatted_chars"),
+                                        F.sort_array(F.collect_list("r")).alias("r"))
+    learned = F.array_join("r.learned", "")
+    return whole.select("conv_id", "n_turns", F.sha2(F.array_join("r.said", ""), 256).alias("turns_sha256"),
+                        F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"), "formatted_chars",
+                        F.element_at("r.state", -1).alias("end_state"))
+
+
+def verified_documents(docs: DataFrame) -> DataFrame:
+    """Per document: its proof in a manifest of all documents by language, and whether the document as ``seen`` still fits.
+
+    ``docs`` has the columns of the documents table, and ``seen`` with the number of characters that a reader was given.
+    """
+    folder = shared_folder(docs.sparkSession)
+
+    def digest(n_chars: str) -> Column:
+        return field_digest("doc_id", "source", "lang", n_chars, "text")
+
+    # Most documents are as they were; those are hashed once.
+    same = F.col("seen").eqNullSafe(F.col("n_chars"))
+    rows = docs.select(F.col("doc_id").alias("id"), F.col("lang").alias("group"), digest("n_chars").alias("digest"),
+                       F.when(~same, digest("seen")).alias("other"))
+    manifest = build_manifest(rows.select("id", "group", "digest", F.coalesce("other", "digest").alias("seen")), folder)
+    return climbed(manifest, folder).select(
+        F.col("id").alias("doc_id"), digest_text("leaf").alias("leaf"), digest_text("subroot").alias("subroot"),
+        digest_text(F.lit(manifest.root)).alias("root"), F.sha2(digest_text("proof"), 256).alias("proof_sha256"),
+        digest_text("folded").alias("folded_root"), "verified")
