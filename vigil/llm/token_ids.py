@@ -33,6 +33,8 @@ class WordTokenizer:
         self._ends = np.zeros(1, dtype=np.int64)
 
     def _add(self, words: list[str]) -> None:
+        if not words:
+            return
         plain = self._tokenizer.model.tokenize
         found = [[t.id for t in plain(w)] if w.isascii() and w.isalpha()
                  else self._tokenizer.encode(w, add_special_tokens=False).ids for w in words]
