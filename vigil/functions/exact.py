@@ -14,10 +14,10 @@ finish uses the formulas below.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 from decimal import Decimal
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -96,29 +96,69 @@ def sum_of_squares(value: Column | str) -> Column:
                     F.sum(low * low).cast(BIG_INT).alias("low"))
 
 
+def _zero() -> Column:
+    return F.lit(0).cast(BIG_INT)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _wide(*parts: Column) -> Column:
+    """An integer of any length, as an array: ``parts`` count units of 1, 10**12, 10**24 and so on.
+
+    A part may be as large as a decimal holds, or negative; what exceeds twelve
+    digits is carried on. Three parts are added for the last carries, so two integers
+    made of equally many parts compare by their reversed arrays.
+    """
+    def carry(done: Column, part: Column) -> Column:
+        own = F.pmod(done["over"] + part, F.lit(_HALF).cast(BIG_INT)).cast(BIG_INT)
+        over = ((done["over"] + part - own) / F.lit(_HALF)).cast(BIG_INT)
+        return F.struct(over.alias("over"), F.concat(done["parts"], F.array(own)).alias("parts"))
+
+    none = F.struct(_zero().alias("over"), F.array().cast(f"array<{BIG_INT}>").alias("parts"))
+    return F.aggregate(F.array(*[p.cast(BIG_INT) for p in parts], _zero(), _zero(), _zero()), none, carry)["parts"]
+
+
+def _product(a: Column, b: Column, parts: int = 6) -> list[Column]:
+    """The first parts of the product of two wide integers, not yet carried."""
+    def part(k: int) -> Column:
+        return reduce(Column.__add__, [F.coalesce((F.get(a, F.lit(i)) * F.get(b, F.lit(k - i))).cast(BIG_INT), _zero())
+                                       for i in range(k + 1)])
+
+    return [part(k) for k in range(parts)]
+
+
 def stddev_round2(count: Column, total: Column, squares: Column) -> Column:
     """Sample standard deviation rounded to two decimals, halves away from zero.
 
     ``total`` is the sum of ``count`` :func:`scaled` values and ``squares``
-    their :func:`sum_of_squares`. The result is exact for every value, which
-    takes integers of any length: Python finishes the one row of each group. A
-    single sample has deviation 0; none has a null one.
+    their :func:`sum_of_squares`. The variance can have more digits than a decimal,
+    so it is computed in parts of twelve digits. Below 10**10, its root as a double is
+    at most one hundredth off and is set right by comparing squares; a larger
+    result is as near as a double can be. A single sample has deviation 0; none has a null one.
     """
-    half = _HALF
-
-    def finish(n: pa.Array, total: pa.Array, high: pa.Array, mixed: pa.Array, low: pa.Array) -> pa.Array:
-        found = []
-        for own in zip(*(x.to_pylist() for x in (n, total, high, mixed, low))):
-            if not own[0]:
-                found.append(None)
-                continue
-            n_, t, h, m, w = (int(x) for x in own)
-            spread = n_ * (h * half * half + 2 * m * half + w) - t * t
-            # Hundredths k with (k - 1/2)^2 <= variance < (k + 1/2)^2.
-            found.append((math.isqrt(4 * spread // (max(1, n_ * (n_ - 1)) * SCALE)) + 1) // 2 / 100)
-        return pa.array(found, pa.float64())
-
-    return F.arrow_udf(finish, "double")(count, total.cast(BIG_INT), squares["high"], squares["mixed"], squares["low"])
+    n = count.cast(BIG_INT)
+    pairs = F.greatest(n * (n - 1), F.lit(1)).cast(BIG_INT)
+
+    def at_least(four: Column, k: Column) -> Column:
+        """1 if the deviation is k + 1/2 hundredths or more, else 0."""
+        factors = F.struct(_wide(k * 2 + 1).alias("odd"), _wide(pairs * SCALE).alias("unit"))
+        limit = _let(factors, lambda x: _let(_wide(*_product(x["odd"], x["odd"], 3)), lambda square: _wide(*_product(square, x["unit"]))))
+        return F.when((k < 0) | (F.reverse(four) >= F.reverse(limit)), 1).otherwise(0)
+
+    def root(four: Column) -> Column:
+        """From four times (count * squares - total**2)."""
+        size = reduce(Column.__add__, [F.get(four, F.lit(i)).cast("double") * float(_HALF ** i) for i in range(9)])
+        near = F.round(F.sqrt(size / 4 / pairs.cast("double")) / 100)
+        exact = _let(near.cast(BIG_INT), lambda k: k - 1 + at_least(four, k - 1) + at_least(four, k))
+        return F.when(near < 1e12, exact.cast("double")).otherwise(near) / 100
+
+    sums = F.struct(_wide(squares["low"], squares["mixed"] * 2, squares["high"]).alias("squares"), _wide(F.abs(total)).alias("total"))
+    spread = _let(sums, lambda x: _wide(*[(a - b) * 4 for a, b in zip(
+        _product(x["squares"], F.array(n)), _product(x["total"], x["total"]))]))
+    return F.when(n == 1, 0.0).when(n > 1, _let(spread, root))
 
 
 def shortest_text(value: Column | str) -> Column:
