@@ -1,7 +1,6 @@
 """Replayed and failed micro-batches: a replay changes nothing, a failure commits nothing."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from vigil.plans import sync
 from vigil.plans.store import GraphStore
@@ -18,10 +17,9 @@ def _rows(df):
 def test_replayed_event_batch_changes_nothing(spark, odd, scratch):
     src = Sources(spark, odd)
     store = GraphStore(spark, f"{scratch}/store")
-    with store.transaction():
-        sync.sync_hosts(store, src, AS_OF)
-        sync.sync_items(store, src)
-        sync.sync_triggers(store, src)
+    sync.sync_hosts(store, src, AS_OF)
+    sync.sync_items(store, src)
+    sync.sync_triggers(store, src)
     batch = C.event_stream_rows(src.event_log, src.problem, AS_OF)
     apply = C.event_ingest(store)
     apply(batch, 0)
@@ -30,17 +28,42 @@ def test_replayed_event_batch_changes_nothing(spark, odd, scratch):
     assert {t: _rows(store.table(t)) for t in first} == first
 
 
-def test_failed_batch_commits_nothing(spark, odd, scratch):
+def test_batch_that_failed_half_way_is_completed_by_its_replay(spark, odd, scratch, monkeypatch):
     src = Sources(spark, odd)
-    root = f"{scratch}/store"
-    store = GraphStore(spark, root)
-    sync.graph_sync(store, src, as_of=AS_OF)
-    before = {t: _rows(store.table(t)) for t in ("host", "event", "raised")}
-    with pytest.raises(RuntimeError):
-        with store.transaction():
-            store.upsert("host", store.table("host").withColumn("sync", F.lit(1)).drop("tags"),
-                         ["sync"])
-            raise RuntimeError("lost in the middle of the batch")
-    reopened = GraphStore(spark, root)
-    assert {t: _rows(reopened.table(t)) for t in before} == before
-    assert {t: _rows(store.table(t)) for t in before} == before
+    batch = C.event_stream_rows(src.event_log, src.problem, AS_OF)
+    whole, broken = GraphStore(spark, f"{scratch}/whole"), GraphStore(spark, f"{scratch}/broken")
+    for store in (whole, broken):
+        sync.sync_triggers(store, src)
+    C.event_ingest(whole)(batch, 0)
+
+    def lost(*args):
+        raise RuntimeError("lost in the middle of the batch")
+
+    with monkeypatch.context() as m:
+        m.setattr(broken, "merge_edges", lost)
+        with pytest.raises(RuntimeError):
+            C.event_ingest(broken)(batch, 0)
+    C.event_ingest(GraphStore(spark, broken.root))(batch, 0)
+    for table in ("event", "raised"):
+        assert _rows(broken.table(table)) == _rows(whole.table(table)) != []
+
+
+def test_partial_writers_keep_each_others_columns(spark, scratch):
+    store = GraphStore(spark, f"{scratch}/store")
+    store.upsert("host", spark.createDataFrame([(1, "a", "A", 0)], "hostid long, host string, name string, status int"))
+    store.upsert("host", spark.createDataFrame([(1, {"env": "x"}), (2, {})], "hostid long, tags map<string,string>"))
+    store.upsert("host", spark.createDataFrame([(1, "b", None, 1)], "hostid long, host string, name string, status int"))
+    assert {r.hostid: (r.host, r.name, r.status, r.tags, r.ip) for r in store.table("host").collect()} == {
+        1: ("b", None, 1, {"env": "x"}, None), 2: (None, None, None, {}, None)}
+    with pytest.raises(ValueError):
+        store.upsert("host", spark.createDataFrame([(1, "b")], "hostid long, host string"))
+
+
+def test_edges_show_once_both_nodes_exist(spark, scratch):
+    store = GraphStore(spark, f"{scratch}/store")
+    edge = spark.createDataFrame([(1, 7), (1, 7), (2, 7)], "hostid long, groupid long")
+    store.merge_edges("member_of", edge)
+    assert store.table("member_of").count() == 0
+    store.upsert("group", spark.createDataFrame([(7, "g")], "groupid long, name string"))
+    store.upsert("host", spark.createDataFrame([(1, "a", "A", 0)], "hostid long, host string, name string, status int"))
+    assert [tuple(r) for r in store.table("member_of").collect()] == [(1, 7)]

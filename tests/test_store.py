@@ -70,10 +70,13 @@ def test_sample_table_upsert_and_retention(spark, odd, scratch):
     sync.load_host_samples(store, classified)
     assert store.table("sample").count() == n
     cutoff = T - 7 * 86400
-    store.drop_before("sample", "clock", cutoff)
+    store.drop_before("sample", cutoff)
     kept = store.table("sample")
     assert kept.filter(F.col("clock") < cutoff).count() == 0
-    assert kept.count() == stored.filter(F.col("clock") >= cutoff).count()
+    assert 0 < kept.count() == stored.filter(F.col("clock") >= cutoff).count() < n
+    # rows that come again stay out
+    sync.load_host_samples(store, classified)
+    assert store.table("sample").count() == kept.count()
 
 
 def test_trend_rows_are_stored_and_reloads_change_nothing(spark, odd, scratch):
@@ -91,9 +94,8 @@ def test_trend_rows_are_stored_and_reloads_change_nothing(spark, odd, scratch):
 def test_every_stored_sample_is_linked_from_host_and_item(spark, odd, scratch):
     src = Sources(spark, odd)
     store = GraphStore(spark, f"{scratch}/graph")
-    with store.transaction():
-        sync.sync_hosts(store, src, T)
-        sync.sync_items(store, src)
+    sync.sync_hosts(store, src, T)
+    sync.sync_items(store, src)
     classified = samples_by_class(src.history, src.history_uint, src.host_items, src.hosts,
                                   src.interface, T, 2)
     sync.load_host_samples(store, classified)

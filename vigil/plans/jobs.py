@@ -321,7 +321,7 @@ def sample_retention(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_
     store = GraphStore.fresh(spark, "samples")
     store.upsert("stored_sample", samples.select(
         "itemid", "clock", "ns", "value_kind", "value", "value_uint", utc_day("clock").alias("day")))
-    store.drop_before("stored_sample", "clock", int(as_of - 86400 * horizon_days))
+    store.drop_before("stored_sample", int(as_of - 86400 * horizon_days))
     return store.table("stored_sample").select("itemid", "clock", "ns", "value_kind", "value")
 
 
@@ -441,8 +441,7 @@ def graph_hosts(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF
 def _with_hosts(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF):
     store = GraphStore.fresh(spark)
     src = Sources(spark, source_dir)
-    with store.transaction():
-        sync.sync_hosts(store, src, as_of)
+    sync.sync_hosts(store, src, as_of)
     return store, src
 
 
@@ -531,8 +530,7 @@ def graph_latest_samples(spark: SparkSession, source_dir: str, as_of: int = DEFA
     store, src = _with_hosts(spark, source_dir, as_of)
     sync.sync_items(store, src)
     rows = G.latest_sample_nodes(src.history, src.history_uint, as_of, lookback, limit)
-    store.upsert("sample", rows, ["ns", "sample_key", "value", "value_uint", "value_kind", "ts"],
-                 prefer=sync.SAMPLE_PREFER)
+    store.upsert("sample", rows, ["ns", "sample_key", "value", "value_uint", "value_kind", "ts"])
     items = store.table("item").select("itemid", F.lit(True).alias("_i"))
     return (store.table("sample").join(items, "itemid", "left")
             .select("sample_key", "itemid", "clock", "value", "value_kind",

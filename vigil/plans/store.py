@@ -1,35 +1,30 @@
-"""Keyed node and edge tables of the topology graph, stored as Parquet.
-
-Spark cannot overwrite a path it is reading, and no table format with MERGE
-is assumed, so every write goes to a fresh directory and is committed by
-appending one row per written path to a small manifest table
-(``<root>/_manifest``). A table reads the newest committed path; a
-partitioned table (samples by UTC day, events and their edges by event-id
-range, breach pieces by bucket day) reads the newest committed path of each
-partition, so an upsert rewrites only the partitions its batch touches. Nothing is deleted:
-retention commits a tombstone for a dropped day or a rewritten boundary day.
-
-Upserts follow graph MERGE semantics: rows are matched by key; a matched or
-new key takes the batch's values for the listed properties (NULL included)
-and keeps every other property; keys absent from the batch keep their row.
-With ``prefer`` columns, a batch row replaces a stored one only when its
-``prefer`` tuple is not smaller, so the result does not depend on arrival
-order. Edge merges add each (source, target) pair once, and only when both
-ends exist as nodes.
+"""Keyed node and edge tables of the topology graph, as Parquet folders that only grow.
+
+A write appends the rows of its batch and nothing else, so a small batch costs little
+however much is stored, and any number of executors write at once. Reading reduces the rows
+by key. Graph MERGE semantics follow from the reduction: a key takes the values written last
+and keeps the properties that the last writer did not set; where a table names
+``newest`` columns, the row with the greatest ones wins instead, whenever it arrived.
+A batch that is written twice, or was cut off half-way and comes again,
+leaves the tables as if it had come once.
+
+An edge is stored as it arrives and shows once both its nodes exist, whichever
+comes first. Nothing is deleted: retention stores a horizon, and reads leave out what lies
+before it, whole days without opening their files.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
-from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil.functions.timeutil import utc_day
+
 L, I, S, D = T.LongType(), T.IntegerType(), T.StringType(), T.DoubleType()
 
 
@@ -39,24 +34,32 @@ def _schema(*fields) -> T.StructType:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Key columns, schema, and an optional SQL expression naming each row's partition."""
+    """Key, schema, and what decides between rows of one key.
+
+    ``newest`` columns rank rows before the time of writing does. ``facets``
+    are columns that some writers set without the others (default: all are set together).
+    ``by_day`` tables have a ``day`` column that depends on the key alone; they are stored by it.
+    """
 
     key: tuple[str, ...]
     schema: T.StructType
-    partition: str | None = None
+    newest: tuple[str, ...] = ()
+    facets: tuple[tuple[str, ...], ...] = ()
+    by_day: bool = False
 
+    def values(self) -> list[str]:
+        fixed = (*self.key, "day") if self.by_day else self.key
+        return [f for f in self.schema.fieldNames() if f not in fixed]
 
-# Event ids rise with creation time, so a range of ids holds events of one
-# period together: a batch of new or late events touches few ranges.
-EVENT_RANGE = "floor(eventid / 1000000)"
-# Breach pieces are keyed by hourly bucket; 24 buckets make one UTC day.
-BUCKET_DAY = "floor(bucket / 24)"
+    def parts(self) -> tuple[tuple[str, ...], ...]:
+        return self.facets or (tuple(self.values()),)
 
 
 NODE_TABLES: dict[str, TableSpec] = {
     "host": TableSpec(("hostid",), _schema(
         ("hostid", L), ("host", S), ("name", S), ("status", I), ("status_txt", S), ("ip", S),
-        ("dns", S), ("port", S), ("sync", L), ("tags", T.MapType(S, S)))),
+        ("dns", S), ("port", S), ("sync", L), ("tags", T.MapType(S, S))),
+        facets=(("host", "name", "status"), ("status_txt", "ip", "dns", "port", "sync"), ("tags",))),
     "tag": TableSpec(("tag", "value"), _schema(("tag", S), ("value", S))),
     "group": TableSpec(("groupid",), _schema(("groupid", L), ("name", S))),
     "interface": TableSpec(("interfaceid",), _schema(
@@ -68,36 +71,39 @@ NODE_TABLES: dict[str, TableSpec] = {
         ("triggerid", L), ("description", S), ("priority", I), ("value", I))),
     "event": TableSpec(("eventid",), _schema(
         ("eventid", L), ("triggerid", L), ("clock", L), ("ts", T.TimestampType()), ("value", I),
-        ("severity", I), ("name", S), ("active", T.BooleanType())), partition=EVENT_RANGE),
+        ("severity", I), ("name", S), ("active", T.BooleanType())),
+        # a problem outranks the event that it belongs to
+        newest=("active",), facets=(("triggerid", "clock", "ts", "severity"), ("value",), ("name", "active"))),
     "sample": TableSpec(("itemid", "clock"), _schema(
-        ("itemid", L), ("clock", L), ("ns", I), ("sample_key", S), ("hostid", L), ("host", S),
+        ("itemid", L), ("clock", L), ("ns", I), ("tie", I), ("sample_key", S), ("hostid", L), ("host", S),
         ("item_name", S), ("units", S), ("metric_class", S), ("value_kind", S), ("value", D),
         ("value_uint", T.DecimalType(20, 0)), ("ts", T.TimestampType()), ("day", T.DateType())),
-        partition="day"),
+        newest=("ns", "tie", "value_kind"),
+        facets=(("ns", "tie", "sample_key", "value_kind", "value", "value_uint", "ts"),
+                ("hostid", "host", "item_name", "units", "metric_class")), by_day=True),
     # Every classified sample, also those that share an item and a clock.
     "stored_sample": TableSpec(("itemid", "clock", "ns", "value_kind"), _schema(
         ("itemid", L), ("clock", L), ("ns", I), ("value_kind", S), ("value", D),
-        ("value_uint", T.DecimalType(20, 0)), ("day", T.DateType())), partition="day"),
+        ("value_uint", T.DecimalType(20, 0)), ("day", T.DateType())), by_day=True),
     # Tables that hold the state of continuous jobs.
     "problem_event": TableSpec(("eventid",), _schema(
         ("eventid", L), ("objectid", L), ("clock", L), ("severity", I), ("hour", L),
-        ("day", T.DateType())), partition="day"),
+        ("day", T.DateType())), by_day=True),
     "event_rate": TableSpec(("hour", "severity"), _schema(
         ("hour", L), ("severity", I), ("problems", L), ("triggers", L))),
     "cpu_sample": TableSpec(("itemid", "clock", "ns"), _schema(
         ("itemid", L), ("clock", L), ("ns", I), ("host", S), ("value", D), ("bucket", L),
-        ("day", T.DateType())), partition="day"),
-    "breach_piece": TableSpec(("itemid", "bucket", "grp"), _schema(
-        ("itemid", L), ("bucket", L), ("grp", L), ("start_clock", L), ("end_clock", L),
-        ("samples", L), ("max_value", D), ("nb", L)), partition=BUCKET_DAY),
+        ("day", T.DateType())), by_day=True),
     "latest_sample": TableSpec(("itemid",), _schema(
         ("itemid", L), ("clock", L), ("ns", I), ("tie", I), ("value", D),
-        ("value_uint", T.DecimalType(20, 0)), ("value_kind", S))),
+        ("value_uint", T.DecimalType(20, 0)), ("value_kind", S)), newest=("clock", "ns", "tie")),
     "item_trend": TableSpec(("itemid", "value_kind", "hour"), _schema(
         ("itemid", L), ("value_kind", S), ("hour", T.TimestampType()), ("num", L),
-        ("value_min", D), ("value_avg", D), ("value_max", D)), partition="floor(unix_seconds(hour) / 86400)"),
+        ("value_min", D), ("value_avg", D), ("value_max", D))),
+    # One row per hour of an item: its calm samples, and its runs above the threshold.
     "breach_bucket": TableSpec(("itemid", "bucket"), _schema(
-        ("itemid", L), ("bucket", L), ("nb", L)), partition=BUCKET_DAY),
+        ("itemid", L), ("bucket", L), ("nb", L), ("runs", T.ArrayType(_schema(
+            ("grp", L), ("start_clock", L), ("end_clock", L), ("samples", L), ("max_value", D)))))),
 }
 
 # Edge tables: (source node table, source key), (target node table, target key).
@@ -111,16 +117,10 @@ EDGE_TABLES: dict[str, tuple[tuple[str, tuple[str, ...]], tuple[str, tuple[str,
     "raised": (("trigger", ("triggerid",)), ("event", ("eventid",))),
 }
 
-# Partitioned edge tables, by the same rule as their target nodes.
-EDGE_PARTITIONS = {"raised": EVENT_RANGE}
-
 NODE_LABELS = {"host": "Host", "group": "Group", "interface": "Interface", "tag": "Tag",
                "template": "Template", "item": "Item", "trigger": "Trigger", "event": "Event",
                "sample": "Sample"}
 
-_MANIFEST_SCHEMA = _schema(("table", S), ("part", S), ("path", S), ("committed", L),
-                           ("seq", S))
-
 
 def edge_schema(name: str) -> T.StructType:
     (src, skey), (dst, dkey) = EDGE_TABLES[name]
@@ -142,273 +142,123 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 class GraphStore:
-    """Node and edge tables under one root directory."""
+    """Node and edge tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._entries: list | None = None
-        self._pending: list | None = None
 
     @classmethod
-    def fresh(cls, spark: SparkSession, name: str = "graph") -> "GraphStore":
+    def fresh(cls, spark: SparkSession, name: str = "graph") -> GraphStore:
         """An empty store in a new folder under the session's checkpoint directory."""
         return cls(spark, f"{checkpoint_root(spark)}/vigil-{name}-{uuid.uuid4().hex}")
 
-    # -- manifest -----------------------------------------------------------------
-    def _manifest(self) -> list:
-        """Committed entries; read once, then kept current by this store's own commits."""
-        if self._entries is None:
-            path = f"{self.root}/_manifest"
-            try:
-                df = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(path)
-                self._entries = [r.asDict() for r in df.collect()]
-            except Exception as exc:  # nothing committed yet
-                if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                    self._entries = []
-                else:
-                    raise
-        return self._entries
-
-    def _commit(self, table: str, entries: list[tuple[str | None, str | None]]) -> None:
-        now = time.time_ns()
-        seq = f"{now:020d}-{uuid.uuid4().hex}"
-        rows = [(table, part, path, now, seq) for part, path in entries]
-        if self._pending is not None:
-            self._pending.extend(rows)
-        else:
-            self._write_manifest(rows)
-        self._manifest().extend(dict(zip(_MANIFEST_SCHEMA.fieldNames(), r)) for r in rows)
-
-    def _write_manifest(self, rows: list[tuple]) -> None:
-        if rows:
-            (self.spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1)
-             .write.mode("append").parquet(f"{self.root}/_manifest"))
-
-    @contextmanager
-    def transaction(self):
-        """Commit every write made inside the block together, in one manifest file.
-
-        Writes inside the block read each other's results; readers elsewhere
-        see all of them or none. If the block fails, nothing is committed and
-        the written folders stay unreferenced.
-        """
-        if self._pending is not None:
-            yield self
-            return
-        self._pending = []
-        try:
-            yield self
-            pending, self._pending = self._pending, None
-            self._write_manifest(pending)
-        except BaseException:
-            self._pending = None
-            self._entries = None
-            raise
-
-    def _current_paths(self, table: str, parts: set[str] | None = None) -> list[str]:
-        latest: dict[str | None, tuple[str, str | None]] = {}
-        for row in self._manifest():
-            if row["table"] != table:
-                continue
-            if parts is not None and row["part"] not in parts:
-                continue
-            seen = latest.get(row["part"])
-            if seen is None or row["seq"] > seen[0]:
-                latest[row["part"]] = (row["seq"], row["path"])
-        return sorted(path for _, path in latest.values() if path is not None)
-
     def checkpoint(self, name: str) -> str:
         """Checkpoint folder of a continuous job that writes into this store."""
         return f"{self.root}/_checkpoints/{name}"
 
+    # -- reads --------------------------------------------------------------------
+    def _rows(self, table: str, schema: T.StructType) -> DataFrame | None:
+        """All appended rows of a table; None if there was no write yet."""
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{table}")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc):
+                return None
+            raise
+
     def has(self, table: str) -> bool:
-        """Whether ``table`` has ever been committed."""
-        return any(row["table"] == table for row in self._manifest())
+        """Whether anything was ever written to ``table``."""
+        return self._rows(table, _schema(("day", S))) is not None
 
-    # -- reads --------------------------------------------------------------------
-    def _spec_schema(self, table: str) -> T.StructType:
-        if table in NODE_TABLES:
-            return NODE_TABLES[table].schema
-        return edge_schema(table)
-
-    @staticmethod
-    def _partition_of(table: str) -> str | None:
-        if table in NODE_TABLES:
-            return NODE_TABLES[table].partition
-        return EDGE_PARTITIONS.get(table)
-
-    @staticmethod
-    def _parts(df: DataFrame, expr: str) -> list[str]:
-        """Distinct partition names of ``df`` (a short list, collected to plan the write)."""
-        return sorted(str(r[0]) for r in
-                      df.select(F.expr(expr).cast("string")).distinct().collect())
-
-    def table(self, table: str, parts: set[str] | None = None) -> DataFrame:
-        """The current rows of a node or edge table (empty with its schema if never written)."""
-        schema = self._spec_schema(table)
-        paths = self._current_paths(table, parts)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+    def table(self, table: str, where: Column | None = None) -> DataFrame:
+        """The current rows of a node or edge table (empty with its schema if never written).
 
-    # -- writes -------------------------------------------------------------------
-    def _new_dir(self, table: str) -> str:
-        return f"{self.root}/{table}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Commit ``rows`` as the whole new content of an unpartitioned table."""
-        schema = self._spec_schema(table)
-        path = self._new_dir(table)
-        rows.select([F.col(f.name).cast(f.dataType) for f in schema.fields]) \
-            .write.parquet(path)
-        self._commit(table, [(None, path)])
-
-    def replace_parts(self, table: str, rows: DataFrame, parts: list[str],
-                      empty: set[str] = frozenset()) -> None:
-        """Commit ``rows`` as the new content of the listed partitions.
-
-        Every listed partition must hold rows, except those named in
-        ``empty``, which are committed as empty (a tombstone).
+        ``where`` may name key columns and ``day``; it reaches the scan.
         """
-        schema = self._spec_schema(table)
-        path = self._new_dir(table)
-        out = (rows.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
-               .withColumn("part", F.expr(self._partition_of(table)).cast("string")))
-        # gather each partition into few files; adaptive execution still splits a large one
-        out.hint("rebalance", "part").write.partitionBy("part").parquet(path)
-        entries = [(p, None if p in empty else f"{path}/part={p}") for p in parts]
-        self._commit(table, entries)
-
-    def upsert(self, table: str, batch: DataFrame, columns: list[str] | None = None,
-               prefer: list[str] | None = None) -> None:
-        """Insert or update nodes by key; only ``columns`` change (default: all in the batch)."""
+        if table in EDGE_TABLES:
+            return self._edges(table)
         spec = NODE_TABLES[table]
-        key = list(spec.key)
-        cols = list(columns) if columns else [c for c in batch.columns if c not in key]
-        if spec.partition is not None:
-            if spec.partition in spec.schema.fieldNames() and spec.partition not in cols:
-                cols.append(spec.partition)
-            # the batch is read twice (its partitions, then the merge): compute it once
-            batch = batch.persist()
-            try:
-                parts = self._parts(batch, spec.partition)
-                if not parts:
-                    return
-                old = self.table(table, set(parts))
-                self.replace_parts(table, _merge(old, batch, key, cols, prefer, spec.schema),
-                                   parts)
-            finally:
-                batch.unpersist()
+        rows = self._rows(table, _stored_schema(spec))
+        if rows is None:
+            return self.spark.createDataFrame([], spec.schema)
+        cutoff = self._horizon(table) if spec.by_day else None
+        if cutoff is not None:
+            rows = rows.where((F.col("day") >= utc_day(F.lit(cutoff))) & (F.col("clock") >= cutoff))
+        if where is not None:
+            rows = rows.where(where)
+        return _current(rows, spec)
+
+    def _edges(self, table: str) -> DataFrame:
+        """Distinct edges whose two nodes exist."""
+        found = self._rows(table, edge_schema(table))
+        if found is None:
+            return self.spark.createDataFrame([], edge_schema(table))
+        for node, key in EDGE_TABLES[table]:
+            ends = self._rows(node, NODE_TABLES[node].schema)
+            if ends is None:
+                return self.spark.createDataFrame([], edge_schema(table))
+            found = found.join(ends.select(*key), list(key), "left_semi")
+        return found.select(*edge_schema(table).fieldNames()).distinct()
+
+    # -- writes -------------------------------------------------------------------
+    def _append(self, table: str, rows: DataFrame, by_day: bool = False) -> None:
+        if by_day:
+            # gather each day into few files; adaptive execution still splits a large one
+            rows.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(f"{self.root}/{table}")
         else:
-            self.replace(table, _merge(self.table(table), batch, key, cols, prefer, spec.schema))
+            rows.write.mode("append").parquet(f"{self.root}/{table}")
 
-    def fold(self, table: str, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that ``batch`` touches with ``reduce`` of their rows and its own.
+    def upsert(self, table: str, batch: DataFrame, columns: list[str] | None = None) -> None:
+        """Insert or update nodes by key; only ``columns`` change (default: all in the batch).
 
-        ``reduce`` gets both together, with a column ``is_new`` that tells them
-        apart, and must keep every key.
-        """
-        batch = batch.persist()
-        try:
-            parts = self._parts(batch, self._partition_of(table))
-            if parts:
-                old = self.table(table, set(parts)).withColumn("is_new", F.lit(False))
-                rows = old.unionByName(batch.withColumn("is_new", F.lit(True)))
-                self.replace_parts(table, reduce(rows), parts)
-        finally:
-            batch.unpersist()
-
-    def replace_keys(self, table: str, rows: DataFrame, keys: DataFrame) -> None:
-        """Replace every stored row whose ``keys`` columns match a row of ``keys`` with ``rows``.
-
-        Stored rows under other keys stay; ``rows`` may hold any number of
-        rows per key, including none.
+        ``columns`` are one or more whole facets of the table.
         """
-        on = keys.columns
-        names = self._spec_schema(table).fieldNames()
-        expr = self._partition_of(table)
-        if expr is None:
-            kept = self.table(table).join(keys.distinct(), on, "left_anti")
-            self.replace(table, kept.unionByName(rows.select(*names)))
-            return
-        parts = self._parts(keys, expr)
-        if not parts:
-            return
-        kept = self.table(table, set(parts)).join(keys.distinct(), on, "left_anti")
-        out = kept.unionByName(rows.select(*names)).persist()
-        try:
-            present = set(self._parts(out, expr))
-            self.replace_parts(table, out, parts, set(parts) - present)
-        finally:
-            out.unpersist()
+        spec = NODE_TABLES[table]
+        given = set(batch.columns if columns is None else columns) - {*spec.key, "day"}
+        facets = sum(1 << i for i, f in enumerate(spec.parts()) if given & set(f))
+        split = [f for f in spec.parts() if given & set(f) and not given >= set(f) - {"tie"}]
+        if split:
+            raise ValueError(f"{table}: {split[0]} are written together")
+        kept = {*spec.key, *given} | ({"day"} if spec.by_day else set())
+        rows = batch.select(*[(F.col(f.name) if f.name in kept and f.name in batch.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                              for f in spec.schema.fields],
+                            F.lit(time.time_ns()).alias(_WRITTEN), F.lit(facets).alias(_FACETS))
+        self._append(table, rows, spec.by_day)
 
     def merge_edges(self, table: str, edges: DataFrame) -> None:
-        """Add each edge once, only where both end nodes exist; old edges stay."""
-        (src, skey), (dst, dkey) = EDGE_TABLES[table]
-        cols = list(skey) + list(dkey)
-        new = (edges.select(*cols)
-               .join(self.table(src).select(*skey), list(skey), "left_semi")
-               .join(self.table(dst).select(*dkey), list(dkey), "left_semi"))
-        expr = self._partition_of(table)
-        if expr is None:
-            self.replace(table, self.table(table).select(*cols).unionByName(new).distinct())
-            return
-        new = new.persist()
-        try:
-            parts = self._parts(new, expr)
-            if parts:
-                old = self.table(table, set(parts)).select(*cols)
-                self.replace_parts(table, old.unionByName(new).distinct(), parts)
-        finally:
-            new.unpersist()
-
-    def drop_before(self, table: str, column: str, cutoff: int) -> None:
-        """Remove rows with ``column < cutoff`` from a day-partitioned table.
-
-        Days wholly before the cutoff get a tombstone; the day holding the
-        cutoff is rewritten; later days are not touched.
+        """Add edges; one that is there already, or has no node at an end, changes nothing."""
+        self._append(table, edges.select(*edge_schema(table).fieldNames()))
+
+    # -- retention ----------------------------------------------------------------
+    def drop_before(self, table: str, cutoff: int) -> None:
+        """Leave out rows with ``clock < cutoff`` from now on, also those written later.
+
+        Their files stay until the storage expires them.
         """
-        entries = self._current_entries(table)
-        cutoff_day = F.date_from_unix_date(F.floor(F.lit(cutoff) / F.lit(86400)).cast("int"))
-        boundary = self.spark.range(1).select(cutoff_day.cast("string")).first()[0]
-        old_days = [p for p in entries if p < boundary]
-        if old_days:
-            self._commit(table, [(p, None) for p in old_days])
-        if boundary in entries:
-            kept = self.table(table, {boundary}).filter(F.col(column) >= F.lit(cutoff))
-            empty = set() if kept.limit(1).count() else {boundary}
-            self.replace_parts(table, kept, [boundary], empty)
-
-    def _current_entries(self, table: str) -> set[str]:
-        latest: dict[str, tuple[str, str | None]] = {}
-        for row in self._manifest():
-            if row["table"] == table:
-                seen = latest.get(row["part"])
-                if seen is None or row["seq"] > seen[0]:
-                    latest[row["part"]] = (row["seq"], row["path"])
-        return {p for p, (_, path) in latest.items() if path is not None and p is not None}
-
-
-def _merge(old: DataFrame, batch: DataFrame, key: list[str], columns: list[str],
-           prefer: list[str] | None, schema: T.StructType) -> DataFrame:
-    b = batch.select(*key, *[F.col(c).alias(f"_n_{c}") for c in columns]).withColumn(
-        "_in_batch", F.lit(True))
-    o = old.select(*key, *[F.col(f.name).alias(f"_o_{f.name}") for f in schema.fields
-                           if f.name not in key]).withColumn("_in_store", F.lit(True))
-    joined = o.join(b, key, "full")
-    take = F.col("_in_batch").isNotNull()
-    if prefer:
-        newer = F.struct(*[F.col(f"_n_{c}") for c in prefer]) >= F.struct(
-            *[F.col(f"_o_{c}") for c in prefer])
-        take = take & (F.col("_in_store").isNull() | newer)
-    out = []
-    for f in schema.fields:
-        if f.name in key:
-            out.append(F.col(f.name))
-        elif f.name in columns:
-            out.append(F.when(take, F.col(f"_n_{f.name}")).otherwise(F.col(f"_o_{f.name}"))
-                       .cast(f.dataType).alias(f.name))
-        else:
-            out.append(F.col(f"_o_{f.name}").cast(f.dataType).alias(f.name))
-    return joined.select(*out)
+        row = self.spark.range(1).select(F.lit(table).alias("table"), F.lit(int(cutoff)).cast("long").alias("cutoff"))
+        self._append("_horizon", row)
+
+    def _horizon(self, table: str) -> int | None:
+        rows = self._rows("_horizon", _schema(("table", S), ("cutoff", L)))
+        return None if rows is None else rows.where(F.col("table") == table).agg(F.max("cutoff")).first()[0]
+
+
+_WRITTEN, _FACETS = "_written", "_facets"
+
+
+def _stored_schema(spec: TableSpec) -> T.StructType:
+    return T.StructType([*spec.schema.fields, T.StructField(_WRITTEN, L), T.StructField(_FACETS, I)])
+
+
+def _current(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per key: of each facet, the values that rank highest among the rows that set it."""
+    fixed = [*spec.key, "day"] if spec.by_day else list(spec.key)
+    if not spec.values():
+        return rows.select(*fixed).distinct()
+    order = F.struct(*spec.newest, _WRITTEN) if spec.newest else F.col(_WRITTEN)
+    parts = spec.parts()
+    best = rows.groupBy(*fixed).agg(*[
+        F.max_by(F.struct(*facet), order if len(parts) == 1 else F.when(F.col(_FACETS).bitwiseAND(1 << i) != 0, order)).alias(f"_{i}")
+        for i, facet in enumerate(parts)])
+    return best.select(*fixed, *[f"_{i}.*" for i in range(len(parts))]).select(*spec.schema.fieldNames())

@@ -18,8 +18,6 @@ from vigil.operators.samples import samples_by_class
 from vigil.plans.store import NODE_LABELS, GraphStore
 from vigil.sources.reader import Sources
 
-SAMPLE_PREFER = ["ns", "value_kind"]
-
 
 def sync_hosts(store: GraphStore, src: Sources, as_of: int) -> None:
     store.upsert("host", G.graph_host_rows(src.hosts, src.interface, as_of), G.HOST_COLUMNS)
@@ -77,8 +75,7 @@ def sync_latest_samples(store: GraphStore, src: Sources, as_of: int,
                         limit: int | None = 1000) -> None:
     """Upsert the newest recent sample of each item, of the ``limit`` lowest item ids per table (None: all)."""
     rows = G.latest_sample_nodes(src.history, src.history_uint, as_of, limit=limit)
-    store.upsert("sample", rows, ["ns", "sample_key", "value", "value_uint", "value_kind", "ts"],
-                 prefer=SAMPLE_PREFER)
+    store.upsert("sample", rows, ["ns", "sample_key", "value", "value_uint", "value_kind", "ts"])
 
 
 def load_host_samples(store: GraphStore, classified: DataFrame) -> None:
@@ -86,8 +83,7 @@ def load_host_samples(store: GraphStore, classified: DataFrame) -> None:
     rows = G.host_sample_nodes(classified)
     store.upsert("sample", rows,
                  ["ns", "sample_key", "hostid", "host", "item_name", "units", "metric_class",
-                  "value_kind", "value", "value_uint", "ts"],
-                 prefer=SAMPLE_PREFER)
+                  "value_kind", "value", "value_uint", "ts"])
 
 
 def graph_sync(store: GraphStore, src: Sources, as_of: int = DEFAULT_AS_OF,
@@ -98,31 +94,29 @@ def graph_sync(store: GraphStore, src: Sources, as_of: int = DEFAULT_AS_OF,
     ``event_limit`` and ``sample_limit`` (items per sample table) may be None for no limit.
     """
     since = as_of - WEEK if since is None else since
-    with store.transaction():
-        sync_hosts(store, src, as_of)
-        sync_tags(store, src)
-        sync_groups(store, src)
-        sync_interfaces(store, src)
-        sync_templates(store, src)
-        sync_items(store, src)
-        sync_triggers(store, src)
-        sync_events(store, G.event_nodes(src.event_log, since, event_limit))
-        sync_problems(store, G.problem_overlay_rows(src.problem))
-        if with_samples:
-            sync_latest_samples(store, src, as_of, sample_limit)
+    sync_hosts(store, src, as_of)
+    sync_tags(store, src)
+    sync_groups(store, src)
+    sync_interfaces(store, src)
+    sync_templates(store, src)
+    sync_items(store, src)
+    sync_triggers(store, src)
+    sync_events(store, G.event_nodes(src.event_log, since, event_limit))
+    sync_problems(store, G.problem_overlay_rows(src.problem))
+    if with_samples:
+        sync_latest_samples(store, src, as_of, sample_limit)
     return store.table("host").drop("tags")
 
 
 def bulk_inventory_load(store: GraphStore, src: Sources) -> DataFrame:
     """Bulk load of plain groups, real hosts, memberships, interfaces and tag maps."""
-    with store.transaction():
-        store.upsert("group", G.bulk_group_rows(src.hstgrp))
-        store.upsert("host", G.bulk_host_rows(src.hosts), ["host", "name", "status"])
-        store.merge_edges("member_of", G.membership_edges(src.hosts_groups))
-        interfaces = G.bulk_interface_rows(src.interface, G.bulk_host_rows(src.hosts))
-        store.upsert("interface", interfaces.drop("hostid"))
-        store.merge_edges("has_interface", interfaces.select("hostid", "interfaceid"))
-        store.upsert("host", G.bulk_tag_maps(src.hosts, src.host_tag), ["tags"])
+    store.upsert("group", G.bulk_group_rows(src.hstgrp))
+    store.upsert("host", G.bulk_host_rows(src.hosts), ["host", "name", "status"])
+    store.merge_edges("member_of", G.membership_edges(src.hosts_groups))
+    interfaces = G.bulk_interface_rows(src.interface, G.bulk_host_rows(src.hosts))
+    store.upsert("interface", interfaces.drop("hostid"))
+    store.merge_edges("has_interface", interfaces.select("hostid", "interfaceid"))
+    store.upsert("host", G.bulk_tag_maps(src.hosts, src.host_tag), ["tags"])
     return census(store, ["host", "group", "interface"], ["member_of", "has_interface"])
 
 
