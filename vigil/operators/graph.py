@@ -22,7 +22,6 @@ from vigil.operators.extracts import (
     latest_per_kind,
     real_hosts,
     trigger_events_since,
-    trigger_hosts,
 )
 from vigil.operators.samples import stored_samples
 
@@ -75,15 +74,6 @@ def item_nodes(host_items: DataFrame) -> DataFrame:
                                            "units")
 
 
-def trigger_nodes_and_links(triggers: DataFrame, trigger_functions: DataFrame,
-                            host_items: DataFrame, hosts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Trigger nodes (one per trigger) and (hostid, triggerid) links through item functions."""
-    th = trigger_hosts(triggers, trigger_functions, host_items, hosts)
-    nodes = (th.select("triggerid", "description", "priority", "value")
-             .dropDuplicates(["triggerid"]))
-    return nodes, th.select("hostid", "triggerid")
-
-
 def event_nodes(event_log: DataFrame, since: int | None = DEFAULT_SINCE,
                 limit: int | None = 2000) -> DataFrame:
     """Event rows of the capped recent trigger events: eventid, triggerid, clock, ts, value, severity."""

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil import DEFAULT_AS_OF
-from vigil.functions.timeutil import WEEK, utc_day
-from vigil.operators import audits, extracts, inventory, reports, rules
+from vigil.functions.timeutil import DAY, WEEK, utc_day
+from vigil.operators import audits, extracts, inventory, reports, rules, timeline
 from vigil.operators import graph as G
 from vigil.operators.samples import raw_samples
 from vigil.operators.samples import samples_by_class as _samples_by_class
@@ -383,6 +383,19 @@ def silent_items(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_O
                                   stale_seconds)
 
 
+def problem_context(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every problem a trigger raised, the value that each of its items had at that moment."""
+    s = Sources(spark, source_dir)
+    return timeline.problem_context(s.event_log, s.trigger_functions, s.host_items, s.hosts,
+                                    raw_samples(s.history, s.history_uint))
+
+
+def sample_gaps(spark: SparkSession, source_dir: str, factor: float = 1.5) -> DataFrame:
+    """Missed polls: per item, intervals between samples longer than ``factor`` times its median one."""
+    s = Sources(spark, source_dir)
+    return timeline.sample_gaps(s.history.select("itemid", "clock").unionByName(s.history_uint.select("itemid", "clock")), factor)
+
+
 # -- audits --------------------------------------------------------------------------
 
 def key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -560,6 +573,28 @@ def graph_sync(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF,
                            event_limit, sample_limit)
 
 
+# Four daily refreshes, the last one at the reporting time.
+DEFAULT_CYCLES = tuple(DEFAULT_AS_OF - DAY * days for days in (3, 2, 1, 0))
+
+
+def graph_refresh(spark: SparkSession, source_dir: str, cycles: tuple[int, ...] = DEFAULT_CYCLES,
+                  backfill: int = WEEK, store: GraphStore | None = None) -> DataFrame:
+    """Refresh one stored graph at each of ``cycles`` (rising epoch seconds) and report what each one added.
+
+    A cycle sees the events and problems up to its time, the last one all of them.
+    Passing the same ``store`` again goes on from what it holds.
+    """
+    store = store if store is not None else GraphStore.fresh(spark)
+    src, report = Sources(spark, source_dir), []
+    before = sync.event_counts(store)[0]
+    for cycle in cycles:
+        sync.refresh_cycle(store, src, cycle, cycles[0] - backfill, None if cycle == cycles[-1] else cycle)
+        nodes, active, raised = sync.event_counts(store)
+        report.append((cycle, nodes - before, nodes, active, raised))
+        before = nodes
+    return spark.createDataFrame(report, "cycle long, added long, event_nodes long, active_nodes long, raised_edges long")
+
+
 def node_census(spark: SparkSession, source_dir: str) -> DataFrame:
     """Node counts of hosts, groups and interfaces after one sync."""
     store = GraphStore.fresh(spark)

@@ -18,6 +18,7 @@ from __future__ import annotations
 import time
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,11 +143,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 class GraphStore:
-    """Node and edge tables under one root folder."""
+    """Node and edge tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``only_changes``, a write first leaves out rows that the table holds already. That takes a
+    join with the stored rows, and pays where most of a batch is known, as in a repeated refresh.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, only_changes: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.only_changes = only_changes
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "graph") -> GraphStore:
@@ -220,6 +226,8 @@ class GraphStore:
         split = [f for f in spec.parts() if given & set(f) and not given >= set(f) - {"tie"}]
         if split:
             raise ValueError(f"{table}: {split[0]} are written together")
+        if self.only_changes and self.has(table):
+            batch = _unlike(batch, self.table(table), [*spec.key, *[c for c in spec.values() if c in given]])
         kept = {*spec.key, *given} | ({"day"} if spec.by_day else set())
         rows = batch.select(*[(F.col(f.name) if f.name in kept and f.name in batch.columns else F.lit(None)).cast(f.dataType).alias(f.name)
                               for f in spec.schema.fields],
@@ -228,7 +236,9 @@ class GraphStore:
 
     def merge_edges(self, table: str, edges: DataFrame) -> None:
         """Add edges; one that is there already, or has no node at an end, changes nothing."""
-        self._append(table, edges.select(*edge_schema(table).fieldNames()))
+        edges = edges.select(*edge_schema(table).fieldNames())
+        stored = self._rows(table, edge_schema(table)) if self.only_changes else None
+        self._append(table, edges if stored is None else _unlike(edges, stored, edges.columns).distinct())
 
     # -- retention ----------------------------------------------------------------
     def drop_before(self, table: str, cutoff: int) -> None:
@@ -247,6 +257,13 @@ class GraphStore:
 _WRITTEN, _FACETS = "_written", "_facets"
 
 
+def _unlike(rows: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of which ``stored`` has no equal in ``columns``."""
+    known = stored.select(*[F.col(c).alias(f"_known_{c}") for c in columns])
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_known_{c}")) for c in columns])
+    return rows.join(known, same, "left_anti")
+
+
 def _stored_schema(spec: TableSpec) -> T.StructType:
     return T.StructType([*spec.schema.fields, T.StructField(_WRITTEN, L), T.StructField(_FACETS, I)])
 

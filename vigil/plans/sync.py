@@ -1,19 +1,22 @@
 """Graph refresh, bulk inventory load and sample loads as stored-table jobs.
 
-Each step is one upsert or edge merge on a :class:`GraphStore`. Parents are
-written before the edges that need them, so every edge finds both ends; a
+Each step is one upsert or edge merge on a :class:`GraphStore`, which shows
+an edge once both its ends are there; a
 replay with the same inputs leaves every table as it was, apart from the
 hosts' sync stamp.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil import DEFAULT_AS_OF
 from vigil.functions.timeutil import WEEK
 from vigil.operators import graph as G
+from vigil.operators.extracts import trigger_hosts
 from vigil.operators.samples import samples_by_class
 from vigil.plans.store import NODE_LABELS, GraphStore
 from vigil.sources.reader import Sources
@@ -53,10 +56,21 @@ def sync_items(store: GraphStore, src: Sources) -> None:
 
 
 def sync_triggers(store: GraphStore, src: Sources) -> None:
-    nodes, links = G.trigger_nodes_and_links(src.triggers, src.trigger_functions,
-                                             src.host_items, src.hosts)
-    store.upsert("trigger", nodes)
-    store.merge_edges("has_trigger", links)
+    reached = trigger_hosts(src.triggers, src.trigger_functions, src.host_items, src.hosts).persist()
+    try:
+        store.upsert("trigger", reached.dropDuplicates(["triggerid"]).select("triggerid", "description", "priority", "value"))
+        store.merge_edges("has_trigger", reached)
+    finally:
+        reached.unpersist()
+
+
+def sync_inventory(store: GraphStore, src: Sources, as_of: int) -> None:
+    """Hosts and all that belongs to them. The tables do not depend on each other, so they are written side by side."""
+    sync_hosts(store, src, as_of)
+    steps = (sync_tags, sync_groups, sync_interfaces, sync_templates, sync_items, sync_triggers)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for done in [pool.submit(step, store, src) for step in steps]:
+            done.result()
 
 
 def sync_events(store: GraphStore, events: DataFrame) -> None:
@@ -94,13 +108,7 @@ def graph_sync(store: GraphStore, src: Sources, as_of: int = DEFAULT_AS_OF,
     ``event_limit`` and ``sample_limit`` (items per sample table) may be None for no limit.
     """
     since = as_of - WEEK if since is None else since
-    sync_hosts(store, src, as_of)
-    sync_tags(store, src)
-    sync_groups(store, src)
-    sync_interfaces(store, src)
-    sync_templates(store, src)
-    sync_items(store, src)
-    sync_triggers(store, src)
+    sync_inventory(store, src, as_of)
     sync_events(store, G.event_nodes(src.event_log, since, event_limit))
     sync_problems(store, G.problem_overlay_rows(src.problem))
     if with_samples:
@@ -108,6 +116,27 @@ def graph_sync(store: GraphStore, src: Sources, as_of: int = DEFAULT_AS_OF,
     return store.table("host").drop("tags")
 
 
+def refresh_cycle(store: GraphStore, src: Sources, cycle: int, since: int, latest: int | None) -> None:
+    """Bring an existing graph up to date with all events after ``since`` and all problems, up to ``latest``.
+
+    Stored events are recognised by their id, not by a time up to which everything
+    was read, so an event that arrives late is not missed. Only rows that are new or changed are written,
+    apart from hosts, which carry the time of the cycle.
+    """
+    store = GraphStore(store.spark, store.root, only_changes=True)
+    sync_inventory(store, src, cycle)
+    seen = F.lit(True) if latest is None else F.col("clock") <= latest
+    ingested = store.table("event").where("value IS NOT NULL").select("eventid")
+    sync_events(store, G.event_nodes(src.event_log.where(seen), since, None).join(ingested, "eventid", "left_anti"))
+    sync_problems(store, G.problem_overlay_rows(src.problem.where(seen)))
+
+
+def event_counts(store: GraphStore) -> tuple[int, int, int]:
+    """Stored event nodes, those with an open or recent problem, and edges from triggers to events."""
+    nodes, active = store.table("event").agg(F.count(F.lit(1)), F.count_if("active")).first()
+    return nodes, active, store.table("raised").count()
+
+
 def bulk_inventory_load(store: GraphStore, src: Sources) -> DataFrame:
     """Bulk load of plain groups, real hosts, memberships, interfaces and tag maps."""
     store.upsert("group", G.bulk_group_rows(src.hstgrp))
