@@ -95,6 +95,13 @@ NODE_TABLES: dict[str, TableSpec] = {
     "cpu_sample": TableSpec(("itemid", "clock", "ns"), _schema(
         ("itemid", L), ("clock", L), ("ns", I), ("host", S), ("value", D), ("bucket", L),
         ("day", T.DateType())), by_day=True),
+    # Percent samples that alerts are judged by, and one row per hour of an item with what they say.
+    "alert_sample": TableSpec(("itemid", "clock", "ns", "tie"), _schema(
+        ("itemid", L), ("clock", L), ("ns", I), ("tie", I), ("value", D), ("excess", D), ("day", T.DateType())), by_day=True),
+    "alert_hour": TableSpec(("itemid", "bucket"), _schema(
+        ("itemid", L), ("bucket", L), ("first_clock", L), ("calm", L), ("runs", T.ArrayType(_schema(
+            ("before", L), ("start", _schema(("clock", L), ("ns", I))), ("end_clock", L), ("next_clock", L),
+            ("worst", _schema(("excess", D), ("value", D)))))))),
     "latest_sample": TableSpec(("itemid",), _schema(
         ("itemid", L), ("clock", L), ("ns", I), ("tie", I), ("value", D),
         ("value_uint", T.DecimalType(20, 0)), ("value_kind", S)), newest=("clock", "ns", "tie")),
