@@ -43,7 +43,8 @@ from vigil.functions.exact import (
     stddev_round2,
     sum_of_squares,
 )
-from vigil.functions.timeutil import DAY, HOUR, after
+from vigil.functions.timeutil import DAY, HOUR, after, utc_day
+from vigil.operators.joins import broadcast_if_small
 
 SUSTAINED_CPU_TEXT = "ALERT: SUSTAINED HIGH CPU!"
 GROWTH_PREFIX = "CPU growing exponentially! From "
@@ -292,6 +293,20 @@ def host_cpu_summary(samples: DataFrame, host: str) -> DataFrame:
                  F.max("value").alias("max_cpu"), F.count(F.lit(1)).alias("samples")))
 
 
+def daily_figures(trends: DataFrame, stored: DataFrame, items: DataFrame) -> DataFrame:
+    """Per host, class, units and UTC day: figures over all samples from their hourly trends, and how many are still stored.
+
+    ``items`` names host, metric_class and units of each itemid.
+    """
+    daily = trends.groupBy("itemid", utc_day("hour").alias("day")).agg(
+        F.sum("num").alias("num"), F.sum("total").alias("total"), F.min("low").alias("low"), F.max("high").alias("high"))
+    left = stored.groupBy("itemid", "day").agg(F.count(F.lit(1)).alias("left"))
+    return (daily.join(left, ["itemid", "day"], "left").join(broadcast_if_small(items), "itemid")
+            .groupBy("host", "metric_class", "units", "day")
+            .agg(F.sum("num").alias("samples"), (F.sum("total") / F.sum("num")).alias("avg_value"), F.min("low").alias("min_value"),
+                 F.max("high").alias("max_value"), F.coalesce(F.sum("left"), F.lit(0)).alias("raw_samples")))
+
+
 def memory_by_item(samples: DataFrame, limit: int | None = 10) -> DataFrame:
     """Per (host, memory item name), all time: count and unrounded average; first groups by name."""
     rows = (samples.filter(F.col("metric_class") == "memory")

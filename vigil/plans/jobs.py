@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil import DEFAULT_AS_OF
+from vigil.functions.classify import metric_class
 from vigil.functions.timeutil import DAY, WEEK, utc_day
 from vigil.operators import audits, extracts, inventory, reports, rules, timeline
 from vigil.operators import graph as G
@@ -325,6 +326,20 @@ def sample_retention(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_
     return store.table("stored_sample").select("itemid", "clock", "ns", "value_kind", "value")
 
 
+def long_term_report(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF, horizon_days: float = 30,
+                     store: GraphStore | None = None) -> DataFrame:
+    """Daily figures per host over the whole history, from hourly trends that outlive the raw samples."""
+    store = store if store is not None else GraphStore.fresh(spark, "trends")
+    src = Sources(spark, source_dir)
+    sync.sync_hosts(store, src, as_of)
+    sync.sync_items(store, src)
+    sync.roll_up(store, classified(src, as_of), int(as_of - DAY * horizon_days))
+    # An item's trends carry its itemid, which is also the edge to them.
+    items = store.table("has_item").join(store.table("host").select("hostid", "host"), "hostid").join(
+        store.table("item").select("itemid", "units", metric_class("name").alias("metric_class")), "itemid")
+    return reports.daily_figures(store.table("trend"), store.table("stored_sample"), items.select("itemid", "host", "metric_class", "units"))
+
+
 # -- inventory and alerts --------------------------------------------------------------
 
 def problems_by_host(spark: SparkSession, source_dir: str) -> DataFrame:

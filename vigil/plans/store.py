@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.functions.timeutil import utc_day
+from vigil.sources.schemas import SOURCE_SCHEMAS
 
 L, I, S, D = T.LongType(), T.IntegerType(), T.StringType(), T.DoubleType()
 
@@ -102,6 +103,18 @@ NODE_TABLES: dict[str, TableSpec] = {
         ("itemid", L), ("bucket", L), ("first_clock", L), ("calm", L), ("runs", T.ArrayType(_schema(
             ("before", L), ("start", _schema(("clock", L), ("ns", I))), ("end_clock", L), ("next_clock", L),
             ("worst", _schema(("excess", D), ("value", D)))))))),
+    # Hourly roll-ups of an item's samples. They can be merged, and outlive the samples: a
+    # roll-up of what is left of an hour has fewer of them and does not replace a fuller one.
+    "trend": TableSpec(("itemid", "hour"), _schema(
+        ("itemid", L), ("hour", L), ("num", L), ("total", D), ("low", D), ("high", D)), newest=("num",)),
+    # Inventory and problems as they arrive, for jobs that run while these change.
+    "live_hosts": TableSpec(("hostid",), SOURCE_SCHEMAS["hosts"]),
+    "live_interface": TableSpec(("interfaceid",), SOURCE_SCHEMAS["interface"]),
+    "live_host_items": TableSpec(("itemid",), SOURCE_SCHEMAS["host_items"]),
+    "live_trigger_functions": TableSpec(("functionid",), SOURCE_SCHEMAS["trigger_functions"]),
+    "live_problem": TableSpec(("eventid",), SOURCE_SCHEMAS["problem"], newest=("r_eventid",)),
+    "live_sample": TableSpec(("itemid",), _schema(
+        ("itemid", L), ("clock", L), ("ns", I), ("tie", I), ("value", D)), newest=("clock", "ns", "tie")),
     "latest_sample": TableSpec(("itemid",), _schema(
         ("itemid", L), ("clock", L), ("ns", I), ("tie", I), ("value", D),
         ("value_uint", T.DecimalType(20, 0)), ("value_kind", S)), newest=("clock", "ns", "tie")),
@@ -195,7 +208,7 @@ class GraphStore:
         rows = self._rows(table, _stored_schema(spec))
         if rows is None:
             return self.spark.createDataFrame([], spec.schema)
-        cutoff = self._horizon(table) if spec.by_day else None
+        cutoff = self.horizon(table) if spec.by_day else None
         if cutoff is not None:
             rows = rows.where((F.col("day") >= utc_day(F.lit(cutoff))) & (F.col("clock") >= cutoff))
         if where is not None:
@@ -256,7 +269,8 @@ class GraphStore:
         row = self.spark.range(1).select(F.lit(table).alias("table"), F.lit(int(cutoff)).cast("long").alias("cutoff"))
         self._append("_horizon", row)
 
-    def _horizon(self, table: str) -> int | None:
+    def horizon(self, table: str) -> int | None:
+        """The latest time given to :meth:`drop_before`."""
         rows = self._rows("_horizon", _schema(("table", S), ("cutoff", L)))
         return None if rows is None else rows.where(F.col("table") == table).agg(F.max("cutoff")).first()[0]
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil import DEFAULT_AS_OF
-from vigil.functions.timeutil import WEEK
+from vigil.functions.timeutil import HOUR, WEEK, utc_day
 from vigil.operators import graph as G
 from vigil.operators.extracts import trigger_hosts
 from vigil.operators.samples import samples_by_class
@@ -186,6 +186,28 @@ def sample_class_load(store: GraphStore, src: Sources, as_of: int = DEFAULT_AS_O
                       F.count_distinct("hostid").cast("long").alias("hosts"))
 
 
+def roll_up(store: GraphStore, classified: DataFrame, cutoff: int) -> None:
+    """Store classified samples and their hourly trends, then drop the samples before ``cutoff``.
+
+    Trends come from all stored samples of the days that ``classified`` touches, so new samples
+    of a known hour add to it. Samples that an earlier run has dropped are not stored again.
+    """
+    dropped = store.horizon("stored_sample")
+    new = classified.where(F.lit(True) if dropped is None else F.col("clock") >= dropped)
+    new = new.select("itemid", "clock", "ns", "value_kind", "value", "value_uint", utc_day("clock").alias("day"))
+    days = [r.day for r in new.select("day").distinct().collect()]
+    store.upsert("stored_sample", new)
+    store.upsert("trend", store.table("stored_sample", F.col("day").isin(days)).groupBy(
+        "itemid", (F.col("clock") - F.pmod("clock", F.lit(HOUR))).alias("hour")).agg(
+            F.count(F.lit(1)).alias("num"), F.sum("value").alias("total"), F.min("value").alias("low"), F.max("value").alias("high")))
+    store.drop_before("stored_sample", cutoff)
+
+
+def has_trend_edges(store: GraphStore) -> DataFrame:
+    """Item -> Trend links: a trend belongs to the Item node of its itemid."""
+    return store.table("trend").select("itemid", "hour").join(store.table("item").select("itemid"), "itemid", "left_semi")
+
+
 def has_sample_edges(store: GraphStore) -> DataFrame:
     """Item -> Sample links: stored samples whose itemid is an Item node."""
     return (store.table("sample").select("itemid", "clock")

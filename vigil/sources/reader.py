@@ -17,9 +17,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigil.sources.schemas import SOURCE_SCHEMAS
+from vigil.sources.schemas import NULLABLE, SOURCE_SCHEMAS
 
 
 class SourceSchemaError(ValueError):
@@ -172,10 +173,13 @@ def read_stream(spark: SparkSession, location: str, table: str, glob: str | None
 
     ``glob`` selects the table's files by name (default ``<table>.parquet``,
     the export layout); a landing folder that receives one file per batch
-    passes its own pattern. Files are read with the declared schema.
+    passes its own pattern. Files are read with the declared schema. A column
+    that a file lacks would come as nulls; if it is one that always has a value, the stream fails instead.
     """
     reader = (spark.readStream.schema(SOURCE_SCHEMAS[table])
               .option("pathGlobFilter", glob or f"{table}.parquet"))
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(location)
+    rows, optional = reader.parquet(location), NULLABLE.get(table, set())
+    return rows.select(*[F.col(c) if c in optional else F.coalesce(
+        F.col(c), F.raise_error(F.lit(f"{table}: column {c} is missing or null"))).alias(c) for c in rows.columns])

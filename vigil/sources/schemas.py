@@ -56,4 +56,13 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Columns that may be empty; any other column has a value in every row.
+NULLABLE: dict[str, set[str]] = {
+    "hosts": {"templateids"},
+    "interface": {"ip", "dns", "port"},
+    "host_tag": {"value"},
+    "host_items": {"units"},
+    "problem": {"r_eventid", "r_clock"},
+}
+
 SOURCE_TABLES = tuple(SOURCE_SCHEMAS)
