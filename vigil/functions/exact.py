@@ -35,8 +35,7 @@ def _col(c: Column | str) -> Column:
 def four_decimals(value: Column | str) -> Column:
     """The value as its nearest four-decimal number (half away from zero).
 
-    A reading of 10**20 or more is no measurement that a report can show; it
-    counts as missing, so that the other figures stay right.
+    Null for 10**20 or more, where doubles have no decimals left; see :func:`extreme`.
     """
     return _col(value).try_cast(FOUR_DECIMALS)
 
@@ -46,9 +45,29 @@ def scaled(value: Column | str) -> Column:
     return (four_decimals(value) * F.lit(SCALE)).cast(SCALED_INT)
 
 
+def extreme(value: Column | str) -> Column:
+    """The value where :func:`four_decimals` cannot hold it, else 0."""
+    return F.when(four_decimals(value).isNull() & _col(value).isNotNull(), _col(value)).otherwise(0.0)
+
+
 def round2(value: Column | str) -> Column:
     """A value read as four decimals, rounded to two, halves away from zero."""
-    return F.round(four_decimals(value), 2).cast("double")
+    return F.coalesce(F.round(four_decimals(value), 2).cast("double"), _col(value).cast("double"))
+
+
+def exact_sum(value: Column | str) -> Column:
+    """Aggregate: the sum of values as a struct of an exact part, times 10,000, and the sum of extreme values."""
+    return F.struct(F.coalesce(F.sum(scaled(value)), F.lit(0)).cast(BIG_INT).alias("scaled"), F.sum(extreme(value)).alias("extreme"))
+
+
+def mean_of(total: Column, count: Column) -> Column:
+    """Mean of an :func:`exact_sum` as a double; it decides only where extreme values leave no exact one."""
+    return (total["extreme"] + total["scaled"].cast("double") / SCALE) / count
+
+
+def round2_mean(total: Column, count: Column) -> Column:
+    """Mean of an :func:`exact_sum`, rounded to two decimals, halves away from zero."""
+    return F.when(total["extreme"] == 0, round2_scaled(total["scaled"], count)).otherwise(F.round(mean_of(total, count), 2))
 
 
 def floor_div(a: Column, b: Column) -> Column:
@@ -78,7 +97,7 @@ def round2_scaled(total: Column, count: Column) -> Column:
 
 def round2_difference(a: Column | str, b: Column | str) -> Column:
     """``a - b`` of two values read as four decimals, rounded to two decimals."""
-    return F.round(four_decimals(a) - four_decimals(b), 2).cast("double")
+    return F.coalesce(F.round(four_decimals(a) - four_decimals(b), 2).cast("double"), _col(a) - _col(b))
 
 
 _HALF = 10**12  # splits a scaled value into two numbers of twelve digits

@@ -43,15 +43,14 @@ def key_audit(hosts: DataFrame, hstgrp: DataFrame, interface: DataFrame, host_it
     return out
 
 
-def dangling(child: DataFrame, column: str, parent: DataFrame, parent_column: str,
-             name: str, row_key: list[str] | None = None) -> DataFrame:
-    """One row: rows of ``child`` whose ``column`` is absent from the parent, and distinct ids.
+def dangling(child: DataFrame, column: str, keys: DataFrame, name: str, row_key: list[str] | None = None) -> DataFrame:
+    """One row: rows of ``child`` whose ``column`` is absent from the one column of ``keys``, and distinct ids.
 
     ``row_key`` counts distinct rows instead of all rows (sample tables, where
-    repeated rows are copies). The parent key set is broadcast after a size check.
+    repeated rows are copies).
     """
-    keys = broadcast_if_small(parent.select(F.col(parent_column).alias(column)).distinct())
-    orphans = child.join(keys, column, "left_anti")
+    known = keys.select(F.col(keys.columns[0]).alias("_known"))
+    orphans = child.join(known, F.col(column) == F.col("_known"), "left_anti")
     if row_key:
         orphans = orphans.select(*row_key).distinct()
     return orphans.agg(F.lit(name).alias("reference"),
@@ -65,18 +64,21 @@ def orphan_references(interface: DataFrame, host_tag: DataFrame, hosts_groups: D
                       hosts: DataFrame, hstgrp: DataFrame, triggers: DataFrame) -> DataFrame:
     """Dangling-reference counts per 'table.column' check, zeros included."""
     sample_key = ["itemid", "clock", "ns"]
+    host, group, trigger, item = (broadcast_if_small(t.select(k)) for t, k in (
+        (hosts, "hostid"), (hstgrp, "groupid"), (triggers, "triggerid"), (host_items, "itemid")))
+    # Of the event log, only what problems refer to is compared.
+    logged = event_log.select("eventid").join(broadcast_if_small(problem.select("eventid")), "eventid", "left_semi")
     checks = [
-        dangling(interface, "hostid", hosts, "hostid", "interface.hostid"),
-        dangling(host_tag, "hostid", hosts, "hostid", "host_tag.hostid"),
-        dangling(hosts_groups, "hostid", hosts, "hostid", "hosts_groups.hostid"),
-        dangling(host_items, "hostid", hosts, "hostid", "host_items.hostid"),
-        dangling(hosts_groups, "groupid", hstgrp, "groupid", "hosts_groups.groupid"),
-        dangling(trigger_functions, "triggerid", triggers, "triggerid",
-                 "trigger_functions.triggerid"),
-        dangling(trigger_functions, "itemid", host_items, "itemid", "trigger_functions.itemid"),
-        dangling(history, "itemid", host_items, "itemid", "history.itemid", sample_key),
-        dangling(history_uint, "itemid", host_items, "itemid", "history_uint.itemid", sample_key),
-        dangling(problem, "eventid", event_log, "eventid", "problem.eventid"),
+        dangling(interface, "hostid", host, "interface.hostid"),
+        dangling(host_tag, "hostid", host, "host_tag.hostid"),
+        dangling(hosts_groups, "hostid", host, "hosts_groups.hostid"),
+        dangling(host_items, "hostid", host, "host_items.hostid"),
+        dangling(hosts_groups, "groupid", group, "hosts_groups.groupid"),
+        dangling(trigger_functions, "triggerid", trigger, "trigger_functions.triggerid"),
+        dangling(trigger_functions, "itemid", item, "trigger_functions.itemid"),
+        dangling(history, "itemid", item, "history.itemid", sample_key),
+        dangling(history_uint, "itemid", item, "history_uint.itemid", sample_key),
+        dangling(problem, "eventid", logged, "problem.eventid"),
     ]
     out = checks[0]
     for c in checks[1:]:

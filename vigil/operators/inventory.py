@@ -90,11 +90,11 @@ def template_closure(hosts: DataFrame, max_depth: int | None = None) -> DataFram
 
     Breadth-first over the link table: each level joins the newest frontier
     to the links and removes pairs already reached, so cycles end the walk
-    and the first level that reaches a pair is its depth. Each level is
-    checkpointed to the session's checkpoint directory to cut lineage; the
+    and the first level that reaches a pair is its depth. The links and the new
+    pairs of each level are checkpointed to cut lineage; the
     loop runs once per level of template nesting.
     """
-    links = template_links(hosts).select("hostid", "templateid")
+    links = template_links(hosts).select("hostid", "templateid").checkpoint()
     reached = (links.filter(F.col("hostid") != F.col("templateid"))
                .withColumn("depth", F.lit(1))
                .checkpoint())
@@ -112,7 +112,7 @@ def template_closure(hosts: DataFrame, max_depth: int | None = None) -> DataFram
                 .checkpoint())
         if step.isEmpty():
             break
-        reached = reached.unionByName(step).checkpoint()
+        reached = reached.unionByName(step)
         frontier = step
         depth += 1
     names = hosts.select(F.col("hostid").alias("templateid"), F.col("host").alias("template_name"))

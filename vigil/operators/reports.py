@@ -34,11 +34,11 @@ from vigil.functions.exact import (
     BIG_INT,
     SCALE,
     clock_item_key,
-    four_decimals,
+    exact_sum,
+    mean_of,
     round2,
     round2_difference,
-    round2_scaled,
-    scaled,
+    round2_mean,
     shortest_text,
     stddev_round2,
     sum_of_squares,
@@ -51,9 +51,9 @@ GROWTH_PREFIX = "CPU growing exponentially! From "
 
 
 def _exceeds(total: Column, count: Column, threshold: float) -> Column:
-    """Exact test ``total / count / 10^4 > threshold`` on scaled integer sums."""
+    """Exact test ``total / count > threshold`` on an :func:`exact_sum`."""
     limit = F.lit(Decimal(str(threshold)) * SCALE).cast("decimal(38,4)")
-    return total.cast(BIG_INT) > (count.cast(BIG_INT) * limit)
+    return F.when(total["extreme"] == 0, total["scaled"] > (count.cast(BIG_INT) * limit)).otherwise(mean_of(total, count) > threshold)
 
 
 def _window(samples: DataFrame, as_of: int, seconds: int | None,
@@ -78,7 +78,7 @@ def _class_status(total: Column, count: Column,
 def _class_summary(df: DataFrame) -> DataFrame:
     return (df.groupBy("host", "metric_class")
             .agg(F.count(F.lit(1)).alias("samples"),
-                 F.sum(scaled("value")).alias("_t"),
+                 exact_sum("value").alias("_t"),
                  F.min("value").alias("_min"),
                  F.max("value").alias("_max")))
 
@@ -88,7 +88,7 @@ def fleet_health(samples: DataFrame, as_of: int = DEFAULT_AS_OF) -> DataFrame:
     agg = _class_summary(_window(samples, as_of, DAY))
     return (agg.select(
         "host", "metric_class",
-        round2_scaled(F.col("_t"), F.col("samples")).alias("avg_value"),
+        round2_mean(F.col("_t"), F.col("samples")).alias("avg_value"),
         round2("_min").alias("min_value"),
         round2("_max").alias("max_value"),
         F.col("samples").cast("long").alias("samples"),
@@ -101,7 +101,7 @@ def host_daily_health(samples: DataFrame, host: str, as_of: int = DEFAULT_AS_OF)
     agg = _class_summary(_window(samples, as_of, DAY, host=host))
     return (agg.select(
         "host", "metric_class",
-        round2_scaled(F.col("_t"), F.col("samples")).alias("avg_value"),
+        round2_mean(F.col("_t"), F.col("samples")).alias("avg_value"),
         round2("_min").alias("min_value"),
         round2("_max").alias("max_value"),
         _class_status(F.col("_t"), F.col("samples")).alias("status"))
@@ -111,23 +111,27 @@ def host_daily_health(samples: DataFrame, host: str, as_of: int = DEFAULT_AS_OF)
 def _cpu_moments(df: DataFrame) -> DataFrame:
     return (df.groupBy("host")
             .agg(F.count(F.lit(1)).alias("samples"),
-                 F.count(scaled("value")).alias("_n"),
-                 F.sum(scaled("value")).alias("_t"),
+                 exact_sum("value").alias("_t"),
                  sum_of_squares("value").alias("_q"),
-                 F.avg("value").alias("_avg"),
+                 F.avg("value").alias("_avg"), F.stddev_samp("value").alias("_sd"),
                  F.min("value").alias("_min"),
                  F.max("value").alias("_max")))
 
 
+def _deviation() -> Column:
+    exact = stddev_round2(F.col("samples"), F.col("_t.scaled"), F.col("_q"))
+    return F.when(F.col("_t.extreme") == 0, exact).otherwise(F.round(F.coalesce("_sd", F.lit(0.0)), 2))
+
+
 def cpu_stats_by_host(samples: DataFrame, as_of: int = DEFAULT_AS_OF) -> DataFrame:
     """Per host over 24 h: rounded cpu avg, min, max, sample standard deviation, count."""
     m = _cpu_moments(_window(samples, as_of, DAY, "cpu"))
     return (m.select(
         "host",
-        round2_scaled(F.col("_t"), F.col("_n")).alias("avg_cpu"),
+        round2_mean(F.col("_t"), F.col("samples")).alias("avg_cpu"),
         round2("_min").alias("min_cpu"),
         round2("_max").alias("max_cpu"),
-        stddev_round2(F.col("_n"), F.col("_t"), F.col("_q")).alias("stddev_cpu"),
+        _deviation().alias("stddev_cpu"),
         F.col("samples").cast("long").alias("samples"))
         .orderBy(F.desc("avg_cpu"), "host"))
 
@@ -138,7 +142,7 @@ def cpu_comparison(samples: DataFrame, as_of: int = DEFAULT_AS_OF) -> DataFrame:
     return (m.select(
         "host",
         F.col("_avg").alias("avg_cpu"),
-        stddev_round2(F.col("_n"), F.col("_t"), F.col("_q")).alias("stddev_cpu"))
+        _deviation().alias("stddev_cpu"))
         .orderBy(F.desc("avg_cpu"), "host"))
 
 
@@ -159,13 +163,13 @@ def disk_usage(samples: DataFrame, as_of: int = DEFAULT_AS_OF) -> DataFrame:
     """Per (host, disk item name) over 24 h: rounded avg and max, status by the maximum."""
     agg = (_window(samples, as_of, DAY, "disk")
            .groupBy("host", "item_name")
-           .agg(F.count(F.lit(1)).alias("_n"), F.sum(scaled("value")).alias("_t"),
+           .agg(F.count(F.lit(1)).alias("_n"), exact_sum("value").alias("_t"),
                 F.max("value").alias("_max")))
     return (agg.select(
         "host", "item_name",
-        round2_scaled(F.col("_t"), F.col("_n")).alias("avg_value"),
+        round2_mean(F.col("_t"), F.col("_n")).alias("avg_value"),
         round2("_max").alias("max_value"),
-        disk_status(four_decimals("_max")).alias("status"))
+        disk_status("_max").alias("status"))
         .orderBy(F.desc("max_value"), "host", "item_name"))
 
 
@@ -184,7 +188,7 @@ def cpu_trend(samples: DataFrame, as_of: int = DEFAULT_AS_OF, hours: float = 6)
         round2("_first").alias("first_cpu"),
         round2("_last").alias("last_cpu"),
         round2_difference("_last", "_first").alias("difference"),
-        trend_label(four_decimals("_first"), four_decimals("_last")).alias("trend"))
+        trend_label("_first", "_last").alias("trend"))
         .orderBy(F.desc("difference"), "host"))
 
 
@@ -206,14 +210,15 @@ def host_load_comparison(samples: DataFrame, as_of: int = DEFAULT_AS_OF) -> Data
     """
     w = _window(samples, as_of, DAY)
     per_clock = (w.groupBy("host", "metric_class", "clock")
-                 .agg(F.sum(scaled("value")).alias("_t")))
+                 .agg(exact_sum("value").alias("_t")))
     per_class = (per_clock.groupBy("host", "metric_class")
-                 .agg(F.sum("_t").alias("_t"), F.count(F.lit(1)).alias("_n")))
+                 .agg(F.struct(F.sum("_t.scaled").alias("scaled"), F.sum("_t.extreme").alias("extreme")).alias("_t"),
+                      F.count(F.lit(1)).alias("_n")))
     figures = []
     for cls in ("cpu", "memory", "disk"):
         sel = F.col("metric_class") == cls
         figures.append(F.coalesce(
-            round2_scaled(F.max(F.when(sel, F.col("_t"))), F.max(F.when(sel, F.col("_n")))),
+            round2_mean(F.max(F.when(sel, F.col("_t"))), F.max(F.when(sel, F.col("_n")))),
             F.lit(0.0)).alias(cls))
     return (per_class.groupBy("host").agg(*figures)
             .orderBy(F.desc("cpu"), "host"))
@@ -243,10 +248,10 @@ def sustained_cpu_alert(samples: DataFrame, as_of: int = DEFAULT_AS_OF, hours: f
     ``min_samples`` samples (all samples count, not only high ones)."""
     agg = (_window(samples, as_of, int(HOUR * hours), "cpu")
            .groupBy("host")
-           .agg(F.count(F.lit(1)).alias("samples"), F.sum(scaled("value")).alias("_t")))
+           .agg(F.count(F.lit(1)).alias("samples"), exact_sum("value").alias("_t")))
     return (agg.filter(_exceeds(F.col("_t"), F.col("samples"), threshold)
                        & (F.col("samples") > min_samples))
-            .select("host", round2_scaled(F.col("_t"), F.col("samples")).alias("avg_cpu"),
+            .select("host", round2_mean(F.col("_t"), F.col("samples")).alias("avg_cpu"),
                     F.lit(SUSTAINED_CPU_TEXT).alias("alert"),
                     F.col("samples").cast("long").alias("samples")))
 

@@ -18,7 +18,7 @@ from vigil.functions.bands import (
     disk_usage_band,
     memory_free_band,
 )
-from vigil.functions.exact import four_decimals, key_clock, order_key
+from vigil.functions.exact import key_clock, order_key
 from vigil.functions.timeutil import DAY, HOUR, after, hour_floor
 
 EPISODE_BUCKET_SECONDS = HOUR
@@ -44,7 +44,7 @@ def cpu_health_bands(samples: DataFrame, as_of: int = DEFAULT_AS_OF,
 def _free_percent(value_is: str):
     if value_is not in ("used", "free"):
         raise ValueError("value_is must be 'used' or 'free'")
-    v = four_decimals("value")
+    v = F.col("value")
     return (F.lit(100) - v) if value_is == "used" else v
 
 
