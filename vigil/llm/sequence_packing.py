@@ -29,6 +29,7 @@ from vigil.llm.token_ids import word_tokenizer
 from vigil.llm.wordhash import text_slices
 
 _ROUNDS = 400
+_SLICE = 1 << 21  # bytes of text that are tokenized together
 
 
 def most_valuable(values: np.ndarray, size: int) -> Counter:
@@ -154,7 +155,7 @@ class Places:
 def _pieces(path: str, size: int):
     def pieces(text: pa.Array) -> pa.Array:
         tokenizer, rows, ends = word_tokenizer(path), [], [0]
-        for batch, _, _ in text_slices([pa.RecordBatch.from_arrays([text], names=["text"])], "text"):
+        for batch, _, _ in text_slices([pa.RecordBatch.from_arrays([text], names=["text"])], "text", _SLICE):
             ids, first = tokenizer.encode(batch.column("text"))
             for a, b in zip(first[:-1], first[1:]):
                 own = np.append(ids[a:b], 0).astype("<u4")

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 _CACHED_WORDS = 250_000
+# Letters that no tokenizer splits or composes, and that have one lower case each.
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
 
 
 class WordTokenizer:
@@ -25,6 +28,11 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        if any(self._tokenizer.encode(a).ids != self._tokenizer.encode(b).ids for a, b in (("É Ab,", "é ab ,"), (" a\n b", "a b"))):
+            raise ValueError(f"{path} tells upper from lower case, or keeps white space or punctuation with words")
+        # The model itself takes words in the letters that stand for their bytes.
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        self._written = {ord(c): "".join(part for part, _ in split(c)) for c in map(chr, range(0xDF, 0x100)) if c != "÷"}
         self._clear()
 
     def _clear(self) -> None:
@@ -35,8 +43,9 @@ class WordTokenizer:
     def _add(self, words: list[str]) -> None:
         if not words:
             return
-        plain = self._tokenizer.model.tokenize
-        found = [[t.id for t in plain(w)] if w.isascii() and w.isalpha()
+        plain, simple = self._tokenizer.model.tokenize, re.compile("[a-zß-öø-ÿ]+").fullmatch
+        written = self._written
+        found = [[t.id for t in plain(w if w.isascii() else w.translate(written))] if simple(w)
                  else self._tokenizer.encode(w, add_special_tokens=False).ids for w in words]
         ends = self._ends[-1] + np.cumsum([len(x) for x in found])
         if ends[-1] > len(self._ids):
@@ -50,15 +59,19 @@ class WordTokenizer:
         split = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
         coded = split.flatten().dictionary_encode()
         # Lower case and a final stop or comma make most of the words that occur once.
-        words = [w.lower() if w.isascii() else w for w in coded.dictionary.to_pylist()]
-        stems = [w[:-1] if w[-1:] in (".", ",") and w[:-1].isalpha() and w.isascii() else w for w in words]
+        words = coded.dictionary
+        simple = pc.or_(pc.string_is_ascii(words), pc.match_substring_regex(words, f"^{_LETTERS}[.,]?$"))
+        words = pc.if_else(simple, pc.utf8_lower(words), words)
+        ended = pc.match_substring_regex(words, f"^{_LETTERS}[.,]$")
+        stems = pc.if_else(ended, pc.utf8_slice_codeunits(words, 0, -1), words).dictionary_encode()
         if len(self._known) > _CACHED_WORDS:
             self._clear()
-        new = {w for w in stems if w not in self._known} | {w for w in (".", ",") if w not in self._known}
-        self._add(list(new))
+        own = stems.dictionary.to_pylist()
+        self._add([w for w in {".": 0, ",": 0} | dict.fromkeys(own) if w not in self._known])
         known = self._known
-        stem = np.fromiter((known[w] for w in stems), np.int64, len(stems))
-        tail = np.fromiter((-1 if len(w) == len(s) else known[w[-1]] for w, s in zip(words, stems)), np.int64, len(stems))
+        stem = np.fromiter(map(known.__getitem__, own), np.int64, len(own))[stems.indices.to_numpy()]
+        tail = np.where(pc.ends_with(words, ".").to_numpy(zero_copy_only=False), known["."], known[","])
+        tail[~ended.to_numpy(zero_copy_only=False)] = -1
         used = coded.indices.to_numpy()
         parts = np.stack([stem[used], tail[used]], axis=1).ravel()
         first = np.asarray(split.offsets, dtype=np.int64) * 2
