@@ -77,22 +77,23 @@ class LanguageFilters:
 def fit_languages(docs: DataFrame, per_language: int = 2000) -> LanguageFilters:
     """Learn filters from text and lang of ``docs``.
 
-    Reads at most ``per_language`` texts of each language, chosen by a hash of
-    the text. An n-gram belongs to a language if at least one in a hundred of its texts has
+    Reads at most ``per_language`` different texts of each language, chosen by a hash of
+    the text, so that copies of one text do not crowd out the others. An n-gram belongs to a language if at least one in a hundred of its texts has
     it, or two texts where there are fewer, so that foreign words in a few texts
     do not count. Rows without text or lang are left out.
     """
     labelled = docs.where("text is not null and lang is not null").select("lang", "text")
     order = Window.partitionBy("lang").orderBy("h", "text")
     # A hash threshold keeps the ranked rows few even where one language has most of the corpus.
-    counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(
+        F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("n")).collect()}
     languages = sorted(counts)
     shares = {x: (2.0 * per_language + 100) / n for x, n in counts.items() if n > 2 * per_language + 100}
     share = F.lit(1.0)
     if shares:
         share = F.coalesce(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")], share)
     drawn = (labelled.withColumn("h", F.xxhash64("text"))
-             .where(F.pmod("h", F.lit(1 << 30)) < share * (1 << 30))
+             .where(F.pmod("h", F.lit(1 << 30)) < share * (1 << 30)).dropDuplicates(["lang", "h"])
              .withColumn("r", F.row_number().over(order)).where(F.col("r") <= per_language))
     number = {x: i for i, x in enumerate(languages)}
     size = 1 << _BITS

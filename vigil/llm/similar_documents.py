@@ -29,9 +29,8 @@ from vigil.llm.storage import shared_folder, stored
 from vigil.llm.wordhash import mixed, range_hashes, text_slices, words_of
 from vigil.operators.joins import broadcast_if_small
 
-_COUNTERS = 1 << 20
-_PART = 1 << 12
-_KEPT_BITS = np.uint64((1 << 48) - 1)
+_PART = 1 << 16
+_KEPT_BITS = np.uint64((1 << 56) - 1)
 
 
 def _ngrams(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -45,35 +44,50 @@ def _ngrams(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray,
     return mixed(range_hashes(words.hashes, starts, starts + width) + width.astype(np.uint64)), first
 
 
+def _counter(grams: np.ndarray, counters: int) -> np.ndarray:
+    """The counter of each n-gram: the upper bits of its hash."""
+    return (grams >> np.uint64(64 - (counters.bit_length() - 1))).astype(np.int64)
+
+
 def ngram_counts(docs: DataFrame, n: int) -> np.ndarray:
-    """How often n-grams occur in all of ``docs``, by hash, in a fixed table of about a million counters."""
+    """How common n-grams are in all of ``docs``, by hash: eight times the binary logarithm of their number.
+
+    The table has a counter for every 128 bytes of text, between a million and
+    64 million of them, so that rare n-grams still differ from common ones in a large corpus.
+    Each partition adds at most 255 to a counter.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counters = 1 << min(26, max(20, (size // 128).bit_length()))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_COUNTERS, dtype=np.int64)
+        total = np.zeros(counters, dtype=np.uint8)
         for _, data, offsets in text_slices(batches, "text"):
-            total += np.bincount((_ngrams(data, offsets, n)[0] >> np.uint64(44)).astype(np.int64), minlength=_COUNTERS)
+            own, times = np.unique(_counter(_ngrams(data, offsets, n)[0], counters), return_counts=True)
+            total[own] = np.minimum(total[own] + times, 255)
         yield pa.RecordBatch.from_pydict(
-            {"part": pa.array(range(_COUNTERS // _PART), pa.int32()), "counts": [x.tobytes() for x in total.reshape(-1, _PART)]})
+            {"part": pa.array(range(counters // _PART), pa.int32()), "counts": [x.tobytes() for x in total.reshape(-1, _PART)]})
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_PART, dtype=np.int64)
         for batch in batches:
             for x in batch.column("counts"):
-                total += np.frombuffer(x.as_buffer(), np.int64)
-        yield pa.RecordBatch.from_pydict({"part": pa.array([key[0].as_py()], pa.int32()), "counts": [total.tobytes()]})
+                total += np.frombuffer(x.as_buffer(), np.uint8)
+        rank = np.minimum(8 * np.log2(total + 1), 255).astype(np.uint8)
+        yield pa.RecordBatch.from_pydict({"part": pa.array([key[0].as_py()], pa.int32()), "counts": [rank.tobytes()]})
 
     schema = "part int, counts binary"
     rows = docs.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect()
-    table = np.zeros(_COUNTERS, dtype=np.uint16)
+    table = np.zeros(counters, dtype=np.uint8)
     for row in rows:
-        table[row["part"] * _PART:(row["part"] + 1) * _PART] = np.minimum(np.frombuffer(row["counts"], np.int64), 65535)
+        table[row["part"] * _PART:(row["part"] + 1) * _PART] = np.frombuffer(row["counts"], np.uint8)
     return table
 
 
 def _ranked_sets(n: int, table) -> Callable[[np.ndarray, np.ndarray], Iterator[np.ndarray]]:
-    """Each text's set as ascending integers, rarest n-gram first: its counter, then 48 bits of its hash."""
+    """Each text's set as ascending integers, rarest n-gram first: how common it is, then 56 bits of its hash."""
     def sets(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         grams, first = _ngrams(data, offsets, n)
-        grams = (table.value[(grams >> np.uint64(44)).astype(np.int64)].astype(np.uint64) << np.uint64(48)) | (
+        grams = (table.value[_counter(grams, len(table.value))].astype(np.uint64) << np.uint64(56)) | (
             grams & _KEPT_BITS)
         for a, b in zip(first[:-1], first[1:]):
             yield np.unique(grams[a:b])
