@@ -83,9 +83,9 @@ def test_chats_read_back(turns):
         got = [r for _, r in sorted(runs[conv], key=lambda x: x[0])]
         assert [(t.role, t.text) for r in got for t in r.turns] == [t[1:] for t in own]
         assert [t for r in got for t in r.learned] == [t for _, role, t in own if role == "assistant"]
-        assert got[-1].state == ends[conv]
     whole = {r.conv_id: r for r in formatted_conversations(turns).collect()}
     for conv, own in want.items():
+        assert whole[conv].end_state == ends[conv]
         learned, r = "".join(t for _, role, t in own if role == "assistant"), whole[conv]
         assert (r.n_turns, r.turns_sha256) == (len(own), sha(*[f"{role}\n{t}\n" for _, role, t in own]))
         assert (r.loss_chars, r.loss_sha256) == (len(learned), sha(learned))

@@ -6,7 +6,7 @@ Everything is made with Spark's own functions.
 
 A long conversation is never one group: its turns are formatted in runs of
 1,000. What a run does to the machine is a short list with
-the state after it for each state before it, so the state in which each run begins comes
+the state after it for each state before it, so whether a conversation keeps its order comes
 from these lists alone, without the texts.
 """
 
@@ -42,6 +42,10 @@ class ChatTemplate:
     opening: str = "<turn:"
     closing: str = "</turn>"
 
+    def states(self) -> Column:
+        """All states, the first one and ``broken`` at the ends."""
+        return F.array(*[F.lit(s) for s in (*self.moves, BROKEN)])
+
     def after(self, state: Column, role: Column) -> Column:
         """The state that ``role`` leads to."""
         known = [F.lit(x) for old, to in self.moves.items() for role_, new in to.items() for x in (f"{old} {role_}", new)]
@@ -62,27 +66,15 @@ class ChatTemplate:
 
 
 def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Runs of formatted turns: conv_id, run, state, segments (text, loss).
+    """Runs of formatted turns: conv_id, run, after, segments (text, loss).
 
     ``turns`` has conv_id, turn, role and text. Turns are taken in the order of turn (null first),
     then role and text; repeated rows are turns of their own, a null role or
     text counts as empty, and other columns are left out. Each turn gives an opening
-    mark, its escaped text and a closing mark; only texts of learned roles have ``loss``. ``state``
-    is where the machine is after the run: ``broken`` from the first role out of order
-    on, whose turns are formatted all the same. An empty table gives no rows.
+    mark, its escaped text and a closing mark; only texts of learned roles have ``loss``. ``after``
+    lists the state after the run for each state before it; :func:`state_after` puts the runs of a conversation
+    together. Turns out of order are formatted all the same. An empty table gives no rows.
     """
-    # A turn number repeated without end would make one large run; nothing else does.
-    rows = turns.select("conv_id", F.floor(F.col("turn") / RUN_TURNS).alias("run"), "turn",
-                        F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    states = F.array(*[F.lit(s) for s in (*template.moves, BROKEN)])
-    effects = rows.groupBy("conv_id", "run").agg(F.sort_array(F.collect_list(F.struct("turn", "role"))).alias("t")).select(
-        "conv_id", F.struct("run", F.aggregate("t", states, lambda moved, t: F.transform(
-            moved, lambda state: template.after(state, t["role"]))).alias("effect")).alias("r"))
-    seen = F.struct(states[0].alias("state"), F.array().cast("array<struct<run:bigint,state:string>>").alias("runs"))
-    reached = effects.groupBy("conv_id").agg(F.sort_array(F.collect_list("r")).alias("r")).select("conv_id", F.explode(
-        F.aggregate("r", seen, lambda s, r: _passed(states, s, r))["runs"]).alias("r")).select(
-            F.col("conv_id").alias("_conv"), F.col("r.run").alias("_run"), F.col("r.state").alias("state"))
-
     def pieces(t: Column) -> Column:
         def piece(text: Column, loss: Column) -> Column:
             return F.struct(text.alias("text"), loss.alias("loss"))
@@ -91,20 +83,32 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         return F.array(piece(opening, F.lit(False)), piece(template.escaped(t["text"]), t["role"].isin(*template.learned)),
                        piece(F.lit(template.closing), F.lit(False)))
 
-    runs = rows.groupBy("conv_id", "run").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("t"))
-    same = F.col("conv_id").eqNullSafe(F.col("_conv")) & F.col("run").eqNullSafe(F.col("_run"))
-    return runs.join(reached, same).select("conv_id", "run", "state", F.flatten(F.transform("t", pieces)).alias("segments"))
+    def move(states: Column, t: Column) -> Column:
+        return F.transform(states, lambda state: template.after(state, t["role"]))
+
+    # A turn number repeated without end would make one large run; nothing else does.
+    said = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    runs = turns.groupBy("conv_id", run_of("turn").alias("run")).agg(F.sort_array(F.collect_list(said)).alias("t"))
+    return runs.select("conv_id", "run", F.aggregate("t", template.states(), move).alias("after"),
+                       F.flatten(F.transform("t", pieces)).alias("segments"))
 
 
-def _passed(states: Column, seen: Column, run: Column) -> Column:
-    """Add a run and the state that it ends in: its effect lists one for each of ``states``."""
-    state = F.element_at(run["effect"], F.array_position(states, seen["state"]).cast("int"))
-    return F.struct(state.alias("state"), F.concat(
-        seen["runs"], F.array(F.struct(run["run"].alias("run"), state.alias("state")))).alias("runs"))
+def run_of(turn: str) -> Column:
+    """The run that a turn belongs to; turns below 1,000 are run 0."""
+    return F.floor(F.col(turn) / RUN_TURNS)
+
+
+def state_after(runs: Column, template: ChatTemplate = ChatTemplate()) -> Column:
+    """The state in which a conversation ends: ``runs`` are the ``after`` lists of its runs in order.
+
+    It is ``broken`` if any role was out of order.
+    """
+    states = template.states()
+    return F.aggregate(runs, states[0], lambda state, after: F.element_at(after, F.array_position(states, state).cast("int")))
 
 
 def read_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """What runs of :func:`format_chats` say: conv_id, run, state, chars, turns (role, text), learned.
+    """What runs of :func:`format_chats` say: conv_id, run, after, chars, turns (role, text), learned.
 
     ``turns`` is read from the formatted text alone, ``learned`` from the pieces under the loss, in
     order and unescaped. ``chars`` is the length of the formatted text.
@@ -114,9 +118,9 @@ def read_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
         return F.struct(F.url_decode(F.substring(name, len(template.opening) + 1, 1 << 30)).alias("role"),
                         template.unescaped(F.substring(written, F.length(name) + 2, F.lit(1 << 30))).alias("text"))
 
-    texts = formatted.select("conv_id", "run", "state", F.array_join(F.transform("segments", lambda s: s["text"]), "").alias("all"),
+    texts = formatted.select("conv_id", "run", "after", F.array_join(F.transform("segments", lambda s: s["text"]), "").alias("all"),
                              F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: s["text"]).alias("learned"))
     written = F.split("all", template.closing, -1)
-    return texts.select("conv_id", "run", "state", F.length("all").cast("long").alias("chars"),
+    return texts.select("conv_id", "run", "after", F.length("all").cast("long").alias("chars"),
                         F.transform(F.slice(written, 1, F.size(written) - 1), turn).alias("turns"),
                         F.transform("learned", template.unescaped).alias("learned"))

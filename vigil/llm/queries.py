@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm.chat_format import format_chats, read_chats
+from vigil.llm.chat_format import format_chats, read_chats, run_of, state_after
 from vigil.llm.dataset_manifest import build_manifest, climbed, digest_text, field_digest
 from vigil.llm.fill_in_middle import draws, fill_in_middle, restored
 from vigil.llm.fingerprints import fingerprint_robustness
@@ -19,6 +19,7 @@ from vigil.llm.similar_documents import similar_documents
 from vigil.llm.storage import shared_folder
 from vigil.llm.subwords import decoded, encoded
 from vigil.llm.warc import archive_pages, read_records
+from vigil.operators.joins import broadcast_if_small
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -115,19 +116,24 @@ def filled_in_middle(spark: SparkSession, folder: str) -> DataFrame:
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Per conversation: digests of its turns and of its learned text, both read back from the formatted text.
 
-    A digest takes its whole text in one go, so a conversation's texts meet in one row here.
+    A digest takes its whole text in one go, so the runs of a long conversation meet in
+    one row here. Most conversations are a single run, whose texts are shuffled once.
     """
     def said(turns: Column) -> Column:
         return F.array_join(F.transform(turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
 
-    runs = read_chats(format_chats(turns)).select("conv_id", "chars", F.size("turns").alias("n"), F.struct(
-        "run", "state", said(F.col("turns")).alias("said"), F.array_join("learned", "").alias("learned")).alias("r"))
-    whole = runs.groupBy("conv_id").agg(F.sum("n").alias("n_turns"), F.sum("chars").alias("formatted_chars"),
-                                        F.sort_array(F.collect_list("r")).alias("r"))
+    def runs(turns: DataFrame) -> DataFrame:
+        return read_chats(format_chats(turns)).select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.col("chars").alias("formatted_chars"), F.struct(
+            "run", "after", said(F.col("turns")).alias("said"), F.array_join("learned", "").alias("learned")).alias("r"))
+
+    long = broadcast_if_small(turns.where(~run_of("turn").eqNullSafe(0)).select("conv_id").distinct())
+    short = runs(turns.join(long, "conv_id", "left_anti")).withColumn("r", F.array("r"))
+    joined = runs(turns.join(long, "conv_id", "left_semi")).groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"), F.sum("formatted_chars").alias("formatted_chars"), F.sort_array(F.collect_list("r")).alias("r"))
     learned = F.array_join("r.learned", "")
-    return whole.select("conv_id", "n_turns", F.sha2(F.array_join("r.said", ""), 256).alias("turns_sha256"),
-                        F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"), "formatted_chars",
-                        F.element_at("r.state", -1).alias("end_state"))
+    return short.unionByName(joined).select(
+        "conv_id", "n_turns", F.sha2(F.array_join("r.said", ""), 256).alias("turns_sha256"), F.length(learned).cast("long").alias("loss_chars"),
+        F.sha2(learned, 256).alias("loss_sha256"), "formatted_chars", state_after(F.col("r.after")).alias("end_state"))
 
 
 def verified_documents(docs: DataFrame) -> DataFrame:
