@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.exact import order_key
-from vigil.functions.timeutil import HOUR
+from vigil.functions.timeutil import DAY, HOUR, epoch_ts
 from vigil.operators.joins import broadcast_if_small
 
 # Place of a moment among the samples of its own clock and ns: behind them.
@@ -82,6 +82,21 @@ def sample_gaps(samples: DataFrame, factor: float = 1.5) -> DataFrame:
             .select("itemid", "gap_start", "gap_end", "gap_seconds", "usual_seconds"))
 
 
+def unusual_hours(samples: DataFrame, days: int = 28, min_days: int = 3, factor: float = 1.5) -> DataFrame:
+    """Hours in which an item ran above ``factor`` times its median for that time of day, over up to ``days`` earlier days.
+
+    ``samples`` are classified samples. An item has one row per day at each time of day.
+    """
+    start = (F.col("clock") - F.pmod("clock", F.lit(HOUR))).alias("start")
+    hourly = samples.groupBy("itemid", "host", "item_name", "metric_class", start).agg(F.avg("value").alias("avg_value"))
+    earlier = Window.partitionBy("itemid", F.pmod("start", F.lit(DAY))).orderBy("start").rangeBetween(-DAY * days, -DAY)
+    judged = hourly.withColumn("_earlier", F.sort_array(F.collect_list("avg_value").over(earlier)))
+    return (judged.withColumn("earlier_hours", F.size("_earlier").cast("long"))
+            .withColumn("usual_value", F.get("_earlier", F.floor((F.col("earlier_hours") - 1) / 2).cast("int")))
+            .where((F.col("earlier_hours") >= min_days) & (F.col("avg_value") > F.lit(float(factor)) * F.col("usual_value")))
+            .select("itemid", "host", "item_name", "metric_class", epoch_ts("start").alias("hour"), "avg_value", "usual_value", "earlier_hours"))
+
+
 def problem_context(event_log: DataFrame, trigger_functions: DataFrame, host_items: DataFrame, hosts: DataFrame,
                     samples: DataFrame) -> DataFrame:
     """For every problem event, the value that each item of its trigger had at that moment.

@@ -16,6 +16,7 @@ from vigil.functions.classify import metric_class
 from vigil.functions.timeutil import DAY, WEEK, utc_day
 from vigil.operators import audits, extracts, inventory, reports, rules, timeline
 from vigil.operators import graph as G
+from vigil.operators import incidents as trouble
 from vigil.operators.samples import raw_samples
 from vigil.operators.samples import samples_by_class as _samples_by_class
 from vigil.plans import sync
@@ -411,6 +412,25 @@ def sample_gaps(spark: SparkSession, source_dir: str, factor: float = 1.5) -> Da
     return timeline.sample_gaps(s.history.select("itemid", "clock").unionByName(s.history_uint.select("itemid", "clock")), factor)
 
 
+def incidents(spark: SparkSession, source_dir: str, gap: int = 300) -> DataFrame:
+    """Problems that struck connected hosts close together in time, one row for everything to report at once."""
+    s = Sources(spark, source_dir)
+    return trouble.incidents(s.event_log, inventory.trigger_reach(s.trigger_functions, s.host_items, s.hosts), gap)
+
+
+def service_outages(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF, days: int = 30, min_severity: int = 4) -> DataFrame:
+    """Availability per host tag: seconds of serious trouble in the last ``days`` days, and hosts down at once."""
+    s = Sources(spark, source_dir)
+    tags = G.graph_tag_edges(s.hosts, s.host_tag, extracts.addressed_hosts(s.hosts, s.interface))
+    return trouble.service_outages(s.event_log, inventory.trigger_reach(s.trigger_functions, s.host_items, s.hosts), tags,
+                                   as_of, days, min_severity)
+
+
+def unusual_hours(spark: SparkSession, source_dir: str, days: int = 28, min_days: int = 3, factor: float = 1.5) -> DataFrame:
+    """Hours in which a cpu, memory or disk item ran clearly above its usual level for that time of day."""
+    return timeline.unusual_hours(classified(Sources(spark, source_dir)), days, min_days, factor)
+
+
 # -- audits --------------------------------------------------------------------------
 
 def key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
