@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -115,17 +114,13 @@ def sum_of_squares(value: Column | str) -> Column:
                     F.sum(low * low).cast(BIG_INT).alias("low"))
 
 
-def _zero() -> Column:
-    return F.lit(0).cast(BIG_INT)
-
-
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once."""
     return F.transform(F.array(value), use)[0]
 
 
-def _wide(*parts: Column) -> Column:
-    """An integer of any length, as an array: ``parts`` count units of 1, 10**12, 10**24 and so on.
+def _wide(parts: Column) -> Column:
+    """An integer of any length: ``parts`` is an array that counts units of 1, 10**12, 10**24 and so on.
 
     A part may be as large as a decimal holds, or negative; what exceeds twelve
     digits is carried on. Three parts are added for the last carries, so two integers
@@ -137,16 +132,24 @@ def _wide(*parts: Column) -> Column:
         return F.struct(over.alias("over"), F.concat(done["parts"], F.array(own)).alias("parts"))
 
     none = F.struct(_zero().alias("over"), F.array().cast(f"array<{BIG_INT}>").alias("parts"))
-    return F.aggregate(F.array(*[p.cast(BIG_INT) for p in parts], _zero(), _zero(), _zero()), none, carry)["parts"]
+    return F.aggregate(F.concat(parts, F.array_repeat(_zero(), 3)), none, carry)["parts"]
 
 
-def _product(a: Column, b: Column, parts: int = 6) -> list[Column]:
+def _product(a: Column, b: Column, parts: int = 6) -> Column:
     """The first parts of the product of two wide integers, not yet carried."""
-    def part(k: int) -> Column:
-        return reduce(Column.__add__, [F.coalesce((F.get(a, F.lit(i)) * F.get(b, F.lit(k - i))).cast(BIG_INT), _zero())
-                                       for i in range(k + 1)])
+    def part(k: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), k), _zero(), lambda total, i: (
+            total + F.coalesce((F.get(a, i) * F.get(b, k - i)).cast(BIG_INT), _zero())).cast(BIG_INT))
 
-    return [part(k) for k in range(parts)]
+    return F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), part)
+
+
+def _zero() -> Column:
+    return F.lit(0).cast(BIG_INT)
+
+
+def _parts(*values: Column) -> Column:
+    return F.array(*[v.cast(BIG_INT) for v in values])
 
 
 def stddev_round2(count: Column, total: Column, squares: Column) -> Column:
@@ -158,26 +161,27 @@ def stddev_round2(count: Column, total: Column, squares: Column) -> Column:
     at most one hundredth off and is set right by comparing squares; a larger
     result is as near as a double can be. A single sample has deviation 0; none has a null one.
     """
-    n = count.cast(BIG_INT)
-    pairs = F.greatest(n * (n - 1), F.lit(1)).cast(BIG_INT)
-
-    def at_least(four: Column, k: Column) -> Column:
-        """1 if the deviation is k + 1/2 hundredths or more, else 0."""
-        factors = F.struct(_wide(k * 2 + 1).alias("odd"), _wide(pairs * SCALE).alias("unit"))
-        limit = _let(factors, lambda x: _let(_wide(*_product(x["odd"], x["odd"], 3)), lambda square: _wide(*_product(square, x["unit"]))))
-        return F.when((k < 0) | (F.reverse(four) >= F.reverse(limit)), 1).otherwise(0)
-
-    def root(four: Column) -> Column:
-        """From four times (count * squares - total**2)."""
-        size = reduce(Column.__add__, [F.get(four, F.lit(i)).cast("double") * float(_HALF ** i) for i in range(9)])
-        near = F.round(F.sqrt(size / 4 / pairs.cast("double")) / 100)
-        exact = _let(near.cast(BIG_INT), lambda k: k - 1 + at_least(four, k - 1) + at_least(four, k))
+    def deviation(x: Column) -> Column:
+        spread = F.zip_with(_product(x["squares"], F.array(x["n"])), _product(x["total"], x["total"]), lambda a, b: ((a - b) * 4).cast(BIG_INT))
+        return _let(F.struct(_wide(spread).alias("four"), F.greatest(x["n"] * (x["n"] - 1), F.lit(1)).cast(BIG_INT).alias("pairs")), root)
+
+    def root(x: Column) -> Column:
+        """From four times (count * squares - total**2), and count * (count - 1)."""
+        size = F.aggregate(F.reverse(x["four"]), F.lit(0.0), lambda s, part: s * float(_HALF) + part.cast("double"))
+        near = F.round(F.sqrt(size / 4 / x["pairs"].cast("double")) / 100)
+
+        def add(k: Column, half: Column) -> Column:
+            """One more if the deviation is ``half`` + 1/2 hundredths or more."""
+            odd = _wide(_parts(half * 2 + 1))
+            limit = _wide(_product(_wide(_product(odd, odd, 3)), _wide(_parts(x["pairs"] * SCALE))))
+            return (k + F.when((half < 0) | (F.reverse(x["four"]) >= F.reverse(limit)), 1).otherwise(0)).cast(BIG_INT)
+
+        exact = _let(near.cast(BIG_INT), lambda k: F.aggregate(_parts(k - 1, k), (k - 1).cast(BIG_INT), add))
         return F.when(near < 1e12, exact.cast("double")).otherwise(near) / 100
 
-    sums = F.struct(_wide(squares["low"], squares["mixed"] * 2, squares["high"]).alias("squares"), _wide(F.abs(total)).alias("total"))
-    spread = _let(sums, lambda x: _wide(*[(a - b) * 4 for a, b in zip(
-        _product(x["squares"], F.array(n)), _product(x["total"], x["total"]))]))
-    return F.when(n == 1, 0.0).when(n > 1, _let(spread, root))
+    wide = F.struct(count.cast(BIG_INT).alias("n"), _wide(_parts(F.abs(total))).alias("total"),
+                    _wide(_parts(squares["low"], squares["mixed"] * 2, squares["high"])).alias("squares"))
+    return F.when(count == 1, 0.0).when(count > 1, _let(wide, deviation))
 
 
 def shortest_text(value: Column | str) -> Column:
