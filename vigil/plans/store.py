@@ -9,8 +9,9 @@ A batch that is written twice, or was cut off half-way and comes again,
 leaves the tables as if it had come once.
 
 An edge is stored as it arrives and shows once both its nodes exist, whichever
-comes first. Nothing is deleted: retention stores a horizon, and reads leave out what lies
-before it, whole days without opening their files.
+comes first. No file is deleted: taking back a node or an edge appends a row that says so, and a
+later write brings the key back without its old properties. Retention stores a horizon, and reads
+leave out what lies before it, whole days without opening their files.
 """
 
 from __future__ import annotations
@@ -167,12 +168,15 @@ class GraphStore:
 
     With ``only_changes``, a write first leaves out rows that the table holds already. That takes a
     join with the stored rows, and pays where most of a batch is known, as in a repeated refresh.
+    With ``since`` (nanoseconds since the epoch), reads see only what was written from then on, as if
+    the tables had been empty before.
     """
 
-    def __init__(self, spark: SparkSession, root: str, only_changes: bool = False):
+    def __init__(self, spark: SparkSession, root: str, only_changes: bool = False, since: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.only_changes = only_changes
+        self.since = since
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "graph") -> GraphStore:
@@ -209,6 +213,8 @@ class GraphStore:
         if rows is None:
             return self.spark.createDataFrame([], spec.schema)
         cutoff = self.horizon(table) if spec.by_day else None
+        if self.since is not None:
+            rows = rows.where(F.col(_WRITTEN) >= self.since)
         if cutoff is not None:
             rows = rows.where((F.col("day") >= utc_day(F.lit(cutoff))) & (F.col("clock") >= cutoff))
         if where is not None:
@@ -217,15 +223,22 @@ class GraphStore:
 
     def _edges(self, table: str) -> DataFrame:
         """Distinct edges whose two nodes exist."""
-        found = self._rows(table, edge_schema(table))
+        found = self._known_edges(table)
         if found is None:
             return self.spark.createDataFrame([], edge_schema(table))
         for node, key in EDGE_TABLES[table]:
-            ends = self._rows(node, NODE_TABLES[node].schema)
-            if ends is None:
-                return self.spark.createDataFrame([], edge_schema(table))
-            found = found.join(ends.select(*key), list(key), "left_semi")
-        return found.select(*edge_schema(table).fieldNames()).distinct()
+            found = found.join(self.table(node).select(*key), list(key), "left_semi")
+        return found.select(*edge_schema(table).fieldNames())
+
+    def _known_edges(self, table: str) -> DataFrame | None:
+        """Distinct edges that were not taken back, with or without their nodes; None if there was no write yet."""
+        schema = edge_schema(table)
+        rows = self._rows(table, T.StructType([*schema.fields, *_STAMP]))
+        if rows is None:
+            return None
+        if self.since is not None:
+            rows = rows.where(F.col(_WRITTEN) >= self.since)
+        return _without_removed(rows.groupBy(*schema.fieldNames()).agg(_last())).select(*schema.fieldNames())
 
     # -- writes -------------------------------------------------------------------
     def _append(self, table: str, rows: DataFrame, by_day: bool = False) -> None:
@@ -251,14 +264,32 @@ class GraphStore:
         kept = {*spec.key, *given} | ({"day"} if spec.by_day else set())
         rows = batch.select(*[(F.col(f.name) if f.name in kept and f.name in batch.columns else F.lit(None)).cast(f.dataType).alias(f.name)
                               for f in spec.schema.fields],
-                            F.lit(time.time_ns()).alias(_WRITTEN), F.lit(facets).alias(_FACETS))
+                            *_stamped(facets))
         self._append(table, rows, spec.by_day)
 
     def merge_edges(self, table: str, edges: DataFrame) -> None:
         """Add edges; one that is there already, or has no node at an end, changes nothing."""
         edges = edges.select(*edge_schema(table).fieldNames())
-        stored = self._rows(table, edge_schema(table)) if self.only_changes else None
-        self._append(table, edges if stored is None else _unlike(edges, stored, edges.columns).distinct())
+        stored = self._known_edges(table) if self.only_changes else None
+        edges = edges if stored is None else _unlike(edges, stored, edges.columns).distinct()
+        self._append(table, edges.select("*", *_stamped(0)))
+
+    def remove(self, table: str, keys: DataFrame) -> DataFrame:
+        """Take back the nodes or edges with these keys, and return the keys as they were stored.
+
+        Edges of a removed node no longer show, but do so again if the node comes back; remove them too where
+        they should not. Tables in which other columns than the time of writing rank the rows keep theirs.
+        """
+        spec = NODE_TABLES.get(table)
+        if spec and (spec.newest or spec.by_day):
+            raise ValueError(f"{table}: rows of this table are history and stay")
+        schema = spec.schema if spec else edge_schema(table)
+        key = list(spec.key) if spec else schema.fieldNames()
+        written = time.time_ns()
+        self._append(table, keys.select(*[(F.col(f.name) if f.name in key else F.lit(None)).cast(f.dataType).alias(f.name)
+                                          for f in schema.fields], *_stamped(_REMOVED, written)))
+        stored = self._rows(table, T.StructType([*schema.fields, *_STAMP]))
+        return stored.where((F.col(_WRITTEN) == written) & (F.col(_FACETS) == _REMOVED)).select(*key)
 
     # -- retention ----------------------------------------------------------------
     def drop_before(self, table: str, cutoff: int) -> None:
@@ -275,7 +306,23 @@ class GraphStore:
         return None if rows is None else rows.where(F.col("table") == table).agg(F.max("cutoff")).first()[0]
 
 
-_WRITTEN, _FACETS = "_written", "_facets"
+# Each row says when it was written and which facets it sets, as bits. One that takes its key back sets all
+# of them, to null.
+_WRITTEN, _FACETS, _REMOVED = "_written", "_facets", -1
+_STAMP = (T.StructField(_WRITTEN, L), T.StructField(_FACETS, I))
+
+
+def _last() -> Column:
+    return F.max_by(_FACETS, _WRITTEN).alias("_last")
+
+
+def _stamped(facets: int, written: int | None = None) -> list[Column]:
+    return [F.lit(time.time_ns() if written is None else written).alias(_WRITTEN), F.lit(facets).alias(_FACETS)]
+
+
+def _without_removed(rows: DataFrame) -> DataFrame:
+    """Rows whose key was not taken back by its last write."""
+    return rows.where(F.coalesce("_last", F.lit(0)) != _REMOVED)
 
 
 def _unlike(rows: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
@@ -286,17 +333,19 @@ def _unlike(rows: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame
 
 
 def _stored_schema(spec: TableSpec) -> T.StructType:
-    return T.StructType([*spec.schema.fields, T.StructField(_WRITTEN, L), T.StructField(_FACETS, I)])
+    return T.StructType([*spec.schema.fields, *_STAMP])
 
 
 def _current(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per key: of each facet, the values that rank highest among the rows that set it."""
     fixed = [*spec.key, "day"] if spec.by_day else list(spec.key)
     if not spec.values():
-        return rows.select(*fixed).distinct()
+        return _without_removed(rows.groupBy(*fixed).agg(_last())).select(*fixed)
     order = F.struct(*spec.newest, _WRITTEN) if spec.newest else F.col(_WRITTEN)
     parts = spec.parts()
+    removable = not spec.newest and not spec.by_day
     best = rows.groupBy(*fixed).agg(*[
         F.max_by(F.struct(*facet), order if len(parts) == 1 else F.when(F.col(_FACETS).bitwiseAND(1 << i) != 0, order)).alias(f"_{i}")
-        for i, facet in enumerate(parts)])
+        for i, facet in enumerate(parts)], *([_last()] if removable else []))
+    best = _without_removed(best) if removable else best
     return best.select(*fixed, *[f"_{i}.*" for i in range(len(parts))]).select(*spec.schema.fieldNames())

@@ -8,7 +8,9 @@ hosts' sync stamp.
 
 from __future__ import annotations
 
+import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from vigil.functions.timeutil import HOUR, WEEK, utc_day
 from vigil.operators import graph as G
 from vigil.operators.extracts import trigger_hosts
 from vigil.operators.samples import samples_by_class
-from vigil.plans.store import NODE_LABELS, GraphStore
+from vigil.plans.store import EDGE_TABLES, NODE_LABELS, GraphStore
 from vigil.sources.reader import Sources
 
 
@@ -131,6 +133,42 @@ def refresh_cycle(store: GraphStore, src: Sources, cycle: int, since: int, lates
     sync_problems(store, G.problem_overlay_rows(src.problem.where(seen)))
 
 
+def clean_up(store: GraphStore, src: Sources, as_of: int) -> DataFrame:
+    """Refresh a stored graph, then take back every node and edge that the refresh did not write again.
+
+    Event nodes are history and stay; an edge from a trigger to an event goes with the trigger only.
+    Returns (kind, type, kept, removed) for each type of node and edge. A run that was cut off
+    is completed by the next one.
+    """
+    confirmed = GraphStore(store.spark, store.root, since=time.time_ns())
+    graph_sync(confirmed, src, as_of)
+
+    def sweep(table: str) -> DataFrame:
+        stored = store.table(table)
+        if table == "raised":
+            stale = stored.join(confirmed.table("trigger"), "triggerid", "left_anti")
+        else:
+            key = list(_key(table)) if table in NODE_LABELS else stored.columns
+            stale = stored.join(confirmed.table(table).select(*key), key, "left_anti")
+        return store.remove(table, stale)
+
+    # Edges go first, as they no longer show without their nodes.
+    nodes = [t for t in NODE_LABELS if t not in ("event", "sample")]
+    with ThreadPoolExecutor(len(EDGE_TABLES)) as pool:
+        removed = [*pool.map(sweep, EDGE_TABLES), *pool.map(sweep, nodes)]
+
+    def count(table: str, rows: DataFrame, of: str) -> DataFrame:
+        n = F.count(F.lit(1))
+        return rows.agg(*[(n if c == of else F.lit(0).cast("long")).alias(c) for c in ("kept", "removed")]).select(
+            F.lit("node" if table in NODE_LABELS else "edge").alias("kind"), F.lit(NODE_LABELS.get(table, table)).alias("type"),
+            "kept", "removed")
+
+    tables = [*EDGE_TABLES, *nodes]
+    counts = [count(t, store.table(t), "kept") for t in tables] + [count(t, gone, "removed") for t, gone in zip(tables, removed)]
+    return reduce(DataFrame.unionByName, counts).groupBy("kind", "type").agg(
+        F.sum("kept").alias("kept"), F.sum("removed").alias("removed"))
+
+
 def event_counts(store: GraphStore) -> tuple[int, int, int]:
     """Stored event nodes, those with an open or recent problem, and edges from triggers to events."""
     nodes, active = store.table("event").agg(F.count(F.lit(1)), F.count_if("active")).first()
