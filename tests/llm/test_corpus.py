@@ -186,6 +186,22 @@ def test_whole_keys_and_longer_names_are_masked(spark):
         assert r.m == r.want
 
 
+def test_secrets_of_random_and_long_texts(spark):
+    # All credentials here are made up for the test.
+    r = random.Random(5)
+    parts = ["é", "漢", " ", "\n", "token=", "API_KEY: '", "abc123", "0f" * 13, "AKIA" + "B7" * 9, "password", '"', "x.y/"]
+    texts = ["".join(r.choices(parts, k=r.randrange(60))) for _ in range(300)]
+    texts += ["é token=abcdefg" * 20_000, "é" + "x. " * 200_000 + "secret=abcdef", ("é" * 30 + "\n" + "0f" * 12) * 20_000]
+    name = r"(?:[pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])"
+    plain = [("assign", name + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, text string").select("id", secret_spans("text").alias("s"))
+    for row in df.collect():
+        got = [tuple(s) for s in row.s if s.kind in ("assign", "access", "hex")]
+        want = sorted((m.start(), i, kind, m.end()) for i, (kind, rule, value, least) in enumerate(plain)
+                      for m in re.finditer(rule, texts[row.id]) if len(m[value]) >= least)
+        assert got == [(kind, a, b) for a, _, kind, b in want]
+
+
 def test_nearest_vectors_match_all_products(spark):
     r = np.random.default_rng(1)
     rows = [(i, [float(x) for x in r.integers(-4, 5, 6)]) for i in range(300)] + [(i, [1.0] * 6) for i in range(300, 340)]

@@ -180,11 +180,14 @@ def compiled(rules: list[str]) -> Automaton:
     return Automaton(kind, place[group[table[shown]]].astype(np.int32), accepts[shown])
 
 
+_FEW = 64  # pieces
+
+
 def scan(automaton: Automaton, data: np.ndarray, offsets: np.ndarray, piece: int = 1024) -> list[tuple[int, int, int]]:
     """Pieces of the texts ``data[offsets[d]:offsets[d + 1]]`` that hold the end of a match: (start, end, rules).
 
     Texts are cut behind bytes that no match can hold, about every ``piece``
-    bytes, and all pieces take their steps side by side. A match lies within
+    bytes, and the pieces take their steps side by side. A match lies within
     one piece.
     """
     if not len(data):
@@ -205,8 +208,18 @@ def scan(automaton: Automaton, data: np.ndarray, offsets: np.ndarray, piece: int
     accepts = np.zeros(len(moves), dtype=np.int64)
     accepts[::width] = automaton.accepts
     running = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left")
-    for step, n in enumerate(running.tolist()):
+    few = int(np.searchsorted(-running, -_FEW, side="left"))
+    for step, n in enumerate(running[:few].tolist()):
         state = moves[state[:n] + symbols[starts[:n] + step]]
         found[:n] |= accepts[state]
+    # The few longest pieces go on one by one, which takes less time than array steps over so few.
+    rest = np.flatnonzero(sizes > few)
+    to, rules = (moves.tolist(), accepts.tolist()) if len(rest) else ([], [])
+    for i in rest.tolist():
+        at, hits = int(state[i]), 0
+        for symbol in memoryview(symbols[starts[i] + few:starts[i] + sizes[i]]):
+            at = to[at + symbol]
+            hits |= rules[at]
+        found[i] |= hits
     hit = np.flatnonzero(found)
     return sorted(zip(starts[hit].tolist(), (starts + sizes)[hit].tolist(), found[hit].tolist()))

@@ -60,11 +60,17 @@ RULES = (
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
+def _characters(data: np.ndarray) -> int:
+    """Number of characters that start in these bytes of UTF-8."""
+    return int(np.count_nonzero((data & 0xC0) != 0x80))
+
+
 def secret_spans(text: str | Column, rules: tuple[Rule, ...] = RULES) -> Column:
     """Matches in each text as an array of (kind, start, end) by start, then in the order of ``rules``.
 
     Positions count characters, the end is exclusive. Matches of one kind do not
-    overlap; those of different kinds may. A null text has none.
+    overlap; those of different kinds may. A null text has none. The time taken is in proportion
+    to the text, however long it is and however many matches it holds.
     """
     automaton = compiled([r.seed for r in rules])
     patterns = [re.compile(r.pattern.encode()) for r in rules]
@@ -75,20 +81,22 @@ def secret_spans(text: str | Column, rules: tuple[Rule, ...] = RULES) -> Column:
         for batch, data, offsets in text_slices([pa.RecordBatch.from_arrays([texts], names=["text"])], "text"):
             rows: list[list[tuple]] = [[] for _ in range(batch.num_rows)]
             reached = [0] * len(rules)  # where the last match that went on over line ends stopped
+            last, at, count = -1, 0, 0  # the text in hand, a place in it, and the characters before that place
             for a, b, found in scan(automaton, data, offsets):
                 row = int(np.searchsorted(offsets, a, side="right")) - 1
+                if row != last:
+                    last, at, count = row, int(offsets[row]), 0
+                at, count = a, count + _characters(data[at:a])
                 piece = data[a:b].tobytes()
-                chars = lambda end: int(((data[offsets[row]:end] & 0xC0) != 0x80).sum())
+                before = count + np.r_[0, np.cumsum((data[a:b] & 0xC0) != 0x80)]
                 for i, (rule, pattern) in enumerate(zip(rules, patterns)):
                     for m in pattern.finditer(piece) if found >> i & 1 else ():
                         if len(m[rule.value]) >= rule.least and a + m.start() >= reached[i]:
-                            start = chars(a + m.start())
-                            end = start + len(m[0])
+                            start, end = int(before[m.start()]), int(before[m.end()])
                             if closing[i]:
-                                rest = data[a + m.end():offsets[row + 1]].tobytes()
-                                last = closing[i].search(rest)
-                                reached[i] = a + m.end() + (last.end() if last else len(rest))
-                                end = chars(reached[i])
+                                close = closing[i].search(data, a + m.end(), int(offsets[row + 1]))
+                                reached[i] = close.end() if close else int(offsets[row + 1])
+                                end += _characters(data[a + m.end():reached[i]])
                             rows[row].append((start, i, end))
             out += [[{"kind": rules[i].kind, "start": a, "end": b} for a, i, b in sorted(row)] for row in rows]
         return pa.array(out, _SPANS)
