@@ -14,7 +14,7 @@ from vigil.llm.automaton import compiled, scan
 from vigil.llm.components import components
 from vigil.llm.fingerprints import fingerprint_robustness
 from vigil.llm.language import fit_languages, predicted_language
-from vigil.llm.license_lookup import find_licenses
+from vigil.llm.license_lookup import find_licenses, notices
 from vigil.llm.nearest_vectors import nearest_vectors
 from vigil.llm.repeated_passages import remove_repeated_passages
 from vigil.llm.secret_scan import masked, secret_spans
@@ -244,6 +244,28 @@ def test_licenses_in_full_and_by_short_names(spark):
         assert whole or got[i].notices == [line]
 
 
+def test_notices_within_and_over_lines(spark):
+    gnu = ("{0} This program is free software; you can redistribute it and/or modify\n{0} it under the terms of the GNU General Public License as\n"
+           "{0} published by the Free Software Foundation; either version {1} of the\n{0} License, or (at your option) any later version.\n{0}\n{0} More.")
+    rows = {
+        'Licensed under the Apache License, Version 2.0 (the "License");': ["Apache-2.0"],
+        '/*\n * Copyright 2020 A. Holder\n *\n * Licensed under the Apache License, Version 2.0 (the "License");\n * you may not use': ["Apache-2.0"],
+        "# Some tool.\n" + gnu.format("#", 2): ["GPL-2.0"], gnu.format("//", 3): ["GPL-3.0"],
+        "A story. Licensed under CC BY 4.0. The end.": ["CC-BY-4.0"],
+        "One. This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. Two.": ["MPL-2.0"],
+        "This project is licensed under the terms of the MIT license.": ["MIT"],
+        "Nobody was licensed under the old law. He had a license.": [], "": []}
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert {r.doc_id: r.notices for r in find_licenses(docs).collect()} == dict(enumerate(rows.values()))
+
+
+def test_every_known_notice_is_found(spark):
+    known = notices()
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(known)], "doc_id long, text string")
+    for r in find_licenses(docs).collect():
+        assert known[r.doc_id][0] in r.notices, known[r.doc_id]
+
+
 def test_licenses_are_known_however_they_are_wrapped_and_titled(spark):
     import textwrap
     from pathlib import Path

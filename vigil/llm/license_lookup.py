@@ -3,8 +3,8 @@
 A text is brought to a canonical form: lower case, without copyright lines,
 one spelling for words that have several, and only letters and digits with
 single blanks. Its digest is then joined to those of known texts. The whole
-document is looked up, and so is each of its lines, as documents often carry
-a one-line licence notice. Everything runs as Spark SQL functions.
+document is looked up, and so is each of its lines and sentences, as documents often carry
+a short licence notice, alone on its line, within one or over several. Everything runs as Spark SQL functions.
 """
 
 from __future__ import annotations
@@ -45,11 +45,26 @@ OTHER_NOTICES = {
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "proprietary": ["All rights reserved."],
 }
-_OPENINGS = [f"{who}{verb} under {article}" for article in ("", "a ", "the ") for who, verb in (
+_OPENINGS = [f"{who}{verb} under {article}" for article in ("", "a ", "the ", "the terms of the ") for who, verb in (
     *(("", x) for x in ("licensed", "released", "distributed", "published", "available")),
     *((f"this {x} is ", "licensed") for x in ("work", "document", "article", "text", "software", "project")))]
 
 
+def _file_headers() -> list[tuple[str, str]]:
+    """First sentences of the notices that licences recommend for the head of a file."""
+    apache = 'the Apache License, Version 2.0 (the "License")'
+    found = [("Apache-2.0", f"{opening} {apache}{rest}") for rest in ("", "; you may not use this file except in compliance with the License.")
+             for opening in ("Licensed under", "The ASF licenses this file to you under", "The ASF licenses this file to You under")]
+    found.append(("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."))
+    for name, license, version in (("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("AGPL-3.0", "Affero General", "3"),
+                                   ("LGPL-2.0", "Library General", "2"), ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3")):
+        found += [(name, f"{work} is free software: you can redistribute it and/or modify it under the terms of the GNU {license} Public License "
+                         f"as published by the Free Software Foundation, {which}")
+                  for work in ("This program", "This library", "This software", "This file", "It")
+                  for which in (f"either version {version} of the License, or (at your option) any later version.", f"version {version} of the License.")]
+    return found
+
+
 def _creative_commons() -> dict[str, list[str]]:
     """Short and long names of the six licences with attribution, in all versions."""
     names = {}
@@ -65,13 +80,13 @@ def _creative_commons() -> dict[str, list[str]]:
 
 
 def notices() -> list[tuple[str, str]]:
-    """Licence and wording of the known one-line notices."""
+    """Licence and wording of the known notices of one sentence."""
     commons = _creative_commons()
     found = [(own, opening + name) for own, names in (NAMES | commons).items() for name in names for opening in _OPENINGS]
     # A Creative Commons name says enough by itself; other names also stand above the full text.
     found += [(own, name) for own, names in commons.items() for name in names]
     found += [(own, f"SPDX-License-Identifier: {own}") for own in NAMES | commons]
-    return found + [(own, notice) for own, listed in OTHER_NOTICES.items() for notice in listed]
+    return found + _file_headers() + [(own, notice) for own, listed in OTHER_NOTICES.items() for notice in listed]
 
 
 # Words behind "copyright" in running text, where a line may happen to start with it; any other word is a holder.
@@ -113,6 +128,12 @@ def _copies(name: str, text: str) -> set[str]:
     return {f"{x}\n\n{y}" for x in ("", title, *TITLES.get(name, [])) for y in bodies}
 
 
+# Every known notice holds one of these words; most texts hold none.
+_MENTION = r"(?i)licen[sc]|\bcc\W|\bcc0|creative\W+commons|\b[al]?gpl|\bgnu\b|rights\W+reserved"
+# Where a sentence ends, but for the stop of "v. 2.0"; a line without words ends one too.
+_SENTENCE_END = r"""(?<=[.!?]|[.!?]["')\]])(?<!\b[vV]\.)\s+|\n[^\w\n]*\n"""
+
+
 def canonical(text: Column) -> Column:
     """The canonical form of a licence text; empty if nothing is left."""
     form = F.regexp_replace(F.lower(text), _HOLDER, " ")
@@ -138,15 +159,16 @@ def find_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Licences of each document of ``docs``.
 
     Returns doc_id, digest (of the whole canonical text), license (of the whole
-    text, else null) and notices (sorted names of licences that a line states).
+    text, else null) and notices (sorted names of licences that a line or sentence states).
     ``known`` has license and digest. A null text counts as empty and has no
-    licence; rows that repeat an id share their notices.
+    licence; rows that repeat an id share their notices. Texts are read whole, however long they are.
     """
+    mention = F.col("text").rlike(_MENTION) if known is None else F.lit(True)
     known = broadcast_if_small(known if known is not None else known_licenses(docs.sparkSession))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    lines = texts.select("doc_id", F.explode(F.split("text", r"\r?\n")).alias("line")).where("line != ''")
-    notices = lines.select("doc_id", F.sha2(canonical(F.col("line")), 256).alias("digest")).join(known, "digest").groupBy(
-        "doc_id").agg(F.sort_array(F.collect_set("license")).alias("notices"))
+    parts = texts.where(mention).select("doc_id", F.explode(F.concat(F.split("text", r"\r?\n"), F.split("text", _SENTENCE_END))).alias("text"))
+    notices = parts.where((F.col("text") != "") & mention).select("doc_id", F.sha2(canonical(F.col("text")), 256).alias("digest")).join(
+        known, "digest").groupBy("doc_id").agg(F.sort_array(F.collect_set("license")).alias("notices"))
     whole = texts.select("doc_id", F.sha2(canonical(F.col("text")), 256).alias("digest")).join(
         known.groupBy("digest").agg(F.min("license").alias("license")), "digest", "left")
     return whole.join(notices, "doc_id", "left").select(
