@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -297,6 +298,24 @@ def test_subwords_decode_to_the_same_text(docs, texts):
     assert all(own.encode(t) == model.encode(t) for t in texts.values() if t and "▁" not in t)
 
 
+def test_subwords_of_a_text_do_not_depend_on_the_texts_beside_it(docs, texts):
+    own = SubwordModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rows = docs.select("doc_id", encoded("text", "doc_id", dropout=0.3).alias("ids")).collect()
+    assert {r.doc_id: r.ids for r in rows} == {i: None if t is None else own.encode(t, i, dropout=0.3) for i, t in texts.items()}
+
+
+def test_subwords_keep_no_words_in_memory():
+    own = SubwordModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    own.encode("one two")
+    tracemalloc.start()
+    try:
+        for i in range(10):
+            own.encode(" ".join(f"w{i}x{k}" for k in range(3000)), dropout=0.1)
+        assert tracemalloc.get_traced_memory()[0] < 1_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_archives_return_every_page(spark):
     long = "<p>é</p>" * 200
     rows = [(1, "http://a", long), (2, None, long), (3, "http://c", "short"), (4, "http://d", "short"), (5, "e", None)]

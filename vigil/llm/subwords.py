@@ -7,29 +7,32 @@ pieces. Any segmentation decodes to the same text.
 
 The key of a skip is (seed, variant, word, place, pair). Every occurrence of a
 word draws one of a fixed number of variants by a hash of its document's id and
-its place, so results repeat exactly and each variant of a word is made once.
+its place, so results repeat exactly, and texts that are encoded together share
+the variants of their words. No words are kept from one group of texts to the next.
 """
 
 from __future__ import annotations
 
 import heapq
 import os
-import re
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vigil.llm.wordhash import mixed
+from vigil.llm.wordhash import flat_text, mixed, text_slices
 
 _SPACE = "▁"
-_CACHED = 300_000
-_AT_ONCE = 1 << 20  # characters of texts whose new words are merged together
+_AT_ONCE = 1 << 21  # bytes of texts whose words are merged together
+_IN_STEP = 8192
 _LONG = 64
-_NONE = np.iinfo(np.int32).max
-_UNKNOWN, _MERGED = -1, -2
+_NONE = _FILLER = np.iinfo(np.int32).max
+_MERGED = -1
+_ALL = (1 << 64) - 1
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -47,67 +50,99 @@ class SubwordModel:
                     for i, p in enumerate(pieces)]
         whole = {p: i for i, p in enumerate(pieces) if not unused[i] and not model.is_byte(i)}
         # Words end at a newline too, unless a piece reaches over it.
-        self.parts = re.compile(" *[^ ]+| +" if any("\n" in p for p in whole) else " *[^ \n]+| +|\n")
+        self.ends_at_newline = not any("\n" in p for p in whole)
 
-        # Symbols are pieces, and characters that occur in pieces without being one.
+        # Symbols are pieces, characters that occur in pieces without being one, and behind these all others by code point.
         self.n_pieces = len(pieces)
         symbols = whole | {c: len(pieces) + i for i, c in enumerate(sorted({c for p in whole for c in p} - whole.keys()))}
         self.n_symbols = len(pieces) + len(symbols)
-        self.of_char = np.full(0x110000, _UNKNOWN, np.int64)
-        for c, i in symbols.items():
-            if len(c) == 1:
-                self.of_char[ord(c)] = i
+        self.of_char = self.n_symbols + np.arange(0x110000, dtype=np.int32)
         # A character that stands for blanks in the model is spelled in bytes, so that it survives decoding.
-        self.of_char[ord(" ")], self.of_char[ord(_SPACE)] = self.of_char[ord(_SPACE)], _UNKNOWN
+        chars = {" " if c == _SPACE else c: i for c, i in symbols.items() if len(c) == 1 and c != " "}
+        self.of_char[[ord(c) for c in chars]] = list(chars.values())
+        self.char_of = np.zeros(self.n_symbols, np.uint32)
+        self.char_of[list(chars.values())] = [ord(c) for c in chars]
 
-        self.order = np.zeros(len(pieces), np.int32)
+        self.order = np.full(len(pieces) + 1, _NONE, np.int32)
         self.order[list(whole.values())] = np.unique([-model.get_score(i) for i in whole.values()], return_inverse=True)[1]
-        pairs = sorted((symbols[p[:i]] * self.n_symbols + symbols[p[i:]], own) for p, own in whole.items()
-                       for i in range(1, len(p)) if p[:i] in symbols and p[i:] in symbols)
-        self.pairs, self.joined = np.array(pairs or [(-1, 0)], np.int64).T.copy()
-        self.known: dict[tuple[str, int], list[int]] = {}
-
-    def _candidates(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, key: np.ndarray, limit: int):
-        """The piece that each pair of symbols forms, and its place in the order of merges: _NONE if none, or skipped."""
-        pair = np.where((left < 0) | (right < 0), -2, left * self.n_symbols + right)
-        place = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        piece, good = self.joined[place], self.pairs[place] == pair
+        pairs = {symbols[p[:i]] * self.n_symbols + symbols[p[i:]]: own for p, own in whole.items()
+                 for i in range(1, len(p)) if p[:i] in symbols and p[i:] in symbols}
+        # A pair is at the place of its hash, or else before the next gap.
+        self.unused_bits = np.uint64(62 - len(pairs).bit_length())
+        places = self._place(np.array([*pairs], np.int64)).tolist()
+        self.pairs = np.full((1 << 64 - int(self.unused_bits)) + len(pairs) + 1, -1, np.int64)
+        self.joined = np.full(len(self.pairs), self.n_pieces, np.int32)
+        for (pair, own), place in zip(pairs.items(), places):
+            while self.pairs[place] >= 0:
+                place += 1
+            self.pairs[place], self.joined[place] = pair, own
+
+    def _place(self, pairs: np.ndarray) -> np.ndarray:
+        return (pairs.view(np.uint64) * _SPREAD >> self.unused_bits).view(np.int64)
+
+    def _joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The piece that each pair of symbols forms, or n_pieces."""
+        pair = left * np.int64(self.n_symbols) + right
+        # With a right number of n_symbols or more, the sum could be that of another pair.
+        pair[right >= self.n_symbols] = -2
+        place = self._place(pair)
+        found = self.pairs.take(place)
+        piece = self.joined.take(place)
+        other = found != pair
+        piece[other] = self.n_pieces
+        more = np.flatnonzero(other & (found >= 0))
+        pair, place = pair.ravel()[more], place.ravel()[more]
+        while len(more):
+            place += 1
+            found = self.pairs.take(place)
+            same = found == pair
+            piece.ravel()[more[same]] = self.joined.take(place[same])
+            going = ~same & (found >= 0)
+            more, pair, place = more[going], pair[going], place[going]
+        return piece
+
+    def _costs(self, piece: np.ndarray, at: np.ndarray, key: np.ndarray, limit: int) -> np.ndarray:
+        """The place of each piece in the order of merges: _NONE if there is none, or if its merge is skipped."""
+        cost = self.order.take(piece)
         if limit:
-            draw = mixed(key + (at * self.n_symbols + piece).astype(np.uint64) * _SPREAD) >> np.uint64(32)
-            good &= draw >= np.uint64(limit)
-        return piece, np.where(good, self.order[piece], _NONE)
-
-    def _merge_short(self, words: list[str], keys: np.ndarray, limit: int) -> list[np.ndarray]:
-        """Final symbols of many words; a row of ``cost`` is the agenda of a word, and all words merge in step."""
-        sizes = np.array([len(w) for w in words])
-        n, width = len(words), int(sizes.max())
-        inside = np.arange(width + 1) < sizes[:, None]
-        # The last column stays unknown: it lies before the first and behind the last symbol.
-        symbols = np.full((n, width + 1), _UNKNOWN, np.int64)
-        symbols[inside] = self.of_char[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
-        after, before = (np.tile(np.arange(width + 1) + step, (n, 1)) for step in (1, -1))
-        piece, cost = np.zeros((n, width + 1), np.int64), np.full((n, width + 1), _NONE, np.int32)
-        piece[:, :-1], cost[:, :-1] = self._candidates(
-            symbols[:, :-1], symbols[:, 1:], np.arange(width), keys[:, None], limit)
-        rows = np.arange(n)
-        while len(rows):
-            left = cost[rows].argmin(axis=1)
-            more = cost[rows, left] < _NONE
-            rows, left = rows[more], left[more]
-            right = after[rows, left]
-            beyond = after[rows, right]
-            symbols[rows, left], symbols[rows, right], cost[rows, right] = piece[rows, left], _MERGED, _NONE
-            after[rows, left], before[rows, beyond] = beyond, left
-            for a, b in ((before[rows, left], left), (left, beyond)):
-                piece[rows, a], cost[rows, a] = self._candidates(symbols[rows, a], symbols[rows, b], a, keys[rows], limit)
-        return [s[:size] for s, size in zip(symbols, sizes)]
-
-    def _merge_long(self, word: str, key: np.ndarray, limit: int) -> np.ndarray:
+            draw = mixed(key + (at * np.int64(self.n_symbols) + piece).view(np.uint64) * _SPREAD) >> np.uint64(32)
+            cost[draw < np.uint64(limit)] = _NONE
+        return cost
+
+    def _merge_short(self, symbols: np.ndarray, keys: np.ndarray, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Merge many words in step, each a column of ``symbols`` between fillers; gives the columns that are done.
+
+        A row of ``cost`` is for the pairs of a row of symbols and the next one. Every
+        step merges the first best pair of each word, so all lose one symbol.
+        """
+        words = np.arange(symbols.shape[1])
+        at = np.repeat(np.arange(-1, len(symbols) - 1, dtype=np.int32)[:, None], len(words), axis=1)
+        cost = np.full((len(symbols) - 1, len(words)), _NONE, np.int32)
+        cost[1:-1] = self._costs(self._joined(symbols[1:-2], symbols[2:-1]), at[1:-2], keys, limit)
+        while len(words):
+            best = cost.min(axis=0)
+            more = best < _NONE
+            if not more.all():
+                yield words[~more], symbols[:, ~more]
+                more = np.flatnonzero(more)
+                words, keys, best = words[more], keys[more], best[more]
+                symbols, at, cost = (x.take(more, axis=1) for x in (symbols, at, cost))
+            before = np.logical_and.accumulate(cost != best, axis=0)
+            left, column = before.sum(axis=0), np.arange(len(words))
+            place, joined = at[left, column], self._joined(symbols[left, column], symbols[left + 1, column])
+            symbols, at = (np.where(before, x[:-1], x[1:]) for x in (symbols, at))
+            cost = np.where(before[:-1], cost[:-1], cost[1:])
+            symbols[left, column], at[left, column] = joined, place
+            pairs = np.stack([left - 1, left])
+            cost[pairs, column] = self._costs(
+                self._joined(symbols[pairs, column], symbols[pairs + 1, column]), at[pairs, column], keys, limit)
+
+    def _merge_long(self, symbols: np.ndarray, key: np.ndarray, limit: int) -> np.ndarray:
         """Final symbols of one word of any length, with a heap as its agenda."""
-        symbols = self.of_char[np.frombuffer(word.encode("utf-32-le"), np.uint32)]
-        n = len(symbols)
+        n, symbols = len(symbols), symbols.copy()
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        piece, cost = self._candidates(symbols[:-1], symbols[1:], np.arange(n - 1), key, limit)
+        piece = self._joined(symbols[:-1], symbols[1:])
+        cost = self._costs(piece, np.arange(n - 1), key, limit)
         agenda = [(int(cost[i]), int(i), int(i) + 1, int(symbols[i]), int(symbols[i + 1]), int(piece[i]))
                   for i in np.flatnonzero(cost < _NONE)]
         heapq.heapify(agenda)
@@ -118,51 +153,99 @@ class SubwordModel:
             symbols[left], symbols[right], after[left] = joined, _MERGED, after[right]
             if after[left] < n:
                 before[after[left]] = left
-            for i, j in ((before[left], left), (left, after[left])):
-                if i >= 0 and j < n:
-                    own, at = self._candidates(symbols[i:i + 1], symbols[j:j + 1], np.array([i]), key, limit)
-                    if at[0] < _NONE:
-                        heapq.heappush(agenda, (int(at[0]), i, j, int(symbols[i]), int(symbols[j]), int(own[0])))
-        return symbols
-
-    def _learn(self, new: list[tuple[str, int]], seed: int, dropout: float) -> None:
-        """Merge new words, each in its variant, and remember their ids."""
+            near = np.array([i for i in (before[left], left, after[left]) if 0 <= i < n])
+            own = self._joined(symbols[near[:-1]], symbols[near[1:]])
+            for place, i, j, a, b, joined in zip(self._costs(own, near[:-1], key, limit).tolist(), near.tolist(), near[1:].tolist(),
+                                                 symbols[near].tolist(), symbols[near[1:]].tolist(), own.tolist()):
+                if place < _NONE:
+                    heapq.heappush(agenda, (place, i, j, a, b, joined))
+        return symbols[symbols != _MERGED]
+
+    def _merged(self, words: pa.Array, own: np.ndarray, variant: np.ndarray, seed: int, dropout: float):
+        """Ids of words, each in a variant, in a row; and where those of each begin and end."""
         limit = int(dropout * (1 << 32))
-        new.sort(key=lambda x: len(x[0]))
-        words = [w for w, _ in new]
-        keys = mixed(np.array([zlib.crc32(w.encode()) | v << 32 for w, v in new], np.uint64)) + mixed(
-            np.array([seed & (1 << 64) - 1], np.uint64))
-        short = sum(len(w) <= _LONG for w in words)
-        merged = [s for i in range(0, short, 8192)
-                  for s in self._merge_short(words[i:min(i + 8192, short)], keys[i:min(i + 8192, short)], limit)]
-        merged += [self._merge_long(words[i], keys[i:i + 1], limit) for i in range(short, len(words))]
-        for own, symbols in zip(new, merged):
-            ids = symbols.tolist()
-            if min(ids) < 0 or max(ids) >= self.n_pieces:
-                ids = [i for s, c in zip(ids, own[0]) if s != _MERGED
-                       for i in ([s] if 0 <= s < self.n_pieces else [self.bytes[b] for b in c.encode()])]
-            self.known[own] = ids
-
-    def encode_all(self, texts: list[str], keys: list[int], seed: int = 0, dropout: float = 0.0,
-                   variants: int = 8) -> list[list[int]]:
-        """Ids of each text; as in SentencePiece, a blank is put before it. An empty text has none."""
-        if len(self.known) > _CACHED:
-            self.known.clear()
-        used = []
-        for text, key in zip(texts, keys):
-            parts = self.parts.findall(" " + text) if text else []
-            draws = (mixed(np.arange(len(parts), dtype=np.uint64) + mixed(np.array([key & (1 << 64) - 1, seed & (1 << 64) - 1], np.uint64)).sum())
-                     % np.uint64(variants)).tolist() if dropout else [0] * len(parts)
-            used.append(list(zip(parts, draws)))
-        known = self.known
-        new = {part for parts in used for part in parts if part not in known}
-        if new:
-            self._learn(list(new), seed, dropout)
-        return [[i for part in parts for i in known[part]] for parts in used]
+        spelled = words.to_pylist()
+        checksums = np.fromiter(map(zlib.crc32, spelled), np.uint64, len(spelled))
+        keys = mixed(checksums[own] | variant.astype(np.uint64) << np.uint64(32)) + mixed(np.array([seed & _ALL], np.uint64))
+        chars = self.of_char[np.frombuffer(b"".join(spelled).decode().encode("utf-32-le"), np.uint32)]
+        sizes = pc.utf8_length(words.cast(pa.large_string())).to_numpy()
+        first, sizes = (np.cumsum(sizes) - sizes)[own], sizes[own]
+        order = np.argsort(sizes, kind="stable")
+        short = int(np.searchsorted(sizes[order], _LONG, side="right"))
+        done, found, counts = [], [], []
+        for i in range(0, short, _IN_STEP):
+            some = order[i:min(i + _IN_STEP, short)]
+            place = np.arange(-1, sizes[some[-1]] + 1)[:, None]
+            inside = (place >= 0) & (place < sizes[some])
+            symbols = np.where(inside, chars.take(first[some] + place, mode="clip"), _FILLER)
+            for columns, ended in self._merge_short(symbols, keys[some], limit):
+                real = ended.T != _FILLER
+                done.append(some[columns])
+                found.append(ended.T[real])
+                counts.append(real.sum(axis=1))
+        for i in order[short:]:
+            done.append(np.array([i]))
+            found.append(self._merge_long(chars[first[i]:first[i] + sizes[i]], keys[i:i + 1], limit))
+            counts.append(np.array([len(found[-1])]))
+        ids, ends = self._in_bytes(np.concatenate(found), np.cumsum(np.concatenate(counts)))
+        begin, end = np.empty((2, len(own)), np.int64)
+        begin[np.concatenate(done)], end[np.concatenate(done)] = np.r_[0, ends[:-1]], ends
+        return ids, begin, end
+
+    def _in_bytes(self, symbols: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Spell the characters that are no pieces in bytes; ``ends`` moves along."""
+        odd = symbols >= self.n_pieces
+        if not odd.any():
+            return symbols, ends
+        char = symbols[odd]
+        char = np.where(char < self.n_symbols, self.char_of.take(char, mode="clip"), char - self.n_symbols).astype(np.uint32)
+        sizes = np.ones(len(symbols), np.int64)
+        sizes[odd] += (char >= 0x80).astype(np.int64) + (char >= 0x800) + (char >= 0x10000)
+        ids = np.repeat(symbols, sizes)
+        ids[np.repeat(odd, sizes)] = [self.bytes[b] for b in char.tobytes().decode("utf-32-le").encode()]
+        return ids, np.cumsum(sizes)[ends - 1]
+
+    def encode_all(self, data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, seed: int = 0, dropout: float = 0.0,
+                   variants: int = 8) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts ``data[offsets[d]:offsets[d + 1]]`` in a row, and where each text's begin.
+
+        As in SentencePiece, a blank is put before each text. An empty text has no ids.
+        """
+        full = np.diff(offsets) > 0
+        if not full.any():
+            return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
+        data = np.insert(data, offsets[:-1][full], ord(" "))
+        offsets = offsets + np.r_[0, np.cumsum(full)]
+        # A word starts at the first of the blanks before it.
+        blank, opens = data == ord(" "), np.zeros(len(data), bool)
+        opens[1:] = blank[1:] & ~blank[:-1]
+        if self.ends_at_newline:
+            newline = data == ord("\n")
+            opens |= newline
+            opens[1:] |= newline[:-1]
+        opens[offsets[:-1][full]] = True
+        starts = np.flatnonzero(opens)
+        first = np.searchsorted(starts, offsets)
+        where = pa.py_buffer(np.r_[starts, len(data)])
+        words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, where, pa.py_buffer(data)]).dictionary_encode()
+
+        used = words.indices.to_numpy().astype(np.int64) * variants
+        if dropout:
+            counts = np.diff(first)
+            draws = mixed(keys.astype(np.uint64)) + mixed(np.array([seed & _ALL], np.uint64)) - first[:-1].astype(np.uint64)
+            draws = mixed(np.repeat(draws, counts) + np.arange(len(starts), dtype=np.uint64))
+            used += (draws % np.uint64(variants)).astype(np.int64)
+        needed = np.zeros(len(words.dictionary) * variants, bool)
+        needed[used] = True
+        ids, begin, end = self._merged(words.dictionary, *np.divmod(np.flatnonzero(needed), variants), seed, dropout)
+        used = (np.cumsum(needed) - 1)[used]
+        begin, sizes = begin[used], (end - begin)[used]
+        ends = np.cumsum(sizes)
+        return ids[np.arange(ends[-1]) + np.repeat(begin - (ends - sizes), sizes)], np.r_[0, ends][first]
 
     def encode(self, text: str, key: int = 0, seed: int = 0, dropout: float = 0.0) -> list[int]:
         """Ids of one text."""
-        return self.encode_all([text], [key], seed, dropout)[0]
+        return self.encode_all(*flat_text(pa.array([text])), np.array([key & _ALL], np.uint64), seed, dropout)[0].tolist()
 
     def decode(self, ids: list[int]) -> str:
         """The text of any segmentation: its pieces in a row without the blank put before it."""
@@ -170,14 +253,14 @@ class SubwordModel:
         return b"".join([raw[i] for i in ids])[1:].decode("utf-8", "replace")
 
 
-_loaded: dict[tuple, SubwordModel] = {}
+_loaded: dict[str, SubwordModel] = {}
 
 
-def _model(path: str, *settings) -> SubwordModel:
-    """One model for each file and settings in a Python process, as its memory of words depends on them."""
-    if (path, *settings) not in _loaded:
-        _loaded[(path, *settings)] = SubwordModel(path)
-    return _loaded[(path, *settings)]
+def _model(path: str) -> SubwordModel:
+    """The model of a file, loaded once in each Python process."""
+    if path not in _loaded:
+        _loaded[path] = SubwordModel(path)
+    return _loaded[path]
 
 
 def _path(model: str | None) -> str:
@@ -194,15 +277,14 @@ def encoded(text: str | Column, key: str | Column, model: str | None = None, see
     path = _path(model)
 
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        own, ids, group, size = _model(path, seed, dropout), [], [], 0
-        for text, key in zip(texts, keys):
-            group.append((text.as_py() or "", key.as_py() or 0))
-            size += len(group[-1][0])
-            if size >= _AT_ONCE or len(ids) + len(group) == len(texts):
-                ids += [np.array(x, np.int32) for x in own.encode_all(*zip(*group), seed, dropout)]
-                group, size = [], 0
-        ids = [x if t.is_valid else None for x, t in zip(ids, texts)]
-        return pa.array(ids, pa.list_(pa.int32()))
+        own, ids, sizes = _model(path), [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        rows = pa.record_batch({"text": texts, "key": pc.fill_null(keys, 0)})
+        for some, data, offsets in text_slices([rows], "text", _AT_ONCE):
+            found, first = own.encode_all(data, offsets, some.column("key").to_numpy(), seed, dropout)
+            ids.append(found)
+            sizes.append(np.diff(first))
+        ends = pa.array(np.cumsum(np.concatenate(sizes)), pa.int32())
+        return pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids), pa.int32()), mask=texts.is_null())
 
     # Declared so that Spark encodes once where the ids are used twice, as beside their decoded text.
     return F.arrow_udf(encode, "array<int>").asNondeterministic()(text, key)
