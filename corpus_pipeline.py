@@ -77,9 +77,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace credentials by a placeholder."""
     bound_batches(spark)
-    name = _unused(docs)
-    found = docs.withColumn(name, secret_spans("text"))
-    return _with_text(found.withColumn("text", masked("text", name)), docs.columns)
+    return _with_text(docs.withColumn("text", masked(secret_spans("text", with_text=True))), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -53,6 +53,14 @@ def test_stages_in_order(spark, corpus):
     assert {r.doc_id for r in packed} == {r.doc_id for r in masked.collect()}
 
 
+def test_texts_go_through_python_once(spark, corpus, capsys):
+    for name in ("language", "secrets"):
+        docs = dict(corpus_pipeline.STAGES)[name](spark, corpus, "")
+        capsys.readouterr()
+        docs.explain()
+        assert capsys.readouterr().out.count("ArrowEvalPython") == 1, name
+
+
 def test_stages_of_an_empty_table(spark, corpus):
     docs = corpus.limit(0)
     for _, stage in corpus_pipeline.STAGES:

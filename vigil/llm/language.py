@@ -150,4 +150,5 @@ def predicted_language(filters, text: str | Column) -> Column:
                     scores.append(0.0)
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], names=["lang", "score"])
 
-    return F.arrow_udf(predict, "struct<lang:string,score:double>")(text)
+    # Spark would repeat a deterministic function for a filter on its result, in a second Python process.
+    return F.arrow_udf(predict, "struct<lang:string,score:double>").asNondeterministic()(text)

@@ -65,12 +65,13 @@ def _characters(data: np.ndarray) -> int:
     return int(np.count_nonzero((data & 0xC0) != 0x80))
 
 
-def secret_spans(text: str | Column, rules: tuple[Rule, ...] = RULES) -> Column:
+def secret_spans(text: str | Column, rules: tuple[Rule, ...] = RULES, with_text: bool = False) -> Column:
     """Matches in each text as an array of (kind, start, end) by start, then in the order of ``rules``.
 
     Positions count characters, the end is exclusive. Matches of one kind do not
     overlap; those of different kinds may. A null text has none. The time taken is in proportion
     to the text, however long it is and however many matches it holds.
+    ``with_text`` gives a struct of text and spans, which ``masked`` takes.
     """
     automaton = compiled([r.seed for r in rules])
     patterns = [re.compile(r.pattern.encode()) for r in rules]
@@ -101,11 +102,19 @@ def secret_spans(text: str | Column, rules: tuple[Rule, ...] = RULES) -> Column:
             out += [[{"kind": rules[i].kind, "start": a, "end": b} for a, i, b in sorted(row)] for row in rows]
         return pa.array(out, _SPANS)
 
-    return F.arrow_udf(spans, "array<struct<kind:string,start:bigint,end:bigint>>")(text)
+    kind = "array<struct<kind:string,start:bigint,end:bigint>>"
+    if with_text:
+        return F.arrow_udf(lambda texts: pa.StructArray.from_arrays([texts, spans(texts)], names=["text", "spans"]),
+                           f"struct<text:string,spans:{kind}>")(text)
+    return F.arrow_udf(spans, kind)(text)
 
 
-def masked(text: str | Column, spans: str | Column, mask: str = "[SECRET]") -> Column:
-    """``text`` with every run of overlapping spans replaced by ``mask``; other texts stay as they are."""
+def masked(text: str | Column, spans: str | Column | None = None, mask: str = "[SECRET]") -> Column:
+    """``text`` with every run of overlapping spans replaced by ``mask``; other texts stay as they are.
+
+    Without ``spans``, ``text`` is a struct of both. Given straight from ``secret_spans``, it is
+    masked in the Python process that found the spans, where two columns take a second process for each task.
+    """
     def cover(texts: pa.Array, found: pa.Array) -> pa.Array:
         out = []
         for own, cuts in zip(texts, found.to_pylist()):
@@ -119,4 +128,6 @@ def masked(text: str | Column, spans: str | Column, mask: str = "[SECRET]") -> C
             out.append(own.as_py())
         return pa.array(out, pa.string())
 
+    if spans is None:
+        return F.arrow_udf(lambda both: cover(both.field("text"), both.field("spans")), "string")(text)
     return F.when(F.size(spans) > 0, F.arrow_udf(cover, "string")(text, spans)).otherwise(F.col(text) if isinstance(text, str) else text)

@@ -29,7 +29,7 @@ from vigil.llm.token_ids import word_tokenizer
 from vigil.llm.wordhash import text_slices
 
 _ROUNDS = 400
-_SLICE = 1 << 21  # bytes of text that are tokenized together
+_SLICE = 1 << 20  # bytes of text that are tokenized together
 
 
 def most_valuable(values: np.ndarray, size: int) -> Counter:
